@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
     sc = spark.sparkContext
-    return sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    return sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -21,7 +21,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
         raise RuntimeError("spark.checkpoint.dir must name a shared folder")
     sc.setCheckpointDir(configured)

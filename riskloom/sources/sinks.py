@@ -12,6 +12,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.session import checkpoint_dir
+
 OUTPUT_CONF = "riskloom.output.dir"
 
 
@@ -19,7 +21,7 @@ def output_root(spark: SparkSession) -> str:
     root = spark.conf.get(OUTPUT_CONF, None)
     if root:
         return root
-    ckpt = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    ckpt = checkpoint_dir(spark)
     if not ckpt:
         raise RuntimeError(
             f"set {OUTPUT_CONF} or spark.checkpoint.dir to a shared folder for job outputs")

@@ -20,12 +20,13 @@ def spark():
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC")
-               .config("spark.driver.memory", "8g"))
+               .config("spark.ui.showConsoleProgress", "false")
+               .config("spark.driver.memory", "8g")
+               .config("spark.checkpoint.dir", ckpt))
     s = builder.getOrCreate()
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", ckpt)
-    s.sparkContext.setCheckpointDir(s.conf.get("spark.checkpoint.dir"))
+    if not s.sparkContext.getCheckpointDir():
+        s.sparkContext.setCheckpointDir(s.sparkContext.getConf().get("spark.checkpoint.dir", ckpt))
     yield s
 
 
