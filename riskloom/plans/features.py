@@ -20,6 +20,7 @@ from riskloom.functions.scalar import half_precision, round_half_even_2
 from riskloom.operators import encoding as E
 from riskloom.operators.folds import assign_folds
 from riskloom.plans.statements import customer_features
+from riskloom.session import ensure_checkpoint_dir
 from riskloom.sources.sinks import run_folder, write_parquet
 from riskloom.sources.tables import read_labels
 from riskloom.spec import STATEMENTS, card_statement_schema
@@ -73,6 +74,7 @@ class FeatureSet:
         self.training = join_labels(self.customer, self.labels)
         self._dictionary = None
         self._mapping = None
+        self._tables: dict = {}
 
     @property
     def dictionary(self) -> DataFrame:
@@ -87,7 +89,12 @@ class FeatureSet:
         return self._mapping
 
     def model_input(self, half: bool = True) -> DataFrame:
-        return model_input(self.training, self.mapping, half=half)
+        """The training matrix, materialised once in the checkpoint folder."""
+        key = ("model_input", half)
+        if key not in self._tables:
+            ensure_checkpoint_dir(self.spark)
+            self._tables[key] = model_input(self.training, self.mapping, half=half).checkpoint(eager=True)
+        return self._tables[key]
 
     def scoring_input(self) -> DataFrame:
         return scoring_input(self.customer, self.mapping)
