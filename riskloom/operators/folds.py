@@ -12,11 +12,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from riskloom.operators.ranking import ROWS_PER_BUCKET, ranked_running_totals
+from riskloom.operators.ranking import ranked_running_totals
 
 
 def assign_folds(rows: DataFrame, k: int = 2, seed: int = 42, key: str = "customer_ID",
-                 label: str = "target", rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                 label: str = "target", rows_per_bucket: int | None = None) -> DataFrame:
     if k < 2:
         raise ValueError("k must be at least 2")
     h = F.xxhash64(F.lit(seed), F.col(key), F.col(label))

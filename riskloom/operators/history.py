@@ -73,7 +73,9 @@ def entity_history(rows: DataFrame, spec: PanelSpec, hot_share: float | None = N
     panel = prepare_panel(rows, spec)
     schema = panel.schema
     key = spec.key
-    ordk = order_key(spec.order_by, schema)
+    # The ordering key is built once per row and shared by every max_by.
+    panel = panel.withColumn("_ord", order_key(spec.order_by, schema))
+    ordk = F.col("_ord")
 
     aggs = []
     for x in spec.numeric:

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from riskloom.functions.scalar import NEGATIVE_WEIGHT, TOP_FRACTION, class_weight
-from riskloom.operators.ranking import ROWS_PER_BUCKET, ranked_running_totals
+from riskloom.operators.ranking import ranked_running_totals
 
 KEY = "customer_ID"
 
@@ -35,7 +35,7 @@ def rank_order(score: str = "prediction", key: str = KEY, label: str = "target")
 
 
 def ranked(rows: DataFrame, group_cols: list[str], score: str = "prediction", key: str = KEY,
-           label: str = "target", rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+           label: str = "target", rows_per_bucket: int | None = None) -> DataFrame:
     """Rows with rank, weight, cum_weight, cum_pos and the group totals."""
     y = F.col(label)
     r = ranked_running_totals(

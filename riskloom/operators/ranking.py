@@ -27,27 +27,29 @@ import math
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from riskloom.session import ensure_checkpoint_dir
-
-ROWS_PER_BUCKET = 1_000_000
+from riskloom.session import ensure_checkpoint_dir, shuffle_partitions
 
 
 def ranked_running_totals(df: DataFrame, group_cols: list[str], order_by: list[Column],
-                          values: dict[str, Column], rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                          values: dict[str, Column], rows_per_bucket: int | None = None) -> DataFrame:
     """Add ``rank`` (1-based within group) and inclusive running sums.
 
     For every ``name`` in ``values`` the output has ``cum_<name>`` (running
     sum in ``order_by`` order within the group, current row included) and
     ``total_<name>`` (group total); ``group_rows`` is the group's row count.
-    ``order_by`` must be a total order within each group.
+    ``order_by`` must be a total order within each group.  The bucket count is
+    the session's shuffle partition count (sized for the data by whoever runs
+    the job), or ``ceil(rows / rows_per_bucket)`` when that is given.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     vals = {k: f"_val_{k}" for k in values}
     keyed = df.select("*", *[v.alias(vals[k]) for k, v in values.items()])
 
-    n = keyed.count()
-    n_buckets = max(1, math.ceil(n / max(1, rows_per_bucket)))
+    if rows_per_bucket is None:
+        n_buckets = max(1, shuffle_partitions(spark))
+    else:
+        n_buckets = max(1, math.ceil(keyed.count() / max(1, rows_per_bucket)))
     groups = [F.col(g) for g in group_cols]
     ranged = (keyed.repartitionByRange(n_buckets, *groups, *order_by)
               .withColumn("_bucket", F.spark_partition_id())

@@ -187,3 +187,11 @@ SELECT f.customer_ID, {codes} FROM lastv f
 
 ENCODE_CATEGORIES_RESERVED_SQL = _encode_sql()
 ENCODE_CATEGORIES_SQL = ENCODE_CATEGORIES_RESERVED_SQL
+
+
+def feature_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the labelled and unlabelled feature tables and read the labelled one back by split."""
+    fs = FeatureSet(spark, tables_dir)
+    folder = run_folder(spark, "feature_tables")
+    fs.write(folder)
+    return read_feature_table(spark, folder, "train")

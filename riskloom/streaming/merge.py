@@ -39,11 +39,13 @@ def merge_batch(spark: SparkSession, store_path: str, changes: DataFrame, n_buck
 
 
 def start_statement_merge(spark: SparkSession, feed_dir: str, store_path: str, checkpoint: str,
-                          files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+                          files_per_batch: int = 1, available_now: bool = True,
+                          n_buckets: int = STORE_BUCKETS) -> StreamingQuery:
+    """Merge each arriving batch of changes; ``n_buckets`` must match the store's."""
     feed = (spark.readStream.schema(statement_update_schema())
             .option("maxFilesPerTrigger", files_per_batch).parquet(feed_dir))
     trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
-    return (feed.writeStream.foreachBatch(lambda df, _id: merge_batch(df.sparkSession, store_path, df))
+    return (feed.writeStream.foreachBatch(lambda df, _id: merge_batch(df.sparkSession, store_path, df, n_buckets))
             .option("checkpointLocation", checkpoint).trigger(**trigger).start())
 
 
