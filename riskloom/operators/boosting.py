@@ -45,7 +45,7 @@ CLAMP = 3.0e38
 
 @dataclass
 class BoostParams:
-    """Learner settings; defaults follow the reference configuration."""
+    """Learner settings; the defaults are the model's standard configuration."""
 
     boosting_type: str = "dart"
     rounds: int = 10500
@@ -61,7 +61,7 @@ class BoostParams:
     max_drop: int = 50
     max_bins: int = 64
     seed: int = 42
-    checkpoint_every: int = 5
+    checkpoint_every: int = 10
 
     def __post_init__(self):
         bt = (self.boosting_type or "").strip().lower()

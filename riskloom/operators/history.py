@@ -18,10 +18,11 @@ rows, and one record may be delivered many times):
    back to (key, last position) and a second map-side-combined ``max_by``
    picks the greatest position below it; copies of the last row are counted
    in the same pass.  Entities owning more than ``1 / shuffle partitions`` of
-   all rows are detected from step 1's counts (there can be no more such
-   keys than partitions, so the set is small by construction) and joined by
-   broadcast, so their rows never meet in one task.  The remaining keys use
-   an ordinary shuffle join.
+   all rows are found from step 1's row counts (there can be no more such
+   keys than partitions, so the list is small by construction) and joined by
+   broadcast, so their rows never meet in one task.  The remaining keys use an
+   ordinary shuffle join.  Step 1's result is checkpointed, so it is computed
+   once and survives the loss of an executor.
 
 No window is partitioned by the entity key, so no task ever has to hold or
 sort a whole hot entity.
@@ -29,11 +30,10 @@ sort a whole hot entity.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, functions as F, types as T
 
 from riskloom.functions.scalar import order_key, with_nan_as_null
-from riskloom.session import shuffle_partitions
+from riskloom.session import ensure_checkpoint_dir, shuffle_partitions
 from riskloom.spec import PanelSpec
 
 NUMERIC_STATS = ("mean", "std", "min", "max", "last")
@@ -56,8 +56,7 @@ def _difference(last: F.Column, prev: F.Column, dt: T.DataType) -> F.Column:
     return (last - prev).cast("float")
 
 
-def entity_history(rows: DataFrame, spec: PanelSpec, hot_share: float | None = None,
-                   persist: bool = True) -> DataFrame:
+def entity_history(rows: DataFrame, spec: PanelSpec, hot_share: float | None = None) -> DataFrame:
     """One row per entity with every per-entity statistic at full precision.
 
     Columns: key; per numeric ``x``: ``x_mean x_std`` (double), ``x_min x_max
@@ -101,11 +100,11 @@ def entity_history(rows: DataFrame, spec: PanelSpec, hot_share: float | None = N
         F.max(ordk).alias("_last_ord"),
         F.max_by(all_cols, ordk).alias("_last_row"),
     ]
-    stats = panel.groupBy(key).agg(*aggs)
-    if persist:
-        stats = stats.persist(StorageLevel.MEMORY_AND_DISK)
-
-    prev = _previous_rows(panel, stats, spec, ordk, hot_share)
+    # Written once to the checkpoint folder: read by the hot-key count, the
+    # position join and the final projection without being recomputed.
+    ensure_checkpoint_dir(panel.sparkSession)
+    stats = panel.groupBy(key).agg(*aggs).checkpoint(eager=True)
+    prev = _previous_rows(panel, stats, spec, hot_keys(stats, key, hot_share))
 
     types = spec.numeric_types(schema)
     diffs = []
@@ -119,31 +118,35 @@ def entity_history(rows: DataFrame, spec: PanelSpec, hot_share: float | None = N
     return joined.select(*base, *diffs, F.col("_rows"), F.col("_last_row"))
 
 
-def _previous_rows(panel: DataFrame, stats: DataFrame, spec: PanelSpec, ordk: F.Column,
-                   hot_share: float | None) -> DataFrame:
-    """Per entity: copies of its last row and the greatest row before it."""
-    key = spec.key
-    slim = panel.select(F.col(key), ordk.alias("_ord"), *[F.col(x) for x in spec.numeric])
-    positions = stats.select(key, "_last_ord", "_rows")
-
-    spark = panel.sparkSession
-    parts = max(1, shuffle_partitions(spark))
-    share = hot_share if hot_share is not None else 1.0 / parts
-    totals = stats.agg(F.sum("_rows").alias("n")).first()
-    total = int(totals["n"] or 0)
+def hot_keys(stats: DataFrame, key: str, share: float | None = None) -> list:
+    """Keys holding more than ``share`` of all rows (default 1 / shuffle partitions).
+
+    Read from the per-key row counts.  No more than ``1 / share`` keys can
+    pass, so the list is bounded by construction and safe to inline in a plan.
+    """
+    parts = max(1, shuffle_partitions(stats.sparkSession))
+    share = share if share is not None else 1.0 / parts
+    total = stats.agg(F.sum("_rows")).first()[0] or 0
     threshold = max(1, int(total * share))
-    hot = positions.where(F.col("_rows") > threshold).select(key, "_last_ord")
-    # At most 1 / share keys can pass the threshold, so this set is bounded.
-    n_hot = hot.count()
-
-    if n_hot:
-        hot_b = F.broadcast(hot)
-        hot_rows = slim.join(hot_b, key, "inner")
-        cold = slim.join(F.broadcast(hot.select(key)), key, "left_anti")
-        cold_rows = cold.join(positions.select(key, "_last_ord"), key, "inner")
+    return [r[0] for r in stats.where(F.col("_rows") > threshold).select(key).collect()]
+
+
+def _previous_rows(panel: DataFrame, stats: DataFrame, spec: PanelSpec, hot: list) -> DataFrame:
+    """Per entity: copies of its last row and the greatest row before it.
+
+    Hot entities are joined to their last position by broadcast (their
+    position rows are as few as the hot keys), the rest by a shuffle join.
+    """
+    key = spec.key
+    slim = panel.select(F.col(key), F.col("_ord"), *[F.col(x) for x in spec.numeric])
+    positions = stats.select(key, "_last_ord")
+    if hot:
+        is_hot = F.col(key).isin(hot)
+        hot_rows = slim.where(is_hot).join(F.broadcast(positions.where(is_hot)), key, "inner")
+        cold_rows = slim.where(~is_hot).join(positions.where(~is_hot), key, "inner")
         both = hot_rows.unionByName(cold_rows)
     else:
-        both = slim.join(positions.select(key, "_last_ord"), key, "inner")
+        both = slim.join(positions, key, "inner")
 
     return both.groupBy(key).agg(
         F.count(F.when(F.col("_ord") == F.col("_last_ord"), F.lit(1))).alias("_last_copies"),

@@ -48,29 +48,42 @@ def current_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.latest_versions(Q.valid_statements(read_statements(spark, tables_dir)))
 
 
+def create_statement_store(current: DataFrame, path: str, n_buckets: int = STORE_BUCKETS) -> str:
+    """Write a statement table as a bucketed store with no deletions yet."""
+    return store.write_store(current.withColumn("_deleted", F.lit(False)), path, "statement_id", n_buckets)
+
+
+def read_statement_store(spark: SparkSession, path: str) -> DataFrame:
+    """The live statements of a store: every stored record that is not a tombstone."""
+    schema = card_statement_schema()
+    return (spark.read.parquet(path).where(~F.col("_deleted"))
+            .select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]))
+
+
 def merge_feed_into(spark: SparkSession, store_path: str, changes: DataFrame,
                     n_buckets: int = STORE_BUCKETS) -> DataFrame:
     """Merge a change feed into the stored statement table in place.
 
-    Only buckets that the feed touches are read and rewritten.  Applying the
-    same feed again leaves the table unchanged.
+    Only buckets that the feed touches are read and rewritten.  Deleted
+    records stay in the store as tombstones, so a stale change merged later
+    still loses to the delete; applying the same feed again, or feeds in
+    another order, leaves the same live table.
     """
     bucket = store.bucket_of("statement_id", n_buckets)
     touched = sorted(r[0] for r in changes.select(bucket.alias("b")).distinct().collect())
     if touched:
-        stored = (spark.read.parquet(store_path).where(F.col(store.BUCKET_COL).isin(touched))
-                  .drop(store.BUCKET_COL))
         schema = card_statement_schema()
-        stored = stored.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        merged = Q.merge_changes(stored, changes)
+        stored = (spark.read.parquet(store_path).where(F.col(store.BUCKET_COL).isin(touched))
+                  .select(*[F.col(f.name).cast(f.dataType) for f in schema.fields], F.col("_deleted")))
+        merged = Q.merge_changes(stored, changes, keep_tombstones=True)
         store.overwrite_buckets(spark, merged, store_path, "statement_id", n_buckets, touched)
-    return store.read_store(spark, store_path, card_statement_schema())
+    return read_statement_store(spark, store_path)
 
 
 def statement_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the current statements, then merge the change feed into them."""
     path = os.path.join(run_folder(spark, "statement_merge"), "statements")
-    store.write_store(current_statements(spark, tables_dir), path, "statement_id", STORE_BUCKETS)
+    create_statement_store(current_statements(spark, tables_dir), path)
     return merge_feed_into(spark, path, read_updates(spark, tables_dir))
 
 

@@ -3,7 +3,7 @@ learning curves, the catalog sweep, persistence checks, batch scoring and
 the end-to-end run.
 
 Boosting rounds cost several Spark jobs each, so the jobs here take a round
-budget (``rounds``) instead of the reference's 10,500-round default; the
+budget (``rounds``) instead of the library's 10,500-round default; the
 library functions they call accept any count.
 """
 

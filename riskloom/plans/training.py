@@ -59,8 +59,9 @@ def category_slots(mapping) -> dict[str, int]:
     return {c: max(1, len(mapping.get(c, {}))) for c in CATEGORY_COLUMNS}
 
 
-def _curve_rows(frame: DataFrame, first_round: int, splits: list[str], rounds: set[int] | None) -> list[dict]:
-    """Log loss and rank metric of the staged margins, per split and round."""
+def _curve_rows(frame: DataFrame, first_round: int, splits: list[str], rounds: set[int] | None,
+                with_metric: bool = True) -> list[dict]:
+    """Log loss and (optionally) rank metric of the staged margins, per split and round."""
     staged = frame.select(KEY, LABEL, F.when(F.col("_valid"), F.lit("valid")).otherwise(F.lit("train")).alias("split"),
                           F.posexplode("_staged").alias("_pos", "_m"))
     staged = staged.withColumn("round", (F.col("_pos") + first_round + 1).cast("int")) \
@@ -72,6 +73,8 @@ def _curve_rows(frame: DataFrame, first_round: int, splits: list[str], rounds: s
         staged = staged.where(F.col("round").isin(*sorted(rounds)))
     g = ["split", "round"]
     ll = M.log_loss(staged, g)
+    if not with_metric:
+        return [dict(r.asDict(), metric=None) for r in ll.collect()]
     mt = M.group_metrics(M.ranked(staged, g), g).select(*g, "metric")
     return [r.asDict() for r in ll.join(mt, g, "left").collect()]
 
@@ -105,7 +108,9 @@ def train_fold(spark: SparkSession, vec: DataFrame, params: B.BoostParams, model
             splits = ["train", "valid"]
             if patience is not None:
                 wanted = None
-        rows = _curve_rows(run.frame, start, splits, wanted)
+        # The metric can only stop training if its patience fits in the round limit.
+        need_metric = log_every is not None or (patience is not None and patience < R)
+        rows = _curve_rows(run.frame, start, splits, wanted, with_metric=need_metric)
         if log_every is not None:
             curve += [r for r in rows if r["round"] % log_every == 0 or r["round"] == R]
         if patience is not None:
@@ -119,7 +124,7 @@ def train_fold(spark: SparkSession, vec: DataFrame, params: B.BoostParams, model
                 if rd - best["log_loss"][1] >= patience:
                     stop = ("log_loss", rd)
                     break
-                if rd - best["metric"][1] >= patience:
+                if need_metric and rd - best["metric"][1] >= patience:
                     stop = ("metric", rd)
                     break
         run.reset_stages()

@@ -1,41 +1,27 @@
 """Continuous application of the statement change feed.
 
 Each micro-batch of ``statement_updates`` is merged into the stored
-statement table with the batch merge rules, rewriting only the buckets the
-batch touches.  The store keeps deleted records as tombstones, so a stale
-change that arrives after the delete still loses: the final table does not
-depend on arrival order or batch sizes.  A batch replayed after a failure
-re-applies the same changes, which leaves the table unchanged, so the
-at-least-once ``foreachBatch`` sink gives exactly-once results.
+statement table with the batch merge (``merge_feed_into``), which rewrites
+only the buckets the batch touches.  The store keeps deleted records as
+tombstones, so a stale change that arrives after the delete still loses: the
+final table does not depend on arrival order or batch sizes.  A batch
+replayed after a failure re-applies the same changes, which leaves the table
+unchanged, so the at-least-once ``foreachBatch`` sink gives exactly-once
+results.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from riskloom.operators.quality import merge_changes
-from riskloom.sources import store
-from riskloom.spec import card_statement_schema, statement_update_schema
-
-STORE_BUCKETS = 64
+from riskloom.plans.ingest import STORE_BUCKETS, create_statement_store, merge_feed_into, read_statement_store
+from riskloom.spec import statement_update_schema
 
 
 def create_store(current: DataFrame, path: str, n_buckets: int = STORE_BUCKETS) -> str:
     """Write the starting table (no tombstones yet)."""
-    return store.write_store(current.withColumn("_deleted", F.lit(False)), path, "statement_id", n_buckets)
-
-
-def merge_batch(spark: SparkSession, store_path: str, changes: DataFrame, n_buckets: int = STORE_BUCKETS) -> None:
-    bucket = store.bucket_of("statement_id", n_buckets)
-    touched = sorted(r[0] for r in changes.select(bucket.alias("b")).distinct().collect())
-    if not touched:
-        return
-    schema = card_statement_schema()
-    stored = (spark.read.parquet(store_path).where(F.col(store.BUCKET_COL).isin(touched))
-              .select(*[F.col(f.name).cast(f.dataType) for f in schema.fields], F.col("_deleted")))
-    merged = merge_changes(stored, changes, keep_tombstones=True)
-    store.overwrite_buckets(spark, merged, store_path, "statement_id", n_buckets, touched)
+    return create_statement_store(current, path, n_buckets)
 
 
 def start_statement_merge(spark: SparkSession, feed_dir: str, store_path: str, checkpoint: str,
@@ -45,12 +31,11 @@ def start_statement_merge(spark: SparkSession, feed_dir: str, store_path: str, c
     feed = (spark.readStream.schema(statement_update_schema())
             .option("maxFilesPerTrigger", files_per_batch).parquet(feed_dir))
     trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
-    return (feed.writeStream.foreachBatch(lambda df, _id: merge_batch(df.sparkSession, store_path, df, n_buckets))
+    return (feed.writeStream
+            .foreachBatch(lambda df, _id: merge_feed_into(df.sparkSession, store_path, df, n_buckets))
             .option("checkpointLocation", checkpoint).trigger(**trigger).start())
 
 
 def read_merged(spark: SparkSession, store_path: str) -> DataFrame:
     """The live statement table: stored rows that are not tombstones."""
-    schema = card_statement_schema()
-    return (spark.read.parquet(store_path).where(~F.col("_deleted"))
-            .select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]))
+    return read_statement_store(spark, store_path)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from oracle import assert_same, duck
 from riskloom.operators import quality as Q
 from riskloom.plans import ingest as I
-from riskloom.sources import store
 from riskloom.sources.tables import MODEL_CATALOG_SCHEMA, MODEL_SCORE_SCHEMA, read_updates
 
 
@@ -43,7 +42,7 @@ def test_reason_order(spark):
 def test_merge_twice_changes_nothing(spark, sf001):
     from riskloom.sources.sinks import run_folder
     path = os.path.join(run_folder(spark, "merge_test"), "statements")
-    store.write_store(I.current_statements(spark, sf001), path, "statement_id", 8)
+    I.create_statement_store(I.current_statements(spark, sf001), path, 8)
     feed = read_updates(spark, sf001)
     once = sorted(map(str, I.merge_feed_into(spark, path, feed, n_buckets=8).collect()))
     twice = sorted(map(str, I.merge_feed_into(spark, path, feed, n_buckets=8).collect()))
