@@ -64,7 +64,18 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
-def round_half_even_2(x: Column) -> Column:
+def quote(name: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def round_half_even_2_sql(x: str) -> str:
+    """SQL text of ``round_half_even_2`` for the SQL expression ``x``."""
+    scaled = f"cast(cast({x} AS float) * cast(100.0 AS float) AS double)"
+    return f"cast(rint({scaled}) / 100.0D AS float)"
+
+
+def round_half_even_2(name: str) -> Column:
     """Two-decimal rounding in single precision, ties to even.
 
     Multiplies by 100 as float, rounds to the nearest integer with ties to
@@ -72,28 +83,34 @@ def round_half_even_2(x: Column) -> Column:
     and ``bround`` work on the decimal expansion and give other answers for
     values such as 2.675f.
     """
-    scaled = (x.cast("float") * F.lit(100.0).cast("float")).cast("double")
-    return (F.rint(scaled) / F.lit(100.0)).cast("float")
+    return F.expr(round_half_even_2_sql(quote(name)))
+
+
+def half_precision_sql(x: str) -> str:
+    """SQL text of ``half_precision`` for the SQL expression ``x``.
+
+    Written as text so that a wide table is quantised by one projection
+    built in a single call rather than hundreds of expression objects.
+    """
+    d = f"cast({x} AS double)"
+    step = f"pow(2.0D, greatest(floor(log2(abs({d}))), -14.0D) - 10.0D)"
+    q = f"(rint({d} / {step}) * {step})"
+    inf = f"CASE WHEN {d} > 0 THEN double('Infinity') ELSE double('-Infinity') END"
+    return (f"cast(CASE WHEN {d} IS NULL OR isnan({d}) THEN {d} "
+            f"WHEN abs({d}) = 0 THEN {d} "
+            f"WHEN abs({q}) >= 65520.0D THEN {inf} "
+            f"WHEN abs({d}) >= 65520.0D THEN {inf} "
+            f"ELSE {q} END AS float)")
 
 
-def half_precision(x: Column) -> Column:
-    """Quantise a float to the nearest IEEE half-precision value.
+def half_precision(name: str) -> Column:
+    """Quantise a float column to the nearest IEEE half-precision value.
 
     Keeps 11 significant bits (10 below the leading one) with ties to even,
     flushes to the subnormal grid below 2**-14, and sends magnitudes that
     round past the largest half value (65504) to infinity.
     """
-    d = x.cast("double")
-    a = F.abs(d)
-    exp = F.greatest(F.floor(F.log2(a)), F.lit(-14.0))
-    step = F.pow(F.lit(2.0), exp - F.lit(10.0))
-    q = F.rint(d / step) * step
-    inf = F.when(d > 0, F.lit(float("inf"))).otherwise(F.lit(float("-inf")))
-    return (F.when(d.isNull() | F.isnan(d), d)
-            .when(a == 0, d)
-            .when(F.abs(q) >= F.lit(65520.0), inf)
-            .when(a >= F.lit(65520.0), inf)
-            .otherwise(q)).cast("float")
+    return F.expr(half_precision_sql(quote(name)))
 
 
 def class_weight(y: Column) -> Column:

@@ -31,16 +31,18 @@ import os
 import random
 from dataclasses import asdict, dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
-from riskloom.session import ensure_checkpoint_dir
+from riskloom.session import ensure_checkpoint_dir, materialize
 
 BOOSTING_TYPES = ("gbdt", "dart", "rf")
 CLAMP = 3.0e38
+SCORE_CHUNK = 50   # trees per scoring stage between checkpoints
 
 
 @dataclass
@@ -115,15 +117,23 @@ class TreeEnsemble:
         leaf = vector_to_array(F.col(f"_leaf_{i}"))[0]
         return scored.withColumn(out, F.coalesce(F.element_at(lut, leaf), F.lit(0.0))).drop(f"_leaf_{i}", f"_tp_{i}")
 
-    def margin(self, vec: DataFrame, rounds: int | None = None) -> DataFrame:
+    def margin(self, vec: DataFrame, rounds: int | None = None, chunk: int = SCORE_CHUNK) -> DataFrame:
+        """Add ``_margin``, the weighted sum of the first ``rounds`` trees.
+
+        Every ``chunk`` trees the partial margins are written to the
+        checkpoint folder, so the plan (one tree transform per round) stays
+        bounded however many rounds the model has.
+        """
         n = len(self.trees) if rounds is None else rounds
         out = vec.withColumn("_margin", F.lit(float(self.base_margin)))
         for i in range(n):
             out = self.tree_output(out, i, "_t")
             out = out.withColumn("_margin", F.col("_margin") + F.lit(float(self.weights[i])) * F.col("_t")).drop("_t")
+            if (i + 1) % max(1, chunk) == 0 and i + 1 < n:
+                out = materialize(out)
         return out
 
-    def predict(self, df: DataFrame, keep: list[str]) -> DataFrame:
+    def predict(self, df: DataFrame, keep: list[str], chunk: int = SCORE_CHUNK) -> DataFrame:
         """``keep`` columns plus ``prediction``, the probability of target 1."""
         if not self.fitted:
             raise RuntimeError("the model is not fitted")
@@ -134,7 +144,7 @@ class TreeEnsemble:
             out = m.transform(vec)
             p = vector_to_array(F.col("_prob"))[1]
             return out.select(*keep, p.cast("double").alias("prediction"))
-        out = self.margin(vec)
+        out = self.margin(vec, chunk=chunk)
         return out.select(*keep, _sigmoid(F.col("_margin")).alias("prediction"))
 
     # --- persistence -------------------------------------------------------------------
@@ -171,35 +181,56 @@ class TreeEnsemble:
 
 # --- feature matrix -----------------------------------------------------------------------
 
+def _quote(c: str) -> str:
+    return "`" + c.replace("`", "``") + "`"
+
+
+def _num(x: float) -> str:
+    return f"double({float(x)!r})"
+
+
 def fill_values(train: DataFrame, numeric: list[str]) -> dict[str, float]:
     """Per numeric feature, a finite value below its training minimum (for nulls)."""
     if not numeric:
         return {}
-    clamp = lambda c: F.least(F.greatest(F.col(c).cast("double"), F.lit(-CLAMP)), F.lit(CLAMP))
-    row = train.agg(*[F.min(F.when(~F.isnan(F.col(c)), clamp(c))).alias(c) for c in numeric]).first()
+    # One SQL projection instead of hundreds of Column objects keeps planning fast for wide tables.
+    lo, hi = _num(-CLAMP), _num(CLAMP)
+    exprs = [f"min(CASE WHEN NOT isnan(cast({_quote(c)} AS double)) "
+             f"THEN least(greatest(cast({_quote(c)} AS double), {lo}), {hi}) END) AS {_quote(c)}" for c in numeric]
+    row = train.selectExpr(*exprs).first()
     out = {}
     for c in numeric:
-        lo = row[c]
-        out[c] = -1.0 if lo is None else float(lo) - max(1.0, abs(float(lo)))
+        lo_c = row[c]
+        out[c] = -1.0 if lo_c is None else float(lo_c) - max(1.0, abs(float(lo_c)))
     return out
 
 
 def assemble(df: DataFrame, features: list[str], categorical: dict[str, int], fill: dict[str, float],
              out: str = "features") -> DataFrame:
-    """A feature vector with nominal metadata on the category codes."""
-    cols = {}
+    """A feature vector with nominal metadata on the category codes.
+
+    Numeric nulls and NaNs take their fill value and infinities are clamped;
+    category codes outside [0, n) become the reserved code n.
+    """
+    lo, hi = _num(-CLAMP), _num(CLAMP)
+    exprs = []
     for c in features:
+        q = _quote(c)
         if c in categorical:
-            n = categorical[c]
-            code = F.col(c).cast("int")
-            v = F.when(code.isNull() | (code < 0) | (code >= n), F.lit(n)).otherwise(code).cast("double")
-            cols[c] = v.alias(c, metadata={"ml_attr": {"type": "nominal", "num_vals": n + 1, "name": c}})
+            n = int(categorical[c])
+            code = f"cast({q} AS int)"
+            exprs.append(f"cast(CASE WHEN {code} IS NULL OR {code} < 0 OR {code} >= {n} THEN {n} "
+                         f"ELSE {code} END AS double) AS {q}")
         else:
-            x = F.col(c).cast("double")
-            x = F.when(x.isNull() | F.isnan(x), F.lit(fill.get(c, -1.0))).otherwise(x)
-            cols[c] = F.least(F.greatest(x, F.lit(-CLAMP)), F.lit(CLAMP)).alias(c)
-    rest = [F.col(c) for c in df.columns if c not in cols]
-    wide = df.select(*rest, *[cols[c] for c in features])
+            f = _num(fill.get(c, -1.0))
+            exprs.append(f"least(greatest(coalesce(nanvl(cast({q} AS double), {f}), {f}), {lo}), {hi}) AS {q}")
+    feature_set = set(features)
+    rest = [_quote(c) for c in df.columns if c not in feature_set]
+    wide = df.selectExpr(*rest, *exprs)
+    for c in features:
+        if c in categorical:
+            n = int(categorical[c])
+            wide = wide.withMetadata(c, {"ml_attr": {"type": "nominal", "num_vals": n + 1, "name": c}})
     return VectorAssembler(inputCols=features, outputCol=out, handleInvalid="error").transform(wide) \
         .drop(*features)
 
@@ -238,8 +269,9 @@ class BoostingRun:
             init = init.withColumn("_contrib", F.array().cast("array<double>"))
         if stage:
             init = init.withColumn("_staged", F.array().cast("array<double>"))
-        self.frame = init.checkpoint(eager=True)
+        self.frame = materialize(init)
         self.rng = random.Random(params.seed)
+        self._cached: DataFrame | None = None
 
     def _dropped(self) -> list[int]:
         p, n = self.params, len(self.model.trees)
@@ -265,7 +297,11 @@ class BoostingRun:
         prob = _sigmoid(margin)
         g = prob - y
         h = F.greatest(prob * (F.lit(1.0) - prob), F.lit(1e-16))
-        work = f.withColumn("_g", g).withColumn("_h", h).withColumn("_z", -F.col("_g") / F.col("_h"))
+        # The tree fit reads its input several times; caching this round's rows
+        # (and releasing the previous round's once they exist) keeps every
+        # read from re-running the trees added since the last checkpoint.
+        work = f.withColumn("_g", g).withColumn("_h", h).withColumn("_z", -F.col("_g") / F.col("_h")) \
+            .persist(StorageLevel.MEMORY_AND_DISK)
         bag = work.where(~F.col("_valid") & _in_bag(self.key, p.seed, t // max(1, p.bagging_freq), p.bagging_fraction))
         reg = RandomForestRegressor(
             numTrees=1, featureSubsetStrategy=str(p.feature_fraction), subsamplingRate=1.0, bootstrap=False,
@@ -273,6 +309,8 @@ class BoostingRun:
             weightCol="_h", labelCol="_z", featuresCol="features", leafCol="_leaf", predictionCol="_tp",
             seed=p.seed + t)
         tree = reg.fit(bag)
+        self._release()
+        self._cached = work
         stats = (tree.transform(bag).select(vector_to_array(F.col("_leaf"))[0].alias("leaf"), "_g", "_h")
                  .groupBy("leaf").agg(F.sum("_g").alias("g"), F.sum("_h").alias("h")).collect())
         values = {float(r["leaf"]): float(-r["g"] / (r["h"] + p.lambda_l2)) for r in stats}
@@ -287,7 +325,7 @@ class BoostingRun:
             m.weights.append(p.learning_rate / (k + 1.0))
         else:
             m.weights.append(p.learning_rate)
-        out = m.tree_output(f, i, "_t")
+        out = m.tree_output(work.drop("_g", "_h", "_z"), i, "_t")
         if p.boosting_type == "dart":
             out = out.withColumn("_contrib", F.concat(F.col("_contrib"), F.array(F.col("_t"))))
             wsum = F.aggregate(F.zip_with(F.col("_contrib"), F.array(*[F.lit(float(w)) for w in m.weights]),
@@ -299,12 +337,22 @@ class BoostingRun:
             out = out.withColumn("_staged", F.concat(F.col("_staged"), F.array(F.col("_margin"))))
         out = out.drop("_t")
         if (t + 1) % max(1, p.checkpoint_every) == 0:
-            out = out.checkpoint(eager=True)
+            out = materialize(out)
+            self._release()
         self.frame = out
 
+    def _release(self) -> None:
+        if self._cached is not None:
+            self._cached.unpersist()
+            self._cached = None
+
+    def finish(self) -> None:
+        """Release the cached rows of the last round."""
+        self._release()
+
     def reset_stages(self) -> None:
         if self.stage:
-            self.frame = self.frame.withColumn("_staged", F.array().cast("array<double>")).checkpoint(eager=True)
+            self.frame = materialize(self.frame.withColumn("_staged", F.array().cast("array<double>")))
 
 
 def new_model(params: BoostParams, features: list[str], categorical: dict[str, int],

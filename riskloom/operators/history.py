@@ -33,7 +33,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F, types as T
 
 from riskloom.functions.scalar import order_key, with_nan_as_null
-from riskloom.session import ensure_checkpoint_dir, shuffle_partitions
+from riskloom.session import materialize, shuffle_partitions
 from riskloom.spec import PanelSpec
 
 NUMERIC_STATS = ("mean", "std", "min", "max", "last")
@@ -102,8 +102,7 @@ def entity_history(rows: DataFrame, spec: PanelSpec, hot_share: float | None = N
     ]
     # Written once to the checkpoint folder: read by the hot-key count, the
     # position join and the final projection without being recomputed.
-    ensure_checkpoint_dir(panel.sparkSession)
-    stats = panel.groupBy(key).agg(*aggs).checkpoint(eager=True)
+    stats = materialize(panel.groupBy(key).agg(*aggs))
     prev = _previous_rows(panel, stats, spec, hot_keys(stats, key, hot_share))
 
     types = spec.numeric_types(schema)
@@ -226,7 +225,7 @@ def last_round2(features: DataFrame, spec: PanelSpec, schema: T.StructType) -> D
     """Long form over floating inputs: key, feature, last_round2 (float)."""
     from riskloom.functions.scalar import round_half_even_2
     return _long_form(features, spec.key, spec.floating(schema), [
-        ("last_round2", lambda x: round_half_even_2(F.col(f"{x}_last"))),
+        ("last_round2", lambda x: round_half_even_2(f"{x}_last")),
     ])
 
 

@@ -27,7 +27,7 @@ import math
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from riskloom.session import ensure_checkpoint_dir, shuffle_partitions
+from riskloom.session import ensure_checkpoint_dir, materialize, shuffle_partitions
 
 
 def ranked_running_totals(df: DataFrame, group_cols: list[str], order_by: list[Column],
@@ -51,9 +51,8 @@ def ranked_running_totals(df: DataFrame, group_cols: list[str], order_by: list[C
     else:
         n_buckets = max(1, math.ceil(keyed.count() / max(1, rows_per_bucket)))
     groups = [F.col(g) for g in group_cols]
-    ranged = (keyed.repartitionByRange(n_buckets, *groups, *order_by)
-              .withColumn("_bucket", F.spark_partition_id())
-              .checkpoint(eager=True))
+    ranged = materialize(keyed.repartitionByRange(n_buckets, *groups, *order_by)
+                         .withColumn("_bucket", F.spark_partition_id()))
 
     part = [*group_cols, "_bucket"]
     totals = ranged.groupBy(*part).agg(F.count(F.lit(1)).alias("_b_n"),

@@ -16,11 +16,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from riskloom.functions.scalar import half_precision, round_half_even_2
+from riskloom.functions.scalar import half_precision_sql, quote, round_half_even_2_sql
 from riskloom.operators import encoding as E
 from riskloom.operators.folds import assign_folds
 from riskloom.plans.statements import customer_features
-from riskloom.session import ensure_checkpoint_dir
+from riskloom.session import materialize
 from riskloom.sources.sinks import run_folder, write_parquet
 from riskloom.sources.tables import read_labels
 from riskloom.spec import STATEMENTS, card_statement_schema
@@ -37,18 +37,19 @@ def join_labels(features: DataFrame, labels: DataFrame) -> DataFrame:
 def with_extra_features(table: DataFrame) -> DataFrame:
     """Append x_last_round2 (floating inputs) and x_last_mean_diff (numeric inputs)."""
     schema = card_statement_schema()
-    extra = {}
-    for x in STATEMENTS.floating(schema):
-        extra[f"{x}_last_round2"] = round_half_even_2(F.col(f"{x}_last"))
-    for x in STATEMENTS.numeric:
-        extra[f"{x}_last_mean_diff"] = (F.col(f"{x}_last").cast("float") - F.col(f"{x}_mean").cast("float")).cast("float")
-    return table.withColumns(extra)
+    extra = [f"{round_half_even_2_sql(quote(x + '_last'))} AS {quote(x + '_last_round2')}"
+             for x in STATEMENTS.floating(schema)]
+    extra += [f"cast(cast({quote(x + '_last')} AS float) - cast({quote(x + '_mean')} AS float) AS float) "
+              f"AS {quote(x + '_last_mean_diff')}" for x in STATEMENTS.numeric]
+    return table.selectExpr("*", *extra)
 
 
 def quantised(table: DataFrame) -> DataFrame:
-    """Half-precision values for every float column."""
-    return table.withColumns({f.name: half_precision(F.col(f.name)) for f in table.schema.fields
-                              if isinstance(f.dataType, (T.FloatType, T.DoubleType))})
+    """Half-precision values for every float column (one projection, column order kept)."""
+    exprs = [f"{half_precision_sql(quote(f.name))} AS {quote(f.name)}"
+             if isinstance(f.dataType, (T.FloatType, T.DoubleType)) else quote(f.name)
+             for f in table.schema.fields]
+    return table.selectExpr(*exprs)
 
 
 def feature_columns(table: DataFrame) -> list[str]:
@@ -92,8 +93,7 @@ class FeatureSet:
         """The training matrix, materialised once in the checkpoint folder."""
         key = ("model_input", half)
         if key not in self._tables:
-            ensure_checkpoint_dir(self.spark)
-            self._tables[key] = model_input(self.training, self.mapping, half=half).checkpoint(eager=True)
+            self._tables[key] = materialize(model_input(self.training, self.mapping, half=half))
         return self._tables[key]
 
     def scoring_input(self) -> DataFrame:

@@ -22,6 +22,7 @@ from riskloom.operators import boosting as B
 from riskloom.operators import metrics as M
 from riskloom.operators.folds import assign_folds
 from riskloom.plans.features import CATEGORY_COLUMNS, KEY, LABEL, FeatureSet, feature_columns
+from riskloom.session import materialize
 from riskloom.sources.sinks import output_root, write_csv, write_parquet
 
 DEFAULT_PATIENCE = 1500
@@ -128,6 +129,7 @@ def train_fold(spark: SparkSession, vec: DataFrame, params: B.BoostParams, model
                     stop = ("metric", rd)
                     break
         run.reset_stages()
+    run.finish()
     if patience is not None:
         if stop is None:
             rounds_run, best_round = t, max(1, best["log_loss"][1])
@@ -155,7 +157,7 @@ def cross_validate(spark: SparkSession, table: DataFrame, mapping, params: B.Boo
         patience = DEFAULT_PATIENCE
     features = feature_columns(table)
     slots = category_slots(mapping)
-    folded = assign_folds(table, k=k, seed=seed).checkpoint(eager=True)
+    folded = materialize(assign_folds(table, k=k, seed=seed))
     numeric = [c for c in features if c not in slots]
     results = []
     for i in range(k):
@@ -179,7 +181,7 @@ def cross_validate(spark: SparkSession, table: DataFrame, mapping, params: B.Boo
     oof = results[0].predictions
     for r in results[1:]:
         oof = oof.unionByName(r.predictions)
-    oof = oof.checkpoint(eager=True)
+    oof = materialize(oof)
     fold_m = M.group_metrics(M.ranked(oof, ["fold"]), ["fold"]).collect()
     scores = {int(r["fold"]): r["metric"] for r in fold_m}
     pooled = M.group_metrics(M.ranked(oof.withColumn("_all", F.lit(0)), ["_all"]), ["_all"]).first()["metric"]

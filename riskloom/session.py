@@ -1,13 +1,15 @@
 """Session helpers.
 
 ``checkpoint_dir`` reads the cluster's shared checkpoint folder from the
-session; jobs that cut lineage call ``ensure_checkpoint_dir`` so that
-``DataFrame.checkpoint()`` writes there.
+session; jobs that cut lineage call ``materialize`` (or
+``ensure_checkpoint_dir`` first) so that ``DataFrame.checkpoint()`` writes
+there.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
@@ -30,3 +32,20 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder, computing it once, and read it from there.
+
+    An eager checkpoint runs the plan once to count it and again to write the
+    files.  Persisting first lets the writing pass read the cached blocks
+    (blocks lost with an executor are recomputed from the lineage); the cache
+    is released as soon as the files exist, and the returned frame's lineage
+    starts at them.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()

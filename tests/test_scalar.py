@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from riskloom.functions.scalar import class_weight, half_precision, round_half_even_2, utc_date
 
 
-def _one(spark, expr, values, dtype="float"):
+def _one(spark, expr, values, dtype="float", by_name=False):
     df = spark.createDataFrame([(v,) for v in values], f"x {dtype}")
-    return [r[0] for r in df.select(expr(F.col("x"))).collect()]
+    return [r[0] for r in df.select(expr("x" if by_name else F.col("x"))).collect()]
 
 
 def test_round_two_decimals_in_single_precision(spark):
-    got = _one(spark, round_half_even_2, [0.125, 0.375, 2.675, 0.015, None])
+    got = _one(spark, round_half_even_2, [0.125, 0.375, 2.675, 0.015, None], by_name=True)
     want = [0.12, 0.38, 2.68, 0.02, None]
     for g, w in zip(got, want):
         assert (g is None and w is None) or math.isclose(g, w, rel_tol=1e-6)
@@ -23,12 +23,12 @@ def test_round_two_decimals_in_single_precision(spark):
     (65520.0, math.inf), (1e-8, 0.0), (6e-8, 5.960464477539063e-08), (-2051.0, -2052.0), (0.0, 0.0),
 ])
 def test_half_precision(spark, x, want):
-    got = _one(spark, half_precision, [x])[0]
+    got = _one(spark, half_precision, [x], by_name=True)[0]
     assert got == pytest.approx(want, rel=1e-6) if math.isfinite(want) else got == want
 
 
 def test_half_precision_keeps_null(spark):
-    assert _one(spark, half_precision, [None])[0] is None
+    assert _one(spark, half_precision, [None], by_name=True)[0] is None
 
 
 def test_utc_date_ignores_session_zone(spark):
@@ -46,3 +46,10 @@ def test_utc_date_ignores_session_zone(spark):
 
 def test_class_weight(spark):
     assert _one(spark, class_weight, [0, 1], "int") == [20, 1]
+
+
+def test_half_precision_keeps_nan_and_sign(spark):
+    got = _one(spark, half_precision, [float("nan"), -0.1, -70000.0], by_name=True)
+    assert math.isnan(got[0])
+    assert got[1] == pytest.approx(-0.0999755859375, rel=1e-6)
+    assert got[2] == -math.inf

@@ -76,6 +76,15 @@ def test_saved_model_scores_identically(spark, planted):
     assert a == b
 
 
+def test_scoring_in_checkpointed_chunks_changes_nothing(spark, planted):
+    df, mapping = planted
+    res = TR.cross_validate(spark, df, mapping, B.BoostParams(boosting_type="gbdt", rounds=5, min_data_in_leaf=10), k=2)
+    model = res.last_model
+    whole = {r[0]: r[1] for r in model.predict(df, ["customer_ID"]).collect()}
+    chunked = {r[0]: r[1] for r in model.predict(df, ["customer_ID"], chunk=2).collect()}
+    assert chunked == whole
+
+
 def test_unfitted_model_cannot_score(spark, planted):
     df, mapping = planted
     m = B.new_model(B.BoostParams(boosting_type="gbdt", rounds=1), ["x_mean"], {}, {"x_mean": -1.0})
