@@ -32,7 +32,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from riskloom.functions.scalar import order_key, with_nan_as_null
+from riskloom.functions.scalar import order_key, quote, with_nan_as_null
 from riskloom.session import materialize, shuffle_partitions
 from riskloom.spec import PanelSpec
 
@@ -162,70 +162,74 @@ def customer_features(history: DataFrame, spec: PanelSpec, schema: T.StructType)
     numeric input.  Numeric aggregates are float, counts int, and ``c_last``
     keeps its type except that 64-bit integers narrow to int.
     """
-    cols = [F.col(spec.key)]
+    cols = [quote(spec.key)]
     for x in spec.numeric:
-        cols += [F.col(f"{x}_{s}").cast("float").alias(f"{x}_{s}") for s in NUMERIC_STATS]
+        cols += [f"cast({quote(f'{x}_{s}')} AS float) AS {quote(f'{x}_{s}')}" for s in NUMERIC_STATS]
     for x in spec.categorical:
-        dt = schema[x].dataType
-        last = F.col(f"{x}_last")
-        if isinstance(dt, T.LongType):
-            last = last.cast("int")
-        cols += [F.col(f"{x}_count").cast("int").alias(f"{x}_count"), last.alias(f"{x}_last"),
-                 F.col(f"{x}_nunique").cast("int").alias(f"{x}_nunique")]
-    cols += [F.col(f"{x}_diff1") for x in spec.numeric]
-    return history.select(*cols)
+        last = quote(f"{x}_last")
+        if isinstance(schema[x].dataType, T.LongType):
+            last = f"cast({last} AS int) AS {last}"
+        cols += [f"cast({quote(f'{x}_count')} AS int) AS {quote(f'{x}_count')}", last,
+                 f"cast({quote(f'{x}_nunique')} AS int) AS {quote(f'{x}_nunique')}"]
+    cols += [quote(f"{x}_diff1") for x in spec.numeric]
+    return history.selectExpr(*cols)
 
 
 def _long_form(df: DataFrame, key: str, features, fields) -> DataFrame:
-    """Unpivot per-feature column groups into (key, feature, fields...)."""
-    rows = F.array(*[
-        F.struct(F.lit(x).alias("feature"), *[expr(x).alias(name) for name, expr in fields])
-        for x in features
-    ])
-    return df.select(F.col(key), F.inline(rows))
+    """Unpivot per-feature column groups into (key, feature, fields...).
+
+    ``fields`` pairs an output name with a function from a feature name to
+    the SQL text of its value; the unpivot is one projection.
+    """
+    def entry(x: str) -> str:
+        parts = ", ".join(f"'{name}', {expr(x)}" for name, expr in fields)
+        literal = x.replace("\\", "\\\\").replace("'", "\\'")
+        return f"named_struct('feature', '{literal}', {parts})"
+    rows = ", ".join(entry(x) for x in features)
+    return df.selectExpr(quote(key), f"inline(array({rows}))")
 
 
 def numeric_profile(history: DataFrame, spec: PanelSpec) -> DataFrame:
     """Long form: key, feature, mean, std, min, max, last, n (values as double)."""
-    fields = [("mean", lambda x: F.col(f"{x}_mean"))]
-    fields += [("std", lambda x: F.col(f"{x}_std"))]
-    fields += [(s, (lambda s: lambda x: F.col(f"{x}_{s}").cast("double"))(s)) for s in ("min", "max", "last")]
-    fields += [("n", lambda x: F.col(f"{x}_n"))]
+    fields = [("mean", lambda x: quote(f"{x}_mean")), ("std", lambda x: quote(f"{x}_std"))]
+    fields += [(s, (lambda s: lambda x: f"cast({quote(f'{x}_{s}')} AS double)")(s)) for s in ("min", "max", "last")]
+    fields += [("n", lambda x: quote(f"{x}_n"))]
     return _long_form(history, spec.key, spec.numeric, fields)
 
 
 def categorical_profile(history: DataFrame, spec: PanelSpec) -> DataFrame:
     """Long form: key, feature, count, last (as text), nunique."""
     fields = [
-        ("count", lambda x: F.col(f"{x}_count").cast("int")),
-        ("last", lambda x: F.col(f"{x}_last").cast("string")),
-        ("nunique", lambda x: F.col(f"{x}_nunique").cast("int")),
+        ("count", lambda x: f"cast({quote(f'{x}_count')} AS int)"),
+        ("last", lambda x: f"cast({quote(f'{x}_last')} AS string)"),
+        ("nunique", lambda x: f"cast({quote(f'{x}_nunique')} AS int)"),
     ]
     return _long_form(history, spec.key, spec.categorical, fields)
 
 
 def last_difference(history: DataFrame, spec: PanelSpec) -> DataFrame:
     """Long form: key, feature, diff1 (float)."""
-    return _long_form(history, spec.key, spec.numeric, [("diff1", lambda x: F.col(f"{x}_diff1"))])
+    return _long_form(history, spec.key, spec.numeric, [("diff1", lambda x: quote(f"{x}_diff1"))])
 
 
 def latest_rows(history: DataFrame, schema: T.StructType) -> DataFrame:
     """Each entity's last row, every column as stored (NaN read as null)."""
-    return history.select(*[F.col("_last_row").getField(f.name).alias(f.name) for f in schema.fields])
+    return history.selectExpr(*[f"_last_row.{quote(f.name)} AS {quote(f.name)}" for f in schema.fields])
 
 
 def last_mean_diff(features: DataFrame, spec: PanelSpec) -> DataFrame:
     """Long form: key, feature, last_mean_diff = x_last - x_mean (float)."""
     return _long_form(features, spec.key, spec.numeric, [
-        ("last_mean_diff", lambda x: (F.col(f"{x}_last").cast("float") - F.col(f"{x}_mean").cast("float")).cast("float")),
+        ("last_mean_diff",
+         lambda x: f"cast(cast({quote(f'{x}_last')} AS float) - cast({quote(f'{x}_mean')} AS float) AS float)"),
     ])
 
 
 def last_round2(features: DataFrame, spec: PanelSpec, schema: T.StructType) -> DataFrame:
     """Long form over floating inputs: key, feature, last_round2 (float)."""
-    from riskloom.functions.scalar import round_half_even_2
+    from riskloom.functions.scalar import round_half_even_2_sql
     return _long_form(features, spec.key, spec.floating(schema), [
-        ("last_round2", lambda x: round_half_even_2(f"{x}_last")),
+        ("last_round2", lambda x: round_half_even_2_sql(quote(f"{x}_last"))),
     ])
 
 
