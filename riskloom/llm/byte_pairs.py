@@ -17,7 +17,7 @@ import regex
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.functions import arrow_udf
 
-from riskloom.llm.shared import DOCS_AT_A_TIME
+from riskloom.llm.shared import DOCS_AT_A_TIME, kept_in_worker
 from riskloom.llm.text_encoder import TextEncoder
 
 #: How the vocabularies of this format split text before any merge.
@@ -84,12 +84,9 @@ def rank_encoder(ranks: dict[bytes, int], pattern: str = SPLIT) -> Callable[[lis
 
 def encode_texts(docs: DataFrame, rank_file: str, text: str = "text", name: str = "ids") -> DataFrame:
     """``docs`` with the token ids of each whole text as an array (null or empty text: an empty array)."""
-    made: list[TextEncoder] = []  # one for each Python worker
-
     def encode(texts: pa.Array) -> pa.Array:
-        if not made:
-            made.append(TextEncoder(rank_encoder(read_ranks(rank_file))))
-        coded = [x for at in range(0, len(texts), DOCS_AT_A_TIME) for x in made[0](texts[at:at + DOCS_AT_A_TIME].to_pylist())]
+        encoder = kept_in_worker(("ranks", rank_file), lambda: TextEncoder(rank_encoder(read_ranks(rank_file))))
+        coded = [x for at in range(0, len(texts), DOCS_AT_A_TIME) for x in encoder(texts[at:at + DOCS_AT_A_TIME].to_pylist())]
         ends = [0]
         for x in coded:
             ends.append(ends[-1] + len(x) // 4)
@@ -101,11 +98,8 @@ def encode_texts(docs: DataFrame, rank_file: str, text: str = "text", name: str
 
 def decoded(ids: Column, rank_file: str) -> Column:
     """The bytes that an array of ids stands for."""
-    made: list[Callable[[int], bytes]] = []
-
     def decode(lists: pa.Array) -> pa.Array:
-        if not made:
-            made.append({rank: token for token, rank in read_ranks(rank_file).items()}.__getitem__)
-        return pa.array([b"".join(map(made[0], x.values.to_pylist())) if x.is_valid else None for x in lists], pa.binary())
+        tokens = kept_in_worker(("tokens", rank_file), lambda: {rank: token for token, rank in read_ranks(rank_file).items()})
+        return pa.array([b"".join(map(tokens.__getitem__, x.values.to_pylist())) if x.is_valid else None for x in lists], pa.binary())
 
     return arrow_udf(decode, "binary")(ids)

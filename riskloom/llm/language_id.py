@@ -8,6 +8,7 @@ up instead of being read again.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.functions import arrow_udf
 
 from riskloom.llm.labelled import labelled_sample
-from riskloom.llm.shared import DOCS_AT_A_TIME, WordRows, sums_by_document, words_of
+from riskloom.llm.shared import DOCS_AT_A_TIME, WordRows, kept_in_worker, sums_by_document, words_of
 
 #: Bytes that the network reads in one go; longer words are cut, so that every byte is read.
 WINDOW = 24
@@ -148,17 +149,15 @@ def identify_languages(docs: DataFrame, net: Network, text: str = "text", name:
 
     Null texts and texts without a letter get ``und`` and a score of zero.
     """
-    made: list[WordRows] = []
-    k = len(net.languages)
+    model, k = uuid.uuid4().hex, len(net.languages)
 
     def identify(texts: pa.Array) -> pa.Array:
-        if not made:
-            made.append(WordRows(net.read))
+        rows = kept_in_worker(model, lambda: WordRows(net.read))
         found, scores = [], []
         for at in range(0, len(texts), DOCS_AT_A_TIME):
             part = texts[at:at + DOCS_AT_A_TIME].to_pylist()
             words = [words_of(t) for t in part]
-            sums = sums_by_document(made[0]([w for ws in words for w in ws]), np.array([len(ws) for ws in words], np.int64))
+            sums = sums_by_document(rows([w for ws in words for w in ws]), np.array([len(ws) for ws in words], np.int64))
             best = sums[:, :k].argmax(axis=1)
             for t, b, row in zip(part, best.tolist(), sums):
                 lettered = any(c.isalpha() for c in t or "")

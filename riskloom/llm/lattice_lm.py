@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from riskloom.llm.shared import slices, staged, words_of
 
 #: Words at least this frequent (one in so many tokens) are looked up in the tasks: there are never more of them.
-FREQUENT_ONE_IN = 1 << 17
+FREQUENT_ONE_IN = 1 << 20
 #: Distinct words that a task counts before it passes them on.
 COUNTED_WORDS = 300_000
 LONGEST_PIECE = 16
@@ -60,27 +60,29 @@ class Lattice:
             keys[own] = (keys[own] + np.array([p[at] + 1 for p in self.pieces if len(p) > at], np.uint64)) * MULTIPLIER
         self.order = np.argsort(keys)
         self.keys = keys[self.order]
+        self.seen = np.zeros(1 << 20, bool)  # by the upper bits of a key; most strings are no piece and end here
+        self.seen[keys >> np.uint64(44)] = True
 
-    def arcs(self, letters: np.ndarray) -> dict[tuple[int, int], np.ndarray]:
-        """Piece numbers (or -1) by (start, stop) for words of one length, given as bytes (words, length)."""
-        size, found = letters.shape[1], {}
+    def arcs(self, letters: np.ndarray) -> list[tuple[int, int, np.ndarray, np.ndarray]]:
+        """(start, stop, words, pieces) for words of one length, given as bytes (words, length), by start and stop."""
+        size, found = letters.shape[1], []
         for start in range(size):
             keys = np.zeros(len(letters), np.uint64)
             for stop in range(start + 1, min(size, start + LONGEST_PIECE) + 1):
                 keys = (keys + letters[:, stop - 1] + np.uint64(1)) * MULTIPLIER
-                at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-                piece = np.where(self.keys[at] == keys, self.order[at], -1)
-                if (piece >= 0).any():
-                    found[start, stop] = piece
+                own = np.flatnonzero(self.seen[keys >> np.uint64(44)])
+                at = np.minimum(np.searchsorted(self.keys, keys[own]), len(self.keys) - 1)
+                real = self.keys[at] == keys[own]
+                if real.any():
+                    found.append((start, stop, own[real], self.order[at[real]]))
         return found
 
-    def forward(self, size: int, arcs: dict, rows: int) -> np.ndarray:
+    def forward(self, size: int, arcs: list, rows: int) -> np.ndarray:
         """Log probability (size + 1, rows) of reaching each place by any segmentation."""
         ahead = np.full((size + 1, rows), -np.inf)
         ahead[0] = 0
-        padded = np.append(self.log_p, -np.inf)
-        for (start, stop), piece in sorted(arcs.items(), key=lambda x: x[0][1]):
-            ahead[stop] = np.logaddexp(ahead[stop], ahead[start] + padded[piece])
+        for start, stop, own, piece in arcs:  # all arcs into a place come before those out of it
+            ahead[stop, own] = np.logaddexp(ahead[stop, own], ahead[start, own] + self.log_p[piece])
         return ahead
 
     def by_length(self, words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -102,19 +104,18 @@ class Lattice:
 
     def expected(self, words: list[bytes]) -> np.ndarray:
         """How often each piece is used in ``words``, over all segmentations by their probability."""
-        used, padded = np.zeros(len(self.pieces) + 1), np.append(self.log_p, -np.inf)
+        used = np.zeros(len(self.pieces))
         for own, letters in self.by_length(words):
             size, arcs = letters.shape[1], self.arcs(letters)
             ahead = self.forward(size, arcs, len(own))
             back = np.full((size + 1, len(own)), -np.inf)
             back[size] = 0
-            for (start, stop), piece in sorted(arcs.items(), key=lambda x: -x[0][0]):
-                through = padded[piece] + back[stop]
-                back[start] = np.logaddexp(back[start], through)
-            for (start, stop), piece in arcs.items():
-                share = np.exp(ahead[start] + padded[piece] + back[stop] - ahead[size])
-                used += np.bincount(piece % len(used), share, len(used))
-        return used[:-1]
+            for start, stop, has, piece in reversed(arcs):
+                back[start, has] = np.logaddexp(back[start, has], self.log_p[piece] + back[stop, has])
+            for start, stop, has, piece in arcs:
+                share = np.exp(ahead[start, has] + self.log_p[piece] + back[stop, has] - ahead[size, has])
+                used += np.bincount(piece, share, len(used))
+        return used
 
 
 def count_words(docs: DataFrame, classes: list[str]) -> DataFrame:

@@ -44,6 +44,21 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
         return f.read()
 
 
+_KEPT: dict[object, object] = {}
+
+
+def kept_in_worker(key: object, make: Callable[[], object]) -> object:
+    """What ``make`` gives, made once for each Python worker and key, and used by all tasks that it runs.
+
+    The last few keys are kept.
+    """
+    if key not in _KEPT:
+        while len(_KEPT) >= 3:
+            _KEPT.pop(next(iter(_KEPT)))
+        _KEPT[key] = make()
+    return _KEPT[key]
+
+
 def words_of(text: str | None) -> list[bytes]:
     """UTF-8 words between ASCII white space, with A-Z in lower case."""
     return (text or "").encode("utf-8", "replace").lower().split()
@@ -69,7 +84,7 @@ class WordRows:
     It is emptied when it holds ``limit`` words, so memory stays bounded on any corpus.
     """
 
-    def __init__(self, compute: Callable[[list[bytes]], np.ndarray], limit: int = 300_000):
+    def __init__(self, compute: Callable[[list[bytes]], np.ndarray], limit: int = 500_000):
         self.compute, self.limit = compute, limit
         self.index: dict[bytes, int] = {}
         self.rows: np.ndarray | None = None

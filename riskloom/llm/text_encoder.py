@@ -8,6 +8,8 @@ from collections.abc import Callable
 
 from tokenizers import Tokenizer
 
+from riskloom.llm.shared import kept_in_worker
+
 
 def library_encoder(definition: str) -> Callable[[list[str]], list[bytes]]:
     """The ids that the `tokenizers` library gives, without special tokens; their strings are ordinary text."""
@@ -21,16 +23,22 @@ def library_encoder(definition: str) -> Callable[[list[str]], list[bytes]]:
     return encode
 
 
+def shared_encoder(definition: str) -> "TextEncoder":
+    """The encoder of a `tokenizers` vocabulary that all tasks of a Python worker share."""
+    return kept_in_worker(("tokenizers", definition), lambda: TextEncoder(library_encoder(definition)))
+
+
 class TextEncoder:
     """Gives what ``encode`` gives for whole texts, several times faster where words repeat.
 
     For vocabularies whose tokens never reach across the start of a white space
     run.  A text may then be cut before any single space or line break that
     stands between other characters.  Pieces are encoded once and looked up from
-    then on; texts with other white space are encoded whole.
+    then on; texts with other white space are encoded whole.  Punctuation after a
+    letter or digit always starts a token too, so it is encoded apart.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 300_000):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 700_000):
         self.encode, self.limit = encode, limit
         self.pieces: dict[str, bytes | None] = {}
 
@@ -39,17 +47,30 @@ class TextEncoder:
         if len(self.pieces) > self.limit:
             self.pieces = {}
         cut = [(text or "").replace("\n", " \n").split(" ") for text in texts]
-        plain = []
-        for piece in {p for parts in cut for p in parts[1:]}:
-            if piece not in self.pieces:
-                inner = piece[1:] if piece[:1] == "\n" else piece
-                if inner and not inner[0].isspace() and not inner[-1].isspace():
-                    plain.append(piece)
+        plain, ended = set(), []
+        for piece in set().union(*(parts[1:] for parts in cut)).difference(self.pieces):
+            inner = piece[1:] if piece[:1] == "\n" else piece
+            if inner and not inner[0].isspace() and not inner[-1].isspace():
+                stem = piece.rstrip(".,;:!?")
+                if stem != piece and stem and stem[-1].isalnum():
+                    ended.append((piece, stem, piece[len(stem):]))
                 else:
-                    self.pieces[piece] = None  # part of a longer white space run
+                    stem = piece
+                if stem not in self.pieces:
+                    plain.add(stem)
+            else:
+                self.pieces[piece] = None  # part of a longer white space run
+        plain = list(plain)
         self.pieces.update(zip(plain, self.encode([p if p[0] == "\n" else " " + p for p in plain])))
+        tails = list({tail for _, _, tail in ended})
+        after = dict(zip(tails, self.encode(tails)))
+        self.pieces.update((piece, self.pieces[stem] + after[tail]) for piece, stem, tail in ended)
         out, known = [], self.pieces.__getitem__
         for text, parts, head in zip(texts, cut, self.encode([parts[0] for parts in cut])):
-            found = None if parts[0] != parts[0].rstrip() or not parts[0] else list(map(known, parts[1:]))
-            out.append(self.encode([text or ""])[0] if found is None or None in found else head + b"".join(found))
+            try:
+                if parts[0] != parts[0].rstrip() or not parts[0]:
+                    raise TypeError
+                out.append(head + b"".join(map(known, parts[1:])))
+            except TypeError:  # the text has such a run
+                out.append(self.encode([text or ""])[0])
         return out

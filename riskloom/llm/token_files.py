@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from riskloom.llm.shared import slices
-from riskloom.llm.text_encoder import TextEncoder, library_encoder
+from riskloom.llm.text_encoder import shared_encoder
 
 #: Ids in a word and bits of each, by selector.
 LAYOUTS = [(4, 15), (5, 12), (6, 10), (7, 8), (8, 7), (10, 6), (12, 5), (15, 4), (20, 3), (30, 2), (60, 1)]
@@ -81,7 +81,7 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int,
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end, start = TextEncoder(library_encoder(definition)), np.array([end_id], np.uint32).tobytes(), 0
+        encoder, end, start = shared_encoder(definition), np.array([end_id], np.uint32).tobytes(), 0
         for batch in slices(batches, BLOCK_DOCUMENTS):
             coded = [x + end for x in encoder(batch["text"].to_pylist())]
             ids = np.frombuffer(b"".join(coded), np.uint32)

@@ -9,6 +9,7 @@ word's probability, and these make spans and a document score.
 
 from __future__ import annotations
 
+import uuid
 from collections import Counter
 from dataclasses import dataclass
 
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.functions import arrow_udf
 
 from riskloom.llm.labelled import labelled_sample
-from riskloom.llm.shared import DOCS_AT_A_TIME, WordRows, words_of
+from riskloom.llm.shared import DOCS_AT_A_TIME, WordRows, kept_in_worker, words_of
 
 FEATURES = 1 << 18
 #: Letters at the start of a word that may mark it, whatever its ending.
@@ -159,15 +160,16 @@ def score_toxicity(docs: DataFrame, field: Field, text: str = "text", name: str
     """
     used = np.flatnonzero(field.weights)
     small = (used.astype(np.int32), field.weights[used].astype(np.float32), field.transition)
-    made: list[tuple[Field, WordRows]] = []
+    model = uuid.uuid4().hex
+
+    def make() -> tuple[Field, WordRows]:
+        weights = np.zeros(FEATURES)
+        weights[small[0]] = small[1]
+        return Field(weights, small[2]), WordRows(
+            lambda ws: weights[np.array([features(w) for w in ws], np.int64).reshape(-1, WIDTH)].sum(axis=1))
 
     def score(texts: pa.Array) -> pa.Array:
-        if not made:
-            weights = np.zeros(FEATURES)
-            weights[small[0]] = small[1]
-            made.append((Field(weights, small[2]),
-                         WordRows(lambda ws: weights[np.array([features(w) for w in ws], np.int64).reshape(-1, WIDTH)].sum(axis=1))))
-        own, emission = made[0]
+        own, emission = kept_in_worker(model, make)
         out = []
         for at in range(0, len(texts), DOCS_AT_A_TIME):
             part = texts[at:at + DOCS_AT_A_TIME].to_pylist()
