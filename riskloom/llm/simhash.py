@@ -44,6 +44,10 @@ def fingerprints(docs: DataFrame, shingle: int, text: str = "text", name: str =
     return docs.withColumn(name, arrow_udf(hashed, "long")(F.col(text)).alias(name))
 
 
+def differing_bits(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return np.bitwise_count((a ^ b).view(np.uint64))  # of signed numbers, numpy counts the bits of the absolute value
+
+
 def close_in_runs(keys: np.ndarray, prints: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
     """Links between fingerprints with equal keys; ``keys`` are sorted."""
     at, a, b, step = np.arange(len(keys)), [], [], 0
@@ -51,7 +55,7 @@ def close_in_runs(keys: np.ndarray, prints: np.ndarray, distance: int) -> tuple[
         step += 1
         at = at[at + step < len(keys)]
         at = at[keys[at] == keys[at + step]]
-        near = at[np.bitwise_count(prints[at] ^ prints[at + step]) <= distance]
+        near = at[differing_bits(prints[at], prints[at + step]) <= distance]
         a.append(prints[near])
         b.append(prints[near + step])
     return np.concatenate(a or [prints[:0]]), np.concatenate(b or [prints[:0]])
@@ -100,7 +104,7 @@ def link_fingerprints(prints: DataFrame, distance: int = 3, run_rows: int = RUN_
     def compare_cell(table: pa.Table) -> pa.Table:
         tile, f = table["tile"].to_numpy(), table["a"].to_numpy()
         one, two = f[tile == table["low"][0].as_py()], f[tile == table["high"][0].as_py()]
-        i, j = np.nonzero(np.bitwise_count(one[:, None] ^ two[None, :]) <= distance)
+        i, j = np.nonzero(differing_bits(one[:, None], two[None, :]) <= distance)
         nodes, roots = local_roots(one[i], two[j])
         return pa.table({"a": nodes, "b": roots})
 
