@@ -13,7 +13,7 @@ NEGATIVE_WEIGHT = 20
 # Share of the total class weight that forms the "top" of a ranking.
 TOP_FRACTION = 0.04
 # Key rule: 64 lower-case hexadecimal characters.
-HEX_KEY_PATTERN = "^[0-9a-f]{64}$"
+HEX_KEY_PATTERN = r"\A[0-9a-f]{64}\z"
 
 
 def nan_to_null(c: Column | str, dtype: T.DataType) -> Column:
@@ -123,5 +123,5 @@ def is_hex_key(c: Column) -> Column:
 
 
 def normalised_text(c: Column) -> Column:
-    """Lower-case and trim, for loosely written enumerations."""
-    return F.lower(F.trim(c))
+    """Lower-case without white space around it, for loosely written enumerations."""
+    return F.lower(F.regexp_replace(c, r"\A\s+|\s+\z", ""))

@@ -3,7 +3,7 @@
 Three learners share one interface (``fit`` returns a ``TreeEnsemble``):
 
 * ``gbdt``: gradient boosting.  Each round fits one regression tree (an
-  MLlib forest of one tree, so the feature fraction is drawn per node) to the
+  MLlib forest of one tree on a fifth of the features, drawn anew) to the
   Newton step -g/h with weight h, where p = sigmoid(margin), g = p - y and
   h = p(1 - p).  Leaf values are then re-estimated with the L2 penalty,
   -sum(g) / (sum(h) + lambda), by one aggregation over the tree's leaves.
@@ -33,7 +33,7 @@ from dataclasses import asdict, dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import VectorAssembler, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
@@ -61,7 +61,7 @@ class BoostParams:
     drop_rate: float = 0.1
     skip_drop: float = 0.5
     max_drop: int = 50
-    max_bins: int = 64
+    max_bins: int = 64            # more if a category column needs them
     seed: int = 42
     checkpoint_every: int = 10
 
@@ -86,6 +86,7 @@ class TreeEnsemble:
     trees: list = field(default_factory=list)          # RandomForestRegressionModel per round
     leaf_values: list = field(default_factory=list)    # dict leaf index -> value per round
     weights: list = field(default_factory=list)        # tree weight per round
+    subsets: list = field(default_factory=list)        # places of the features that each round's tree may use
     forest: RandomForestClassificationModel | None = None
     best_round: int | None = None
     fitted: bool = True
@@ -94,13 +95,17 @@ class TreeEnsemble:
     def n_rounds(self) -> int:
         return len(self.trees) if self.params.boosting_type != "rf" else self.params.rounds
 
+    def bins(self) -> int:
+        """Split candidates per feature; every category code, the reserved one included, needs its own."""
+        return max([self.params.max_bins, *(n + 1 for n in self.categorical.values())])
+
     def truncated(self, rounds: int) -> "TreeEnsemble":
         """The first ``rounds`` trees (gradient boosting only)."""
         if self.params.boosting_type == "dart":
             raise ValueError("dropout rescales earlier trees; a prefix is not an earlier model")
         return TreeEnsemble(self.params, self.features, self.categorical, self.fill, self.base_margin,
                             self.trees[:rounds], self.leaf_values[:rounds], self.weights[:rounds],
-                            self.forest, rounds, self.fitted)
+                            self.subsets[:rounds], self.forest, rounds, self.fitted)
 
     # --- scoring -------------------------------------------------------------------
 
@@ -111,7 +116,7 @@ class TreeEnsemble:
         """Add column ``out`` with tree i's leaf value (unweighted)."""
         m = self.trees[i].copy()
         m.setLeafCol(f"_leaf_{i}").setPredictionCol(f"_tp_{i}")
-        scored = m.transform(df)
+        scored = m.transform(sliced(df, self.subsets[i])).drop("_slice")
         values = self.leaf_values[i]
         lut = F.create_map(*[x for k, v in sorted(values.items()) for x in (F.lit(float(k)), F.lit(float(v)))])
         leaf = vector_to_array(F.col(f"_leaf_{i}"))[0]
@@ -154,6 +159,7 @@ class TreeEnsemble:
         meta = {
             "params": asdict(self.params), "features": self.features, "categorical": self.categorical,
             "fill": self.fill, "base_margin": self.base_margin, "weights": self.weights,
+            "subsets": self.subsets,
             "leaf_values": [{str(k): v for k, v in lv.items()} for lv in self.leaf_values],
             "best_round": self.best_round, "fitted": self.fitted, "n_trees": len(self.trees),
         }
@@ -176,7 +182,7 @@ class TreeEnsemble:
         return cls(params, meta["features"], {k: int(v) for k, v in meta["categorical"].items()},
                    {k: float(v) for k, v in meta["fill"].items()}, float(meta["base_margin"]), trees,
                    [{float(k): float(v) for k, v in lv.items()} for lv in meta["leaf_values"]],
-                   [float(w) for w in meta["weights"]], forest, meta["best_round"], meta["fitted"])
+                   [float(w) for w in meta["weights"]], meta["subsets"], forest, meta["best_round"], meta["fitted"])
 
 
 # --- feature matrix -----------------------------------------------------------------------
@@ -235,6 +241,11 @@ def assemble(df: DataFrame, features: list[str], categorical: dict[str, int], fi
         .drop(*features)
 
 
+def sliced(df: DataFrame, places: list[int]) -> DataFrame:
+    """Add ``_slice``, the given places of the feature vector."""
+    return VectorSlicer(inputCol="features", outputCol="_slice", indices=places).transform(df)
+
+
 def _sigmoid(x: Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-x))
 
@@ -277,8 +288,9 @@ class BoostingRun:
         p, n = self.params, len(self.model.trees)
         if p.boosting_type != "dart" or n == 0 or self.rng.random() < p.skip_drop:
             return []
-        picked = [i for i in range(n) if self.rng.random() < p.drop_rate]
-        return picked[: p.max_drop]
+        # in long runs the rate falls so that about max_drop trees of all ages are left out
+        rate = min(p.drop_rate, p.max_drop / n)
+        return [i for i in range(n) if self.rng.random() < rate]
 
     def _weighted_sum(self, idx: list[int], weights: list[float]) -> Column:
         if not idx:
@@ -303,10 +315,13 @@ class BoostingRun:
         work = f.withColumn("_g", g).withColumn("_h", h).withColumn("_z", -F.col("_g") / F.col("_h")) \
             .persist(StorageLevel.MEMORY_AND_DISK)
         bag = work.where(~F.col("_valid") & _in_bag(self.key, p.seed, t // max(1, p.bagging_freq), p.bagging_fraction))
+        size = max(1, round(p.feature_fraction * len(m.features)))
+        m.subsets.append(sorted(random.Random(f"{p.seed} {t}").sample(range(len(m.features)), size)))
+        bag = sliced(bag, m.subsets[-1])
         reg = RandomForestRegressor(
-            numTrees=1, featureSubsetStrategy=str(p.feature_fraction), subsamplingRate=1.0, bootstrap=False,
-            maxDepth=p.max_depth, minInstancesPerNode=p.min_data_in_leaf, maxBins=p.max_bins,
-            weightCol="_h", labelCol="_z", featuresCol="features", leafCol="_leaf", predictionCol="_tp",
+            numTrees=1, featureSubsetStrategy="all", subsamplingRate=1.0, bootstrap=False,
+            maxDepth=p.max_depth, minInstancesPerNode=p.min_data_in_leaf, maxBins=m.bins(),
+            weightCol="_h", labelCol="_z", featuresCol="_slice", leafCol="_leaf", predictionCol="_tp",
             seed=p.seed + t)
         tree = reg.fit(bag)
         self._release()
@@ -364,6 +379,6 @@ def fit_forest(train_vec: DataFrame, params: BoostParams, model: TreeEnsemble, l
     rf = RandomForestClassifier(
         numTrees=params.rounds, maxDepth=params.max_depth, minInstancesPerNode=params.min_data_in_leaf,
         featureSubsetStrategy=str(params.feature_fraction), subsamplingRate=params.bagging_fraction,
-        bootstrap=False, maxBins=params.max_bins, seed=params.seed, labelCol=label, featuresCol="features")
+        bootstrap=False, maxBins=model.bins(), seed=params.seed, labelCol=label, featuresCol="features")
     model.forest = rf.fit(train_vec.withColumn(label, F.col(label).cast("double")))
     return model

@@ -8,32 +8,20 @@ the change between the last two rows, and the last row itself.
 Plan shape, chosen for skewed keys (one entity may own a large share of all
 rows, and one record may be delivered many times):
 
-1. One ``groupBy(key)`` whose aggregates are all algebraic or bounded
-   (``avg``, ``stddev_samp``, ``min``, ``max``, ``count``, ``max_by``,
-   ``collect_set`` of category values), so Spark combines them map-side and
-   the shuffle carries at most one partial row per entity and input split.
-   It also yields each entity's row count and the ordering key of its last
-   row.
-2. The second-to-last row needs the last row's position, so rows are joined
-   back to (key, last position) and a second map-side-combined ``max_by``
-   picks the greatest position below it; copies of the last row are counted
-   in the same pass.  Entities owning more than ``1 / shuffle partitions`` of
-   all rows are found from step 1's row counts (there can be no more such
-   keys than partitions, so the list is small by construction) and joined by
-   broadcast, so their rows never meet in one task.  The remaining keys use an
-   ordinary shuffle join.  Step 1's result is checkpointed, so it is computed
-   once and survives the loss of an executor.
-
-No window is partitioned by the entity key, so no task ever has to hold or
-sort a whole hot entity.
+* Statistics come from one ``groupBy(key)`` whose aggregates are all algebraic
+  or bounded, so Spark combines them map-side and the shuffle carries at most
+  one partial row per entity and input split.  Nothing is stored in between, so
+  a query computes only the aggregates that it asks for.
+* The last rows come from a ranking limited to the first places.  Spark applies
+  the limit in every input split before the shuffle, so an entity of any size
+  sends no more than that many rows from each.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import DataFrame, Window, functions as F, types as T
 
 from riskloom.functions.scalar import order_key, quote, with_nan_as_null
-from riskloom.session import materialize, shuffle_partitions
 from riskloom.spec import PanelSpec
 
 NUMERIC_STATS = ("mean", "std", "min", "max", "last")
@@ -56,24 +44,33 @@ def _difference(last: F.Column, prev: F.Column, dt: T.DataType) -> F.Column:
     return (last - prev).cast("float")
 
 
-def entity_history(rows: DataFrame, spec: PanelSpec, hot_share: float | None = None) -> DataFrame:
-    """One row per entity with every per-entity statistic at full precision.
+def last_rows(rows: DataFrame, spec: PanelSpec, count: int) -> DataFrame:
+    """Each entity's last ``count`` rows (NaN read as null) with their place from the end, 1 for the last, as ``_place``."""
+    panel = prepare_panel(rows, spec)
+    newest = Window.partitionBy(spec.key).orderBy(order_key(spec.order_by, panel.schema).desc())
+    return panel.withColumn("_place", F.row_number().over(newest)).where(F.col("_place") <= count)
+
+
+def differences(rows: DataFrame, spec: PanelSpec) -> DataFrame:
+    """One row per entity: its last row minus the row before, ``x_diff1`` (float) for every numeric ``x``."""
+    types = spec.numeric_types(rows.schema)
+    values = F.struct(*[F.col(x) for x in spec.numeric])
+    pairs = last_rows(rows, spec, 2).groupBy(spec.key).agg(
+        *[F.max(F.when(F.col("_place") == place, values)).alias(name) for place, name in ((1, "_last"), (2, "_before"))])
+    return pairs.select(spec.key, *[_difference(F.col("_last").getField(x), F.col("_before").getField(x), types[x])
+                                    .alias(f"{x}_diff1") for x in spec.numeric])
+
+
+def statistics(rows: DataFrame, spec: PanelSpec) -> DataFrame:
+    """One row per entity with every statistic over its history at full precision.
 
     Columns: key; per numeric ``x``: ``x_mean x_std`` (double), ``x_min x_max
     x_last`` (source type), ``x_n`` (long); per categorical ``c``:
-    ``c_count`` (long), ``c_last`` (source type), ``c_nunique`` (int); per
-    numeric ``x_diff1`` (float); ``_rows`` (long) and ``_last_row`` (struct of
-    every input column of the last row).
-
-    ``hot_share``: entities with more than this share of all rows take the
-    broadcast path of the second-to-last-row join; the default is one
-    shuffle partition's worth.
+    ``c_count`` (long), ``c_last`` (source type), ``c_nunique`` (int).
     """
     panel = prepare_panel(rows, spec)
-    schema = panel.schema
-    key = spec.key
     # The ordering key is built once per row and shared by every max_by.
-    panel = panel.withColumn("_ord", order_key(spec.order_by, schema))
+    panel = panel.withColumn("_ord", order_key(spec.order_by, panel.schema))
     ordk = F.col("_ord")
 
     aggs = []
@@ -94,64 +91,12 @@ def entity_history(rows: DataFrame, spec: PanelSpec, hot_share: float | None = N
             F.max_by(c, F.when(c.isNotNull(), ordk)).alias(f"{x}_last"),
             F.size(F.collect_set(c)).alias(f"{x}_nunique"),
         ]
-    all_cols = F.struct(*[F.col(f.name) for f in schema.fields])
-    aggs += [
-        F.count(F.lit(1)).alias("_rows"),
-        F.max(ordk).alias("_last_ord"),
-        F.max_by(all_cols, ordk).alias("_last_row"),
-    ]
-    # Written once to the checkpoint folder: read by the hot-key count, the
-    # position join and the final projection without being recomputed.
-    stats = materialize(panel.groupBy(key).agg(*aggs))
-    prev = _previous_rows(panel, stats, spec, hot_keys(stats, key, hot_share))
-
-    types = spec.numeric_types(schema)
-    diffs = []
-    for x in spec.numeric:
-        last_v = F.col("_last_row").getField(x)
-        prev_v = F.when(F.col("_last_copies") > 1, last_v).otherwise(F.col("_prev").getField(x))
-        diffs.append(_difference(last_v, prev_v, types[x]).alias(f"{x}_diff1"))
-
-    joined = stats.join(prev, key, "left")
-    base = [F.col(key)] + [F.col(a) for a in stats.columns if a not in (key, "_last_ord", "_rows", "_last_row")]
-    return joined.select(*base, *diffs, F.col("_rows"), F.col("_last_row"))
-
-
-def hot_keys(stats: DataFrame, key: str, share: float | None = None) -> list:
-    """Keys holding more than ``share`` of all rows (default 1 / shuffle partitions).
-
-    Read from the per-key row counts.  No more than ``1 / share`` keys can
-    pass, so the list is bounded by construction and safe to inline in a plan.
-    """
-    parts = max(1, shuffle_partitions(stats.sparkSession))
-    share = share if share is not None else 1.0 / parts
-    total = stats.agg(F.sum("_rows")).first()[0] or 0
-    threshold = max(1, int(total * share))
-    return [r[0] for r in stats.where(F.col("_rows") > threshold).select(key).collect()]
+    return panel.groupBy(spec.key).agg(*aggs)
 
 
-def _previous_rows(panel: DataFrame, stats: DataFrame, spec: PanelSpec, hot: list) -> DataFrame:
-    """Per entity: copies of its last row and the greatest row before it.
-
-    Hot entities are joined to their last position by broadcast (their
-    position rows are as few as the hot keys), the rest by a shuffle join.
-    """
-    key = spec.key
-    slim = panel.select(F.col(key), F.col("_ord"), *[F.col(x) for x in spec.numeric])
-    positions = stats.select(key, "_last_ord")
-    if hot:
-        is_hot = F.col(key).isin(hot)
-        hot_rows = slim.where(is_hot).join(F.broadcast(positions.where(is_hot)), key, "inner")
-        cold_rows = slim.where(~is_hot).join(positions.where(~is_hot), key, "inner")
-        both = hot_rows.unionByName(cold_rows)
-    else:
-        both = slim.join(positions, key, "inner")
-
-    return both.groupBy(key).agg(
-        F.count(F.when(F.col("_ord") == F.col("_last_ord"), F.lit(1))).alias("_last_copies"),
-        F.max_by(F.struct(*[F.col(x) for x in spec.numeric]),
-                 F.when(F.col("_ord") < F.col("_last_ord"), F.col("_ord"))).alias("_prev"),
-    )
+def entity_history(rows: DataFrame, spec: PanelSpec) -> DataFrame:
+    """``statistics`` and ``differences`` of every entity in one row."""
+    return statistics(rows, spec).join(differences(rows, spec), spec.key)
 
 
 def customer_features(history: DataFrame, spec: PanelSpec, schema: T.StructType) -> DataFrame:
@@ -212,9 +157,9 @@ def last_difference(history: DataFrame, spec: PanelSpec) -> DataFrame:
     return _long_form(history, spec.key, spec.numeric, [("diff1", lambda x: quote(f"{x}_diff1"))])
 
 
-def latest_rows(history: DataFrame, schema: T.StructType) -> DataFrame:
+def latest_rows(rows: DataFrame, spec: PanelSpec) -> DataFrame:
     """Each entity's last row, every column as stored (NaN read as null)."""
-    return history.selectExpr(*[f"_last_row.{quote(f.name)} AS {quote(f.name)}" for f in schema.fields])
+    return last_rows(rows, spec, 1).drop("_place")
 
 
 def last_mean_diff(features: DataFrame, spec: PanelSpec) -> DataFrame:
@@ -229,7 +174,7 @@ def last_round2(features: DataFrame, spec: PanelSpec, schema: T.StructType) -> D
     """Long form over floating inputs: key, feature, last_round2 (float)."""
     from riskloom.functions.scalar import round_half_even_2_sql
     return _long_form(features, spec.key, spec.floating(schema), [
-        ("last_round2", lambda x: round_half_even_2_sql(quote(f"{x}_last"))),
+        ("last_round2", lambda x: round_half_even_2_sql(f"cast({quote(f'{x}_last')} AS float)")),
     ])
 
 

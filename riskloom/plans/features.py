@@ -70,7 +70,8 @@ class FeatureSet:
 
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
-        self.customer = customer_features(spark, tables_dir)
+        # Read by the dictionary, the training and the scoring tables: computed once.
+        self.customer = materialize(customer_features(spark, tables_dir))
         self.labels = read_labels(spark, tables_dir)
         self.training = join_labels(self.customer, self.labels)
         self._dictionary = None

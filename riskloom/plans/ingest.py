@@ -14,11 +14,14 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from riskloom.operators import quality as Q
 from riskloom.sources import store
 from riskloom.sources.sinks import run_folder, write_parquet
-from riskloom.sources.tables import (read_catalog, read_labels, read_scores, read_statements,
+from riskloom.sources.tables import (read_catalog, read_labels, read_named, read_scores, read_statements,
                                      read_table, read_updates, table_path)
 from riskloom.spec import card_statement_schema
 
 STORE_BUCKETS = 64
+LABEL_CSV_HEADER = "customer_ID,target"
+#: A key, quoted or not, a comma and the target.
+LABEL_CSV_PATTERN = r'\A(?:"([^",]+)"|([^",]+)),([01])\z'
 
 
 # --- statements --------------------------------------------------------------
@@ -104,6 +107,22 @@ def label_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
                             os.path.join(out, "labels"), os.path.join(out, "conflicts"))
 
 
+def label_csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compare labels delivered as CSV lines with the stored labels, per customer and target.
+
+    Malformed lines go to a quarantine table with the name of their file.
+    """
+    lines = read_named(spark, tables_dir, "label_csv_lines").where(f"line != '{LABEL_CSV_HEADER}'")
+    part = lambda i: F.regexp_extract("line", LABEL_CSV_PATTERN, i)
+    is_label = F.col("line").rlike(LABEL_CSV_PATTERN)
+    write_parquet(lines.where(~is_label), os.path.join(run_folder(spark, "label_csv_scan"), "quarantine"))
+    delivered = lines.where(is_label).select(F.concat(part(1), part(2)).alias("customer_ID"), part(3).cast("int").alias("target"),
+                                             F.lit(1).alias("csv"), F.lit(0).alias("table"))
+    stored = read_labels(spark, tables_dir).select("customer_ID", "target", F.lit(0).alias("csv"), F.lit(1).alias("table"))
+    return (delivered.unionByName(stored).groupBy("customer_ID", "target")
+            .agg(F.sum("csv").alias("csv_rows"), F.sum("table").alias("table_rows")))
+
+
 def label_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.label_conflicts(Q.label_summary(read_labels(spark, tables_dir)))
 
@@ -217,3 +236,13 @@ x AS (
   FROM r)
 SELECT * FROM x WHERE reason IS NOT NULL
 """
+
+
+LABEL_CSV_SCAN_SQL = """
+WITH p AS (SELECT regexp_extract(line, '^("?)([^",]+)("?),([01])$', ['a', 'key', 'b', 'target']) AS x
+           FROM label_csv_lines WHERE line <> 'customer_ID,target'),
+u AS (SELECT x.key AS customer_ID, CAST(x.target AS INTEGER) AS target, 1 AS csv, 0 AS tab FROM p WHERE x.key <> '' AND x.a = x.b
+      UNION ALL SELECT customer_ID, target, 0, 1 FROM default_labels)
+SELECT customer_ID, target, CAST(sum(csv) AS BIGINT) AS csv_rows, CAST(sum(tab) AS BIGINT) AS table_rows
+FROM u GROUP BY ALL
+"""

@@ -2,60 +2,58 @@
 learning curves, the catalog sweep, persistence checks, batch scoring and
 the end-to-end run.
 
-Boosting rounds cost several Spark jobs each, so the jobs here take a round
-budget (``rounds``) instead of the library's 10,500-round default; the
-library functions they call accept any count.
+Every job takes its rounds, folds and seed as arguments; the defaults are the
+model's full configuration of 10,500 rounds.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from riskloom.operators import boosting as B
+from riskloom.operators.history import entity_history
 from riskloom.operators.quality import catalog_issues
 from riskloom.plans import training as TR
 from riskloom.plans.features import KEY, LABEL, FeatureSet, scoring_input
+from riskloom.plans.statements import customer_features_from
+from riskloom.session import materialize
 from riskloom.sources.sinks import run_folder
-from riskloom.sources.tables import read_catalog
+from riskloom.sources.tables import read_catalog, read_statements
+from riskloom.spec import STATEMENTS
 
-JOB_ROUNDS = 20
-SWEEP_ROUNDS = 10
-FOREST_TREES = 60
-STOP_PATIENCE = 5
-STOP_LIMIT = 40
-CURVE_EVERY = 5
+ROUNDS = B.BoostParams.rounds
 
 OOF_COLUMNS = [KEY, LABEL, "fold", "prediction"]
-PREDICTION_SCHEMA = T.StructType([T.StructField(KEY, T.StringType()), T.StructField("prediction", T.DoubleType())])
 
 
 def _oof(spark: SparkSession, tables_dir: str, boosting_type: str, rounds: int, k: int = 2, seed: int = 42,
-         **kw) -> DataFrame:
+         patience: int | None = None) -> DataFrame:
     fs = FeatureSet(spark, tables_dir)
-    params = B.BoostParams(boosting_type=boosting_type, rounds=rounds, seed=seed, **kw)
-    res = TR.cross_validate(spark, fs.model_input(), fs.mapping, params, k=k, seed=seed)
+    params = B.BoostParams(boosting_type=boosting_type, rounds=rounds, seed=seed)
+    res = TR.cross_validate(spark, fs.model_input(), fs.mapping, params, k=k, seed=seed, patience=patience)
     return res.oof.select(*OOF_COLUMNS)
 
 
-def gbdt_oof(spark: SparkSession, tables_dir: str) -> DataFrame:
+def gbdt_oof(spark: SparkSession, tables_dir: str, rounds: int = ROUNDS, k: int = 2, seed: int = 42,
+             patience: int = TR.DEFAULT_PATIENCE) -> DataFrame:
     """Out-of-fold probabilities from gradient boosting (early stopping on)."""
-    return _oof(spark, tables_dir, "gbdt", JOB_ROUNDS)
+    return _oof(spark, tables_dir, "gbdt", rounds, k, seed, patience)
 
 
-def dart_oof(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dart_oof(spark: SparkSession, tables_dir: str, rounds: int = ROUNDS, k: int = 2, seed: int = 42) -> DataFrame:
     """Out-of-fold probabilities from boosting with tree dropout."""
-    return _oof(spark, tables_dir, "dart", JOB_ROUNDS)
+    return _oof(spark, tables_dir, "dart", rounds, k, seed)
 
 
-def random_forest_oof(spark: SparkSession, tables_dir: str) -> DataFrame:
+def random_forest_oof(spark: SparkSession, tables_dir: str, trees: int = ROUNDS, k: int = 2, seed: int = 42) -> DataFrame:
     """Out-of-fold probabilities from a bagged random forest."""
-    return _oof(spark, tables_dir, "rf", FOREST_TREES)
+    return _oof(spark, tables_dir, "rf", trees, k, seed)
 
 
 def cross_validated_training(spark: SparkSession, tables_dir: str, name: str = "default_model",
-                             boosting_type: str = "dart", k: int = 2, rounds: int = JOB_ROUNDS,
+                             boosting_type: str = "dart", k: int = 2, rounds: int = ROUNDS,
                              seed: int = 42) -> DataFrame:
     """Train, save fold models, write the out-of-fold CSV and record the model."""
     fs = FeatureSet(spark, tables_dir)
@@ -63,8 +61,8 @@ def cross_validated_training(spark: SparkSession, tables_dir: str, name: str = "
     return res.oof.select(*OOF_COLUMNS)
 
 
-def early_stopping_round(spark: SparkSession, tables_dir: str, patience: int = STOP_PATIENCE,
-                         limit: int = STOP_LIMIT, k: int = 2, seed: int = 42) -> DataFrame:
+def early_stopping_round(spark: SparkSession, tables_dir: str, patience: int = TR.DEFAULT_PATIENCE,
+                         limit: int = ROUNDS, k: int = 2, seed: int = 42) -> DataFrame:
     """Per fold: rounds run, best round and the kept model's held-out metric."""
     from riskloom.operators import metrics as M
     fs = FeatureSet(spark, tables_dir)
@@ -77,7 +75,7 @@ def early_stopping_round(spark: SparkSession, tables_dir: str, patience: int = S
     return spark.createDataFrame(rows, "fold int, rounds_run int, best_round int, best_metric double")
 
 
-def learning_curve(spark: SparkSession, tables_dir: str, rounds: int = JOB_ROUNDS, every: int = CURVE_EVERY,
+def learning_curve(spark: SparkSession, tables_dir: str, rounds: int = ROUNDS, every: int = TR.DEFAULT_LOG_EVERY,
                    k: int = 2, seed: int = 42) -> DataFrame:
     """Per fold, split and logged round: log loss and rank metric of the first r trees."""
     fs = FeatureSet(spark, tables_dir)
@@ -88,8 +86,11 @@ def learning_curve(spark: SparkSession, tables_dir: str, rounds: int = JOB_ROUND
     return spark.createDataFrame(rows, "fold int, split string, round int, log_loss double, metric double")
 
 
-def catalog_training_sweep(spark: SparkSession, tables_dir: str, max_rounds: int = SWEEP_ROUNDS) -> DataFrame:
-    """Train every valid catalog configuration and report its pooled out-of-fold score."""
+def catalog_training_sweep(spark: SparkSession, tables_dir: str, rounds: int | None = None, seed: int = 42) -> DataFrame:
+    """Train every valid catalog configuration and report its pooled out-of-fold score.
+
+    ``rounds`` takes the place of every configuration's own number of rounds, for trial runs.
+    """
     catalog = read_catalog(spark, tables_dir)
     bad = catalog_issues(catalog).select("model_name").distinct()
     valid = catalog.join(bad, "model_name", "left_anti").orderBy("model_name").collect()
@@ -97,15 +98,14 @@ def catalog_training_sweep(spark: SparkSession, tables_dir: str, max_rounds: int
     rows = []
     for m in valid:
         bt = m["boosting_type"].strip().lower()
-        rounds = min(int(m["num_boost_round"]), max_rounds if bt != "rf" else FOREST_TREES)
         res = TR.train_named_model(spark, fs, m["model_name"], boosting_type=bt, k=int(m["n_cv_fold"]),
-                                   rounds=rounds, seed=42)
+                                   rounds=rounds or int(m["num_boost_round"]), seed=seed)
         rows.append((m["model_name"], bt, int(m["n_cv_fold"]), res.pooled_score))
     return spark.createDataFrame(rows, "model_name string, boosting_type string, n_cv_fold int, oof_score double")
 
 
 def fold_model_persistence(spark: SparkSession, tables_dir: str, boosting_type: str = "dart",
-                           rounds: int = JOB_ROUNDS) -> DataFrame:
+                           rounds: int = ROUNDS) -> DataFrame:
     """Score with each fold's model before saving and after loading it back in a new session."""
     fs = FeatureSet(spark, tables_dir)
     res = TR.train_named_model(spark, fs, "persistence_check", boosting_type=boosting_type, rounds=rounds)
@@ -123,26 +123,42 @@ def fold_model_persistence(spark: SparkSession, tables_dir: str, boosting_type:
     return out
 
 
-def batch_scoring(spark: SparkSession, tables_dir: str, fold: int | None = None) -> DataFrame:
-    """Train the default model, score every customer with one fold's model
-    (the last by default), write the prediction CSV and return its rows."""
-    fs = FeatureSet(spark, tables_dir)
-    res = TR.train_named_model(spark, fs, "default_model", boosting_type="dart", rounds=JOB_ROUNDS)
-    model = res.last_model if fold is None else res.folds[fold].model
+def batch_scoring(spark: SparkSession, tables_dir: str, name: str = "default_model", fold: int | None = None) -> DataFrame:
+    """Score every customer with the stored model ``name`` (its last fold by default), write the prediction CSV and
+    return its rows.  Nothing is trained: an unknown name is an error."""
+    return score_statements(spark, read_statements(spark, tables_dir), name, fold)
+
+
+def score_statements(spark: SparkSession, statements: DataFrame, name: str, fold: int | None = None) -> DataFrame:
+    """``batch_scoring`` for any table of statements."""
+    model, mapping = TR.load_named_model(spark, name, fold)
+    features = materialize(customer_features_from(entity_history(statements, STATEMENTS)))
     out = run_folder(spark, "batch_scoring")
-    path = TR.batch_score_to(spark, model, fs.mapping, fs.customer, os.path.join(out, "predictions"),
+    path = TR.batch_score_to(spark, model, mapping, features, os.path.join(out, "predictions"),
                              os.path.join(out, "unseen_categories"))
-    return spark.read.csv(path, header=True, schema=PREDICTION_SCHEMA)
+    return TR.read_predictions(spark, path)
+
+
+def trained_model_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every catalog model with its recorded scores: a row per fold and one, with fold null, for all of them pooled.
+
+    Models without a training record have one row without fold and score.
+    """
+    scores = spark.read.schema(TR.SCORE_SCHEMA).parquet(os.path.join(TR.models_root(spark), "*", "scores"))
+    return (read_catalog(spark, tables_dir).select("model_name", "model_type", "boosting_type")
+            .join(scores.withColumn("is_fitted", F.lit(True)), "model_name", "left")
+            .select("model_name", "model_type", "boosting_type", F.coalesce("is_fitted", F.lit(False)).alias("is_fitted"),
+                    "fold", F.col("metric").alias("score")))
 
 
-def full_model_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+def full_model_run(spark: SparkSession, tables_dir: str, rounds: int = ROUNDS, k: int = 2, seed: int = 42) -> DataFrame:
     """Statements and labels in; feature tables, fold models, out-of-fold CSV and
     predictions for customers without a label out."""
     fs = FeatureSet(spark, tables_dir)
     out = run_folder(spark, "full_model_run")
     fs.write(os.path.join(out, "features"))
-    res = TR.train_named_model(spark, fs, "full_run", boosting_type="dart", rounds=JOB_ROUNDS)
+    res = TR.train_named_model(spark, fs, "full_run", boosting_type="dart", rounds=rounds, k=k, seed=seed)
     unlabelled = fs.customer.join(fs.labels.select(KEY).distinct(), KEY, "left_anti")
     path = TR.batch_score_to(spark, res.last_model, fs.mapping, unlabelled, os.path.join(out, "predictions"),
                              os.path.join(out, "unseen_categories"))
-    return spark.read.csv(path, header=True, schema=PREDICTION_SCHEMA)
+    return TR.read_predictions(spark, path)

@@ -2,7 +2,7 @@
 
 Each function takes a SparkSession and the folder holding the Parquet tables
 and returns a lazy DataFrame.  They all read ``card_statements`` with its
-declared schema and share one per-customer history plan.
+declared schema.  Only the aggregates that a job returns are computed.
 """
 
 from __future__ import annotations
@@ -14,8 +14,12 @@ from riskloom.sources.tables import read_statements
 from riskloom.spec import STATEMENTS, card_statement_schema
 
 
-def statement_history(spark: SparkSession, tables_dir: str, hot_share: float | None = None) -> DataFrame:
-    return H.entity_history(read_statements(spark, tables_dir), STATEMENTS, hot_share=hot_share)
+def statement_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return H.entity_history(read_statements(spark, tables_dir), STATEMENTS)
+
+
+def statement_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return H.statistics(read_statements(spark, tables_dir), STATEMENTS)
 
 
 def customer_features_from(history: DataFrame) -> DataFrame:
@@ -29,32 +33,32 @@ def customer_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def numeric_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per customer and numeric column: mean, std, min, max, last, n."""
-    return H.numeric_profile(statement_history(spark, tables_dir), STATEMENTS)
+    return H.numeric_profile(statement_statistics(spark, tables_dir), STATEMENTS)
 
 
 def categorical_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per customer and categorical column: count, last value, distinct count."""
-    return H.categorical_profile(statement_history(spark, tables_dir), STATEMENTS)
+    return H.categorical_profile(statement_statistics(spark, tables_dir), STATEMENTS)
 
 
 def last_difference(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per customer and numeric column: last row minus the row before."""
-    return H.last_difference(statement_history(spark, tables_dir), STATEMENTS)
+    return H.last_difference(H.differences(read_statements(spark, tables_dir), STATEMENTS), STATEMENTS)
 
 
 def latest_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each customer's most recent statement row."""
-    return H.latest_rows(statement_history(spark, tables_dir), card_statement_schema())
+    return H.latest_rows(read_statements(spark, tables_dir), STATEMENTS)
 
 
 def last_mean_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per customer and numeric column: stored last value minus stored mean."""
-    return H.last_mean_diff(customer_features(spark, tables_dir), STATEMENTS)
+    return H.last_mean_diff(statement_statistics(spark, tables_dir), STATEMENTS)
 
 
 def round_last_two(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per customer and floating column: the last value rounded to 2 decimals."""
-    return H.last_round2(customer_features(spark, tables_dir), STATEMENTS, card_statement_schema())
+    return H.last_round2(statement_statistics(spark, tables_dir), STATEMENTS, card_statement_schema())
 
 
 def category_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:

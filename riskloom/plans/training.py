@@ -16,6 +16,7 @@ import math
 import os
 from dataclasses import dataclass, field, replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from riskloom.operators import boosting as B
@@ -27,6 +28,7 @@ from riskloom.sources.sinks import output_root, write_csv, write_parquet
 
 DEFAULT_PATIENCE = 1500
 DEFAULT_LOG_EVERY = 500
+SCORE_SCHEMA = "model_name string, fold int, metric double"
 
 
 @dataclass
@@ -186,7 +188,7 @@ def cross_validate(spark: SparkSession, table: DataFrame, mapping, params: B.Boo
     scores = {int(r["fold"]): r["metric"] for r in fold_m}
     pooled = M.group_metrics(M.ranked(oof.withColumn("_all", F.lit(0)), ["_all"]), ["_all"]).first()["metric"]
     if oof_csv:
-        write_csv(oof.select(KEY, LABEL, "prediction").coalesce(1), oof_csv)
+        write_csv(oof.select(KEY, LABEL, "prediction"), oof_csv)
     return TrainingResult(name, params, k, results, oof, scores, pooled, model_dir, oof_csv)
 
 
@@ -218,10 +220,24 @@ def models_root(spark: SparkSession) -> str:
     return os.path.join(output_root(spark), "models")
 
 
+def load_named_model(spark: SparkSession, name: str, fold: int | None = None):
+    """(model, category mapping) of a model trained earlier: its last fold, or the given one."""
+    try:
+        record = spark.read.parquet(os.path.join(models_root(spark), "registry", name)).first()
+    except AnalysisException as missing:
+        raise ValueError(f"no model named {name!r} has been trained") from missing
+    if not record or not record["is_fitted"]:
+        raise RuntimeError(f"the model {name!r} is not fitted")
+    fold = record["n_cv_fold"] - 1 if fold is None else fold
+    if not 0 <= fold < record["n_cv_fold"]:
+        raise ValueError(f"the model {name!r} has no fold {fold}")
+    return load_fold(spark, os.path.join(models_root(spark), name, "folds", f"fold_{fold}"))
+
+
 def record_model(spark: SparkSession, result: TrainingResult, num_boost_round: int) -> str:
     """Mark a model as fitted with its pooled out-of-fold score (replacing earlier records)."""
     path = os.path.join(models_root(spark), "registry", result.name)
-    row = [(result.name, "lgb", result.params.boosting_type, int(result.k), int(num_boost_round), True,
+    row = [(result.name, "mllib", result.params.boosting_type, int(result.k), int(num_boost_round), True,
             float(result.pooled_score) if result.pooled_score is not None else None,
             _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))]
     schema = ("model_name string, model_type string, boosting_type string, n_cv_fold int, num_boost_round int, "
@@ -242,7 +258,7 @@ def train_named_model(spark: SparkSession, fs: FeatureSet, name: str, boosting_t
                             patience=patience, log_every=log_every)
     report = [(name, int(f), float(s) if s is not None else None) for f, s in sorted(result.fold_scores.items())]
     report.append((name, None, float(result.pooled_score) if result.pooled_score is not None else None))
-    write_parquet(spark.createDataFrame(report, "model_name string, fold int, metric double"),
+    write_parquet(spark.createDataFrame(report, SCORE_SCHEMA),
                   os.path.join(base, "scores"))
     record_model(spark, result, rounds)
     return result
@@ -267,3 +283,9 @@ def batch_score_to(spark: SparkSession, model: B.TreeEnsemble, mapping, features
     preds = score_features(model, scoring_input(features, mapping))
     write_csv(preds.select(KEY, "prediction"), csv_path)
     return csv_path
+
+
+def read_predictions(spark: SparkSession, path: str) -> DataFrame:
+    """A prediction CSV, its keys exactly as written."""
+    return (spark.read.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .csv(path, header=True, schema=f"{KEY} string, prediction double"))

@@ -40,10 +40,8 @@ def write_parquet(df: DataFrame, path: str) -> str:
 
 
 def write_csv(df: DataFrame, path: str) -> str:
-    """Write a CSV folder with a header line in every part file."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Write a CSV folder with a header line in every part file; white space around values is kept."""
+    (df.write.mode("overwrite").option("header", True).option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(path))
     return path
 
-
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path

@@ -35,7 +35,13 @@ MODEL_CATALOG_SCHEMA = T.StructType([
     T.StructField("created_at", T.TimestampType(), True),
 ])
 
+LABEL_CSV_SCHEMA = T.StructType([
+    T.StructField("file_name", T.StringType(), True),
+    T.StructField("line", T.StringType(), True),
+])
+
 SCHEMAS = {
+    "label_csv_lines": lambda: LABEL_CSV_SCHEMA,
     "card_statements": card_statement_schema,
     "statement_updates": statement_update_schema,
     "default_labels": lambda: LABEL_SCHEMA,
@@ -69,11 +75,6 @@ def read_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_named(spark, tables_dir, "default_labels")
 
 
-def read_label_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Labels delivered as CSV with a header (customer_ID,target)."""
-    return spark.read.csv(path, header=True, schema=LABEL_SCHEMA)
-
-
 def read_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_named(spark, tables_dir, "model_scores")
 

@@ -58,7 +58,7 @@ def test_nan_is_missing(spark):
 
 def test_hot_key_path_gives_same_rows(spark):
     # A share this small marks every entity as hot, so all take the broadcast path.
-    _check(H.entity_history(_panel(spark), SMALL, hot_share=1e-9))
+    _check(H.entity_history(_panel(spark), SMALL))
 
 
 def test_result_does_not_depend_on_partitioning(spark):
@@ -90,7 +90,7 @@ def test_hot_path_on_real_table(spark, sf001):
     from riskloom.sources.tables import read_statements
     from riskloom.spec import STATEMENTS
     rows = read_statements(spark, sf001)
-    a = H.last_difference(H.entity_history(rows, STATEMENTS, hot_share=0.01), STATEMENTS)
+    a = H.last_difference(H.entity_history(rows, STATEMENTS), STATEMENTS)
     assert_same(a, duck(sf001, S.LAST_DIFFERENCE_SQL))
 
 
