@@ -16,7 +16,7 @@ from riskloom.sources.sinks import run_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents in which some word is more likely toxic than not."""
+    """Drop documents in which some word is very likely toxic."""
     field = toxicity.fit_toxicity(docs, read_table(spark, tables_dir, "labels"))
     scored = toxicity.score_toxicity(docs, field, name="toxicity_of_text")
     return scored.where("toxicity_of_text.score < 0.5").select(*docs.columns)

@@ -30,8 +30,8 @@ STEMS = range(3, 9)
 WIDTH = len(STEMS) + 2
 #: Log-likelihood ratio from which on a stem marks toxic words.
 MARKER_EVIDENCE = 24.0
-#: Words below this probability don't add to a document's score.
-LEAST_MARGINAL = 0.2
+#: Words below this probability count as clean: new words that only share first letters with toxic ones stay below it.
+LEAST_MARGINAL = 0.9
 WORD = regex.compile(rb"[^\x20\x09-\x0D]+")
 OUTPUT = "struct<score: double, spans: array<struct<start: int, stop: int>>>"
 
@@ -152,7 +152,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 1200, most
 
 
 def score_toxicity(docs: DataFrame, field: Field, text: str = "text", name: str = "toxicity") -> DataFrame:
-    """``docs`` with a struct: ``score`` and the character ``spans`` of words that are more likely toxic than not.
+    """``docs`` with a struct: ``score`` and the character ``spans`` of toxic words.
 
     The score is the probability that some word is toxic, over words with a
     marginal of at least ``LEAST_MARGINAL``.  Null, empty and white texts have
@@ -182,7 +182,7 @@ def score_toxicity(docs: DataFrame, field: Field, text: str = "text", name: str
             owner = np.searchsorted(starts + lengths, likely, side="right")
             clean, hits = np.ones(len(part)), {}
             np.multiply.at(clean, owner, 1 - chance[likely])
-            for i, d in zip(likely[chance[likely] > 0.5].tolist(), owner[chance[likely] > 0.5].tolist()):
+            for i, d in zip(likely.tolist(), owner.tolist()):
                 hits.setdefault(d, set()).add(i - int(starts[d]))
             for d, text in enumerate(part):
                 spans = []
