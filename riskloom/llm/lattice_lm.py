@@ -6,10 +6,14 @@ the corpus never showed still gets a sensible probability.  Counted words take
 part as arcs from the start of a word to its end: their discounted frequency is
 added to the lattice's share.  Frequencies are kept for each language of the
 training documents as well, and a text's probability is the mixture over them.
+Texts repeat their own words, so those already read weigh in: the word after i
+others, j of them the same, has probability (j + a P) / (i + a), where P is its
+probability in the corpus and a the weight of the corpus in tokens.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -118,6 +122,15 @@ class Lattice:
         return used
 
 
+def earlier_occurrences(keys: np.ndarray) -> np.ndarray:
+    """How many equal keys stand before each."""
+    order = np.argsort(keys, kind="stable")
+    starts = np.flatnonzero(np.r_[True, keys[order][1:] != keys[order][:-1]][:len(keys)])
+    before = np.empty(len(keys), np.int64)
+    before[order] = np.arange(len(keys)) - np.repeat(starts, np.diff(np.r_[starts, len(keys)]))
+    return before
+
+
 def count_words(docs: DataFrame, classes: list[str]) -> DataFrame:
     """(word, total, by_class) for all distinct words and text ends of ``docs`` (text, lang, training).
 
@@ -176,7 +189,7 @@ def fit_pieces(words: DataFrame, pieces: list[bytes], passes: int = 3) -> Lattic
 
 
 def score_texts(docs: DataFrame, training: Column, vocabulary: bytes, key: str = "doc_id", text: str = "text",
-                lang: str = "lang", most_classes: int = 8) -> DataFrame:
+                lang: str = "lang", most_classes: int = 8, corpus_weight: float = 1000.0) -> DataFrame:
     """(key, n_tokens, n_known, train_tokens, base_score, score) for every row of ``docs``.
 
     Tokens are the words and one end for each text; null and white texts have
@@ -184,6 +197,8 @@ def score_texts(docs: DataFrame, training: Column, vocabulary: bytes, key: str =
     ``base_score`` is the add-one unigram log10 probability over words,
     ``score`` that of the lattice model.  ``most_classes`` bounds the number of
     languages with frequencies of their own; the rest share the common ones.
+    ``corpus_weight`` is the weight of the corpus, in tokens, against the words
+    that a text has shown so far.
 
     Frequent words are looked up where texts are read.  All others are joined
     as rows, so no table of words has to fit into memory.
@@ -242,25 +257,37 @@ def score_texts(docs: DataFrame, training: Column, vocabulary: bytes, key: str =
             own = [[*words_of(t), b""] for t in batch["text"].to_pylist()]
             lengths = np.array([len(ws) for ws in own])
             flat = [w for ws in own for w in ws]
-            at = np.fromiter((places.get(w, -1) for w in flat), np.int64, len(flat))
-            found = np.add.reduceat(values[at], np.cumsum(lengths) - lengths, axis=0)
-            ids = made + np.arange(len(own))
+            numbered: dict[bytes, int] = {}
+            ids = np.fromiter((numbered.setdefault(w, len(numbered)) for w in flat), np.int64, len(flat))
+            at = np.fromiter((places.get(w, -1) for w in numbered), np.int64, len(numbered))[ids]
+            before = earlier_occurrences(np.repeat(np.arange(len(own)), lengths) * len(numbered) + ids)
+            terms = values[at]
+            again = np.flatnonzero((before > 0) & (at >= 0))
+            terms[again, 2:] = np.log(np.exp(terms[again, 2:]) + before[again, None] / corpus_weight)
+            found = np.add.reduceat(terms, np.cumsum(lengths) - lengths, axis=0)
+            # the sum of log(1 + i / corpus_weight) over all places i of a text
+            found[:, 2:] -= np.array([math.lgamma(corpus_weight + m) - math.lgamma(corpus_weight) - m * math.log(corpus_weight)
+                                      for m in lengths.tolist()])[:, None]
+            rows_made = made + np.arange(len(own))
             made += len(own)
             rare = np.flatnonzero(at < 0)
             blank = pa.nulls(len(rare), pa.float64())
             yield pa.RecordBatch.from_pydict({
-                "row": ids, "key": batch["key"], "word": pa.nulls(len(ids), pa.string()), "tokens": lengths,
+                "row": rows_made, "key": batch["key"], "word": pa.nulls(len(own), pa.string()),
+                "before": pa.nulls(len(own), pa.int64()), "tokens": lengths,
                 **dict(zip(["known", *sums], map(pa.array, found.T)))})
             yield pa.RecordBatch.from_pydict({
-                "row": np.repeat(ids, lengths)[rare], "key": pa.nulls(len(rare), pa.int64()),
+                "row": np.repeat(rows_made, lengths)[rare], "key": pa.nulls(len(rare), pa.int64()),
                 "word": pa.array([flat[i].decode("utf-8", "replace") for i in rare.tolist()], pa.string()),
-                "tokens": pa.nulls(len(rare), pa.int64()), **{name: blank for name in ["known", *sums]}})
+                "before": before[rare], "tokens": pa.nulls(len(rare), pa.int64()), **{name: blank for name in ["known", *sums]}})
 
     parts = staged(rows.select("key", "text").mapInArrow(
-        read, "row long, key long, word string, tokens long, known double, " + ", ".join(f"{s} double" for s in sums)), "text_scores")
+        read, "row long, key long, word string, before long, tokens long, known double, " + ", ".join(f"{s} double" for s in sums)), "text_scores")
     numbers = ["known", *sums]
-    others = (parts.where("word IS NOT NULL").select("row", "word").join(table.select("word", *numbers), "word")
-              .select("row", F.lit(None).cast("long").alias("key"), F.lit(0).cast("long").alias("tokens"), *numbers))
+    again = [F.when(F.col("before") > 0, F.log(F.exp(s) + F.col("before") / corpus_weight)).otherwise(F.col(s)).alias(s)
+             for s in sums[1:]]
+    others = (parts.where("word IS NOT NULL").select("row", "word", "before").join(table.select("word", *numbers), "word")
+              .select("row", F.lit(None).cast("long").alias("key"), F.lit(0).cast("long").alias("tokens"), "known", "s0", *again))
     whole = (parts.where("word IS NULL").select("row", "key", "tokens", *numbers).unionByName(others).groupBy("row")
              .agg(F.max("key").alias("key"), F.sum("tokens").alias("n_tokens"), *[F.sum(c).alias(c) for c in numbers]))
     logs = [F.col(s) + float(p) for s, p in zip(sums[1:], [prior[-1], *prior[:-1]])]

@@ -78,9 +78,10 @@ def test_gradient_matches_differences():
 def test_likelihood(spark, docs, corpus):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
         vocabulary = f.read()
-    odd = spark.createDataFrame([(*r, None, 0) for r in ODD], docs.schema)
+    new = [(-1, "zorbl zorbl zorbl zorbl"), (-2, "zorbl zorbf zorbk zorbd")]
+    odd = spark.createDataFrame([(*r, None, 0) for r in [*ODD, *new]], docs.schema)
     got = lattice_lm.score_texts(docs.unionByName(odd), F.col("doc_id") >= 100, vocabulary).collect()
-    rows = {r[0]: (r[1] or "").encode().lower().split() + [None] for r in [*corpus, *ODD]}
+    rows = {r[0]: (r[1] or "").encode().lower().split() + [None] for r in [*corpus, *ODD, *new]}
     seen = Counter(w for i, ws in rows.items() if i is not None and i >= 100 for w in ws)
     total, gain = sum(seen.values()), 0
     assert len(got) == len(rows)
@@ -91,6 +92,13 @@ def test_likelihood(spark, docs, corpus):
         gain += (r["score"] - r["base_score"]) * (r["doc_id"] is not None and r["doc_id"] < 100)
         assert r["score"] < 0
     assert gain > 0
+    scores = {r["doc_id"]: r["score"] for r in got}
+    assert scores[-1] > scores[-2] + 3  # a text's own new words are likelier to come again
+
+
+def test_earlier_occurrences():
+    assert lattice_lm.earlier_occurrences(np.array([5, 3, 5, 5, 3, 9])).tolist() == [0, 0, 1, 2, 1, 0]
+    assert lattice_lm.earlier_occurrences(np.array([], np.int64)).tolist() == []
 
 
 def test_lattice_adds_up_all_segmentations():
