@@ -34,23 +34,29 @@ def merge(part: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Token ids of one match of the split pattern."""
     if part in ranks:
         return [ranks[part]]
-    size, leaves = len(part), 1 << (len(part) - 1).bit_length()
+    size = len(part)
+    leaves = 1 << (size - 2).bit_length() if size > 1 else 1  # one for each pair of neighbours
     following = list(range(1, size + 2))  # where the next live token starts
     before = list(range(-1, size))
     rank = ranks.get
     tree = [NONE] * leaves + [rank(part[i:i + 2], NONE) for i in range(size - 1)] + [NONE] * (leaves - size + 1)
     for node in range(leaves - 1, 0, -1):
-        tree[node] = min(tree[2 * node], tree[2 * node + 1])
+        left, right = tree[2 * node], tree[2 * node + 1]
+        tree[node] = left if left < right else right
 
     def put(at: int, value: int) -> None:
         node = at + leaves
+        if tree[node] == value:
+            return
         tree[node] = value
         while node > 1:
-            low = min(tree[node], tree[node ^ 1])
+            other = tree[node ^ 1]
+            if other < value:
+                value = other
             node >>= 1
-            if tree[node] == low:
+            if tree[node] == value:
                 break
-            tree[node] = low
+            tree[node] = value
 
     while tree[1] != NONE:
         node, low = 1, tree[1]
@@ -61,8 +67,11 @@ def merge(part: bytes, ranks: dict[bytes, int]) -> list[int]:
         end = following[at] = following[gone]
         if end <= size:
             before[end] = at
-        put(gone, NONE)
-        put(at, rank(part[at:following[end]], NONE) if end < size else NONE)
+        if end < size:
+            put(gone, NONE)
+            put(at, rank(part[at:following[end]], NONE))
+        else:  # the last token starts no pair
+            put(at, NONE)
         if at:
             put(before[at], rank(part[before[at]:end], NONE))
     ids, at = [], 0
