@@ -23,6 +23,8 @@ from riskloom.llm.text_encoder import TextEncoder
 #: How the vocabularies of this format split text before any merge.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NONE = 1 << 62
+#: Pieces of text that a worker remembers with their ids, about 300 MB; merges cost more than the memory.
+KEPT_PIECES = 1_300_000
 
 
 def read_ranks(text: str) -> dict[bytes, int]:
@@ -94,7 +96,7 @@ def rank_encoder(ranks: dict[bytes, int], pattern: str = SPLIT) -> Callable[[lis
 def encode_texts(docs: DataFrame, rank_file: str, text: str = "text", name: str = "ids") -> DataFrame:
     """``docs`` with the token ids of each whole text as an array (null or empty text: an empty array)."""
     def encode(texts: pa.Array) -> pa.Array:
-        encoder = kept_in_worker(("ranks", rank_file), lambda: TextEncoder(rank_encoder(read_ranks(rank_file))))
+        encoder = kept_in_worker(("ranks", rank_file), lambda: TextEncoder(rank_encoder(read_ranks(rank_file)), KEPT_PIECES))
         coded = [x for at in range(0, len(texts), DOCS_AT_A_TIME) for x in encoder(texts[at:at + DOCS_AT_A_TIME].to_pylist())]
         ends = [0]
         for x in coded:
