@@ -72,3 +72,11 @@ def test_approximate_metric_is_close_and_repeatable(spark, sf001):
         e = exact[(r["model_name"], r["split"])]
         for c in ("capture", "gini", "metric"):
             assert abs(r[c] - e[c]) <= max(0.02 * abs(e[c]), 0.005)
+
+
+def test_calibration_bands_are_even_and_ordered(spark, sf001):
+    table = E.calibration_table(spark, sf001)
+    assert_same(table, duck(sf001, E.CALIBRATION_TABLE_SQL), key=["model_name", "split", "band"])
+    for _, own in table.toPandas().sort_values("band").groupby(["model_name", "split"]):
+        assert own["n_rows"].max() - own["n_rows"].min() <= 1
+        assert own["mean_prediction"].is_monotonic_decreasing

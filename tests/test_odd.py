@@ -14,7 +14,7 @@ CASES += [(I, n) for n in ("statement_ingest", "statement_quarantine", "current_
                            "label_ingest", "label_conflicts", "label_coverage", "model_catalog_validation",
                            "model_scores_validation")]
 CASES += [(EV, n) for n in ("class_weight_totals", "score_ranking", "rank_metric", "log_loss", "oof_fold_scores",
-                            "model_scoreboard")]
+                            "model_scoreboard", "calibration_table")]
 CASES += [(FT, n) for n in ("category_dictionary", "encode_categories_reserved")]
 
 
