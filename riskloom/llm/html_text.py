@@ -3,8 +3,8 @@
 Text nodes that share the path of tags from the root share a role.  For each
 path the length and the punctuation of its text are divided by its number of
 nodes, both ratios are fused and smoothed over the page, and paths above a
-threshold are content.  The container that holds them gives the article, with
-its headings and short paragraphs.
+threshold are content, wherever they stand.  Headings, short paragraphs and
+lists between or next to them complete the article.
 """
 
 from __future__ import annotations
@@ -45,6 +45,10 @@ ENDS_PARAGRAPH = {"address", "article", "aside", "blockquote", "div", "dl", "fie
 PUNCTUATION = re.compile(r"[.,;:!?¡¿、。，！？]")
 #: Share of the mean fused ratio, weighted by text, from which on a path is content.
 THRESHOLD = 0.3
+#: An article or main element around a path raises its ratio by this factor.
+ARTICLE_WEIGHT = 2.0
+HEADING = re.compile(r"h[1-6]")
+SENTENCE = re.compile(r"[.!?…。！？][\"'”’»)\]]*$")
 
 
 def is_noise(tag: str, attributes: str, inside_article: bool) -> bool:
@@ -137,22 +141,41 @@ def main_text(html: str | None) -> str:
     smooth: dict[str, float] = defaultdict(float)
     for (path, _, _), value in zip(blocks, around.tolist()):
         smooth[path] += value / nodes[path]
+    for path in smooth:
+        if ARTICLE.intersection(path.split("/")):
+            smooth[path] *= ARTICLE_WEIGHT
     size = np.array([len(text) for _, _, text in blocks])
     least = THRESHOLD * float(np.average([smooth[p] for p, _, _ in blocks], weights=size))
-    content = [b for b in blocks if smooth[b[0]] >= least]
-    held: dict[int, int] = defaultdict(int)
-    articles = []
-    for _, elements, text in content:
-        for number, tag in elements:
-            held[number] += len(text)
-            if tag in ARTICLE:
-                articles.append(number)
-    total = sum(len(text) for _, _, text in content)
-    if articles and sum(held[n] for n in set(articles)) >= total / 2:
-        chosen = set(articles)
-    else:
-        chosen = {max(n for n, x in held.items() if x >= 0.95 * total)}
-    return " ".join(text for _, elements, text in blocks if any(n in chosen for n, _ in elements))
+    kept = with_neighbours(blocks, [smooth[path] >= least for path, _, _ in blocks])
+    return " ".join(text for (_, _, text), own in zip(blocks, kept) if own)
+
+
+def with_neighbours(blocks: list[tuple[str, list[tuple[int, str]], str]], content: list[bool]) -> list[bool]:
+    """Which blocks belong to the article, given those that are content by their paths.
+
+    Everything between two content blocks of one container belongs to it.  From
+    each content block on, in both directions, so do blocks of its container
+    and sentences in others, and headings in front of any of these.
+    """
+    kept, home = list(content), [elements[-1][0] for _, elements, _ in blocks]
+    chosen = [i for i, own in enumerate(content) if own]
+    for i, j in zip(chosen, chosen[1:]):
+        if home[i] == home[j]:
+            kept[i:j] = [True] * (j - i)
+    headings = [bool(HEADING.fullmatch(path.rsplit("/", 1)[-1])) for path, _, _ in blocks]
+    for order in (range(len(blocks)), range(len(blocks) - 1, -1, -1)):
+        near, reached = None, False
+        for i in order:
+            if content[i]:
+                near, reached = home[i], True
+            elif kept[i]:
+                reached = True
+            elif not headings[i]:
+                reached = reached and (home[i] == near or bool(SENTENCE.search(blocks[i][2])))
+            elif order.step == 1:
+                continue  # what follows decides on a heading, on the way back
+            kept[i] = reached
+    return kept
 
 
 def extract_text(pages: DataFrame, html: str = "html", name: str = "text") -> DataFrame:

@@ -139,3 +139,14 @@ TEXT = "A title Some bold text, with a mark & more. Second paragraph, longer tha
                                        (PAGE % "", ""), (None, ""), ("", ""), ("just text", "just text"), ("<p>a<!-- b --> c < d", "a c < d")])
 def test_main_text(html, text):
     assert html_text.main_text(html) == text
+
+
+@pytest.mark.parametrize("times", [1, 40])
+@pytest.mark.parametrize("marked", ["<div>%s</div>", "<article>%s</article>"])
+def test_main_text_from_sibling_containers(marked, times):
+    """The same layout with a short and a long middle part; the text is made up for the test."""
+    middle = ["A longer part of the text, with several words, stands in the middle of the page."] * times
+    html = (f"<body><div><a href=x>Home</a> <a href=y>About</a></div><div><h1>The title</h1></div><div><p>A lead, in short.</p></div>"
+            f"{marked % ''.join(f'<p>{p}</p>' for p in middle)}<div><h2>Last</h2><p>The end, at last.</p></div>"
+            "<div><ul><li><a href=x>Terms</a></li><li><a href=y>Contact</a></li></ul></div></body>")
+    assert html_text.main_text(html) == " ".join(["The title", "A lead, in short.", *middle, "Last", "The end, at last."])
