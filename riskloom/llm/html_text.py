@@ -27,14 +27,18 @@ INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "dat
           "kbd", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time",
           "tt", "u", "var", "wbr"}
 #: Elements that never hold article text.
-NOISE = {"head", "nav", "footer", "aside", "form", "button", "select", "dialog", "svg", "object", "audio", "video",
+NOISE = {"head", "nav", "footer", "aside", "button", "select", "dialog", "svg", "object", "audio", "video",
          "canvas", "menu"} | RAW
-#: Words in class, id or role that mark such elements.
+#: Words in class, id or role that mark such elements, unless they stand on a wrapper of the page's text.
 NOISE_WORDS = {"ad", "ads", "adv", "advert", "adverts", "advertisement", "advertising", "sponsor", "sponsored", "promo",
                "promotion", "banner", "cookie", "cookies", "consent", "gdpr", "notice", "notices", "popup", "modal",
                "overlay", "newsletter", "subscribe", "signup", "sidebar", "menu", "nav", "navbar", "navigation", "topbar",
                "breadcrumb", "breadcrumbs", "footer", "comment", "comments", "disqus", "replies", "share", "sharing",
                "social", "related", "recommended", "widget", "login", "search", "contentinfo", "complementary", "hidden"}
+#: Those of them that mark what readers write, which is often longer than the article.
+READER_WORDS = {"comment", "comments", "disqus", "replies"}
+#: A word after one of these tells how the page is laid out, as in has-sidebar.
+LAYOUT_PREFIXES = {"has", "no", "with", "without"}
 ARTICLE = {"article", "main"}
 CONTAINERS = ARTICLE | {"html", "body", "div", "section", "center", "td", "#page"}
 #: Opening one of these ends an open element of the same group.
@@ -43,6 +47,8 @@ CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr"
 ENDS_PARAGRAPH = {"address", "article", "aside", "blockquote", "div", "dl", "fieldset", "figure", "footer", "form", "h1",
                   "h2", "h3", "h4", "h5", "h6", "header", "hr", "main", "nav", "ol", "pre", "section", "table", "ul"}
 PUNCTUATION = re.compile(r"[.,;:!?¡¿、。，！？]")
+#: What the text in an element is, by its own and all enclosing elements.
+CONTENT, MARKED, NOISE_TAG = range(3)
 #: Share of the mean fused ratio, weighted by text, from which on a path is content.
 THRESHOLD = 0.3
 #: An article or main element around a path raises its ratio by this factor.
@@ -51,23 +57,43 @@ HEADING = re.compile(r"h[1-6]")
 SENTENCE = re.compile(r"[.!?…。！？][\"'”’»)\]]*$")
 
 
-def is_noise(tag: str, attributes: str, inside_article: bool) -> bool:
-    if tag in NOISE or tag == "header" and not inside_article:
-        return True
+def noise_words(tag: str, attributes: str, inside_article: bool) -> set[str]:
+    """The words that mark an element as noise; a form counts as marked, as some pages stand in one as a whole."""
+    found = {"form"} if tag == "form" else set()
     if not attributes or tag in ARTICLE or tag in ("html", "body"):
-        return False
+        return found
     for name, value in ATTRIBUTE.findall(attributes):
-        words = re.split(r"[^a-z0-9]+", value.lower())
-        if name.lower() == "hidden" or name.lower() != "aria-label" and (
-                NOISE_WORDS.intersection(words) or "header" in words and not inside_article):
-            return True
-    return False
+        if name.lower() in ("class", "id", "role"):
+            words = re.split(r"[^a-z0-9]+", value.lower())
+            found.update(w for before, w in zip(["", *words], words) if before not in LAYOUT_PREFIXES
+                         and (w in NOISE_WORDS or w == "header" and not inside_article))
+    return found
+
+
+def is_hidden(tag: str, attributes: str) -> bool:
+    return ("hidden" in attributes.lower() and tag not in ARTICLE and tag not in ("html", "body")
+            and any(name.lower() == "hidden" for name, _ in ATTRIBUTE.findall(attributes)))
 
 
 def text_blocks(html: str) -> list[tuple[str, list[tuple[int, str]], str]]:
     """(path of tags, enclosing elements as (number, tag), text) for each block outside noise, in page order."""
-    stack = [(0, "#page", False)]
+    blocks, wrappers = read_blocks(html, set())
+    return read_blocks(html, wrappers)[0] if wrappers else blocks
+
+
+def read_blocks(html: str, wrappers: set[int]) -> tuple[list[tuple[str, list[tuple[int, str]], str]], set[int]]:
+    """The blocks, and the numbers of elements that are marked as noise but wrap the page's text.
+
+    Those hold most of the text, or most of that in articles.  Where the mark
+    speaks of readers' comments, they hold the page's title or main element too.
+    Marks on the given ``wrappers`` are ignored.
+    """
+    stack = [(0, "#page", CONTENT)]
     blocks, parts, made, at = [], [], 0, 0
+    # characters of all text, of that outside noise tags, of that in articles; titles and main elements
+    seen = [0, 0, 0, 0]
+    marked: dict[int, tuple[bool, list[int]]] = {}
+    held: list[tuple[int, bool, list[int]]] = []
 
     def end_block() -> None:
         text = " ".join("".join(parts).split())
@@ -79,6 +105,10 @@ def text_blocks(html: str) -> list[tuple[str, list[tuple[int, str]], str]]:
     def close(depth: int) -> None:
         if any(tag not in INLINE for _, tag, _ in stack[depth:]):
             end_block()
+        for number, _, _ in stack[depth:]:
+            if number in marked:
+                readers, before = marked.pop(number)
+                held.append((number, readers, [x - y for x, y in zip(seen, before)]))
         del stack[depth:]
 
     def innermost(tags: set[str], within: set[str]) -> int | None:
@@ -92,13 +122,19 @@ def text_blocks(html: str) -> list[tuple[str, list[tuple[int, str]], str]]:
     while at < len(html):
         found = TOKEN.search(html, at)
         stop = found.start() if found else len(html)
-        if stop > at and not stack[-1][2]:
-            parts.append(unescape(html[at:stop]))
+        if stop > at:
+            size = len(html[at:stop].strip())
+            seen[0] += size
+            if stack[-1][2] != NOISE_TAG:
+                seen[1] += size
+                seen[2] += size if any(t in ARTICLE for _, t, _ in stack) else 0
+            if stack[-1][2] == CONTENT:
+                parts.append(unescape(html[at:stop]))
         if not found:
             break
         at = found.end()
         if not found[2]:
-            if found[0].startswith("<![CDATA[") and not stack[-1][2]:
+            if found[0].startswith("<![CDATA[") and stack[-1][2] == CONTENT:
                 parts.append(found[0][9:].removesuffix("]]>"))
             continue
         tag = found[2].lower()
@@ -120,10 +156,18 @@ def text_blocks(html: str) -> list[tuple[str, list[tuple[int, str]], str]]:
             end_block()
         if tag not in VOID and not found[0].endswith("/>"):
             made += 1
-            noise = stack[-1][2] or is_noise(tag, found[3], any(t in ARTICLE for _, t, _ in stack))
-            stack.append((made, tag, noise))
+            inside_article = any(t in ARTICLE for _, t, _ in stack)
+            words = noise_words(tag, found[3], inside_article)
+            if words:
+                marked[made] = (not READER_WORDS.isdisjoint(words), list(seen))
+            seen[3] += tag in ("h1", "main")
+            own = (NOISE_TAG if tag in NOISE or tag == "header" and not inside_article or is_hidden(tag, found[3])
+                   else MARKED if words and made not in wrappers else CONTENT)
+            stack.append((made, tag, max(own, stack[-1][2])))
+    close(1)
     end_block()
-    return blocks
+    return blocks, {number for number, readers, (text, _, article, titles) in held
+                    if (2 * text > seen[0] or 2 * article > seen[1]) and (titles or not readers)}
 
 
 def main_text(html: str | None) -> str:

@@ -150,3 +150,15 @@ def test_main_text_from_sibling_containers(marked, times):
             f"{marked % ''.join(f'<p>{p}</p>' for p in middle)}<div><h2>Last</h2><p>The end, at last.</p></div>"
             "<div><ul><li><a href=x>Terms</a></li><li><a href=y>Contact</a></li></ul></div></body>")
     assert html_text.main_text(html) == " ".join(["The title", "A lead, in short.", *middle, "Last", "The end, at last."])
+
+
+@pytest.mark.parametrize("wrapper", ['div class="layout has-sidebar"', 'div class="no-comments"', 'div id="search-page"', "form"])
+@pytest.mark.parametrize("inner", ["<article>%s</article>", "<div>%s</div>"])
+def test_main_text_in_a_wrapper_with_a_noise_word(wrapper, inner):
+    html = f"<body><{wrapper}>{inner % BODY}<div class='sidebar'><p>More, to read.</p></div></{wrapper.split()[0]}></body>"
+    assert html_text.main_text(html) == TEXT
+
+
+def test_main_text_without_long_comments():
+    comments = "<p>Well, I for one do not agree with this, as I said before.</p>" * 20
+    assert html_text.main_text(f"<body><div>{BODY}</div><div id='comments'>{comments}</div></body>") == TEXT
