@@ -220,16 +220,18 @@ def score_texts(docs: DataFrame, training: Column, vocabulary: bytes, key: str =
 
     def log_scores(words: list[str], counts: np.ndarray) -> np.ndarray:
         """(words, 2 + classes): base log10, common log, and log for each language; ``counts``: total, then by class."""
-        back = np.exp(lattice.log_words([w.encode() for w in words]))
-        back[np.array([w == END for w in words], bool)] = 1e-3
+        back = lattice.log_words([w.encode() for w in words])
+        back[np.array([w == END for w in words], bool)] = math.log(1e-3)
         out = [np.log10((counts[:, 0] + 1) / (n + v + 1))]
         for c, (tokens, distinct, once, twice) in zip(counts.T, stats):
             discount = min(0.95, max(0.05, once / max(once + 2 * twice, 1)))
             if tokens:
-                mixed = np.maximum(c - discount, 0) / tokens + discount * distinct / tokens * back
+                with np.errstate(divide="ignore"):  # words without a count have the lattice's share alone
+                    own = np.log(np.maximum(c - discount, 0) / tokens)
+                mixed = np.logaddexp(own, math.log(discount * distinct / tokens) + back)
             else:
                 mixed = back
-            out.append(np.log(np.maximum(mixed, 1e-300)))
+            out.append(mixed)
             back = mixed if len(out) == 2 else back  # languages fall back on the common frequencies
         return np.stack(out, axis=1)
 

@@ -96,6 +96,28 @@ def test_likelihood(spark, docs, corpus):
     assert scores[-1] > scores[-2] + 3  # a text's own new words are likelier to come again
 
 
+def test_likelihood_of_a_long_unseen_word(spark, docs, monkeypatch):
+    fitted, fit = [], lattice_lm.fit_pieces
+    monkeypatch.setattr(lattice_lm, "fit_pieces", lambda *a: fitted.append(fit(*a)) or fitted[0])
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        vocabulary = f.read()
+    word = "".join(random.Random(1).choices("abcdefgh", k=10_000))
+    rows = docs.where("doc_id < 60").withColumn("lang", F.lit(None).cast("string"))
+    new = spark.createDataFrame([(-1, word, None, 0)], docs.schema)
+    got = lattice_lm.score_texts(rows.unionByName(new), F.col("doc_id") >= 0, vocabulary).where("doc_id = -1").first()
+    log_p, data = dict(zip(fitted[0].pieces, fitted[0].log_p.tolist())), f" {word}".encode()
+    ahead = [0.0]
+    for stop in range(1, len(data) + 1):
+        terms = [ahead[at] + log_p[data[at:stop]] for at in range(max(0, stop - 40), stop) if data[at:stop] in log_p]
+        ahead.append(max(terms) + math.log(sum(math.exp(x - max(terms)) for x in terms)))
+    seen = Counter(w for r in rows.collect() for w in [*r["text"].split(), None])
+    total, times = sum(seen.values()), Counter(seen.values())
+    discount = min(0.95, max(0.05, times[1] / (times[1] + 2 * times[2])))
+    unseen = discount * len(seen) / total
+    want = math.log(unseen) + ahead[-1] + math.log((seen[None] - discount) / total + unseen * 1e-3) - math.log(1 + 1 / 1000)
+    assert math.isclose(got["score"], want / math.log(10), rel_tol=1e-9)
+
+
 def test_earlier_occurrences():
     assert lattice_lm.earlier_occurrences(np.array([5, 3, 5, 5, 3, 9])).tolist() == [0, 0, 1, 2, 1, 0]
     assert lattice_lm.earlier_occurrences(np.array([], np.int64)).tolist() == []
