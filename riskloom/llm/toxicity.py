@@ -4,14 +4,16 @@ Labels say only which documents are toxic.  Words become labelled tokens by
 their stems: a stem marks toxic words if it is found in many more toxic than
 clean documents than chance allows.  The field is trained on these tokens with
 word, stem and ending features; forward and backward messages then give every
-word's probability, and these make spans and a document score.
+word's probability.  Likely words make spans.  All words together, with the
+length of the text, give the document's probability by a logistic function that
+is fitted to documents which the field has not seen.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, field as default_field
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +32,6 @@ STEMS = range(3, 9)
 WIDTH = len(STEMS) + 2
 #: Log-likelihood ratio from which on a stem marks toxic words.
 MARKER_EVIDENCE = 24.0
-#: Words below this probability count as clean: new words that only share first letters with toxic ones stay below it.
-LEAST_MARGINAL = 0.9
 WORD = regex.compile(rb"[^\x20\x09-\x0D]+")
 OUTPUT = "struct<score: double, spans: array<struct<start: int, stop: int>>>"
 
@@ -53,6 +53,8 @@ class Field:
     """Weights of a field with the states 0 (clean) and 1 (toxic); feature 0 stands for no feature."""
     weights: np.ndarray
     transition: np.ndarray
+    #: Of a document's evidence (see ``evidence``) in the log odds that it is toxic.
+    mapping: np.ndarray = default_field(default_factory=lambda: np.array([0.0, 1.0, 0.0]))
 
     def marginals(self, scores: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each word's odds of being toxic from the words before it and itself, and from those after it.
@@ -79,6 +81,33 @@ class Field:
         return ahead, back
 
 
+def evidence(odds: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """(documents, 3): one, log of the evidence of all words together, and log of the number of words.
+
+    ``odds`` are those of all words, document after document.  A word's evidence
+    is -log P(clean).  Their 4-norm lets every word count, but many words that
+    are almost surely clean don't add up to a toxic one in a long text.
+    """
+    owner = np.repeat(np.arange(len(lengths)), lengths)
+    total = np.bincount(owner, np.log1p(odds) ** 4, len(lengths))
+    return np.stack([np.ones(len(lengths)), np.log(total + 1e-24) / 4, np.log(np.maximum(lengths, 1))], 1)
+
+
+def fit_mapping(seen: np.ndarray, labels: np.ndarray, weights: np.ndarray, steps: int = 50) -> np.ndarray:
+    """Weights of a logistic function from ``evidence`` to the label, by Newton's method.
+
+    The ridge on the length is larger: where lengths hardly vary, nothing can be said about other ones.
+    """
+    found, ridge = np.zeros(seen.shape[1]), np.diag([1e-6, 0.1, 10.0])
+    for _ in range(steps):
+        chance = 1 / (1 + np.exp(-np.clip(seen @ found, -30, 30)))
+        slope = seen.T @ (weights * (labels - chance)) - ridge @ found
+        curve = (seen * (weights * chance * (1 - chance))[:, None]).T @ seen + ridge
+        change = np.linalg.solve(curve, slope)
+        found += change / max(1.0, np.abs(change).max())
+    return found
+
+
 def markers(documents: list[tuple[set[str], int]]) -> set[str]:
     """Stems of 3 to 8 letters, and short words, that mark toxic documents."""
     seen, total = {0: Counter(), 1: Counter()}, Counter(y for _, y in documents)
@@ -144,28 +173,58 @@ def train(texts: list[str], labels: list[int], rounds: int = 6, seed: int = 0) -
     return field
 
 
+def train_with_mapping(texts: list[str], labels: list[int], shares: dict[int, float], parts: int = 2) -> Field:
+    """A field from all documents, with a mapping fitted to each part of them by a field from the others.
+
+    ``shares`` are the labels' shares of all labelled documents, so that the
+    mapping gives probabilities for these and not for the sample.
+    """
+    field, seen, truth = train(texts, labels), [], []
+    place = {}  # copies share a part, and each label is dealt evenly
+    for y in set(labels):
+        own_texts = {t for t, label in zip(texts, labels) if label == y}
+        place |= {t: i % parts for i, t in enumerate(sorted(own_texts, key=lambda t: (xxhash.xxh64_intdigest(t), t)))}
+    for part in range(parts):
+        rest = [i for i, t in enumerate(texts) if place[t] != part]
+        own = [i for i, t in enumerate(texts) if place[t] == part and words_of(t)]
+        other = train([texts[i] for i in rest], [labels[i] for i in rest])
+        words = [words_of(texts[i]) for i in own]
+        scores = {w: other.weights[features(w)].sum() for ws in words for w in ws}
+        lengths = np.array([len(ws) for ws in words], np.int64)
+        ahead, back = other.marginals(np.array([scores[w] for ws in words for w in ws], np.float64), lengths)
+        seen.append(evidence(ahead * back, lengths))
+        truth += [labels[i] for i in own]
+    counts = Counter(truth)
+    if len(counts) == 2:
+        weights = np.array([shares[y] * len(truth) / counts[y] for y in truth])
+        field.mapping = fit_mapping(np.concatenate(seen), np.array(truth, np.float64), weights)
+    return field
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 1200, most_chars: int = 8000, key: str = "doc_id",
                  text: str = "text", label: str = "toxic") -> Field:
     """A field learned from a bounded sample: ``per_class`` documents of each label, of at most ``most_chars`` characters."""
     rows = sorted(tuple(r) for r in labelled_sample(docs, labels, label, per_class, most_chars, key, text).collect())
-    return train([r[1] for r in rows], [int(r[2]) for r in rows])
+    counts = {int(r[0]): r[1] for r in labels.select(label).dropna().groupBy(label).count().collect()}
+    return train_with_mapping([r[1] for r in rows], [int(r[2]) for r in rows],
+                              {y: n / sum(counts.values()) for y, n in counts.items()})
 
 
 def score_toxicity(docs: DataFrame, field: Field, text: str = "text", name: str = "toxicity") -> DataFrame:
     """``docs`` with a struct: ``score`` and the character ``spans`` of toxic words.
 
-    The score is the probability that some word is toxic, over words with a
-    marginal of at least ``LEAST_MARGINAL``.  Null, empty and white texts have
-    score zero and no spans.
+    The score is the probability that the document is toxic, from the marginals
+    of all its words.  Spans are the words that are likelier toxic than clean.
+    Null, empty and white texts have score zero and no spans.
     """
     used = np.flatnonzero(field.weights)
-    small = (used.astype(np.int32), field.weights[used].astype(np.float32), field.transition)
+    small = (used.astype(np.int32), field.weights[used].astype(np.float32), field.transition, field.mapping)
     model = uuid.uuid4().hex
 
     def make() -> tuple[Field, WordRows]:
         weights = np.zeros(FEATURES)
         weights[small[0]] = small[1]
-        return Field(weights, small[2]), WordRows(
+        return Field(weights, *small[2:]), WordRows(
             lambda ws: weights[np.array([features(w) for w in ws], np.int64).reshape(-1, WIDTH)].sum(axis=1))
 
     def score(texts: pa.Array) -> pa.Array:
@@ -176,12 +235,12 @@ def score_toxicity(docs: DataFrame, field: Field, text: str = "text", name: str
             words = [words_of(t) for t in part]
             lengths = np.array([len(ws) for ws in words], np.int64)
             ahead, back = own.marginals(emission([w for ws in words for w in ws]).astype(np.float64), lengths)
-            chance = 1 - 1 / (1 + ahead * back)
+            odds = ahead * back
+            scores = np.where(lengths > 0, 1 / (1 + np.exp(-(evidence(odds, lengths) @ own.mapping))), 0.0)
             starts = np.cumsum(lengths) - lengths
-            likely = np.flatnonzero(chance >= LEAST_MARGINAL)
+            likely = np.flatnonzero(odds >= 1)
             owner = np.searchsorted(starts + lengths, likely, side="right")
-            clean, hits = np.ones(len(part)), {}
-            np.multiply.at(clean, owner, 1 - chance[likely])
+            hits: dict[int, set[int]] = {}
             for i, d in zip(likely.tolist(), owner.tolist()):
                 hits.setdefault(d, set()).add(i - int(starts[d]))
             for d, text in enumerate(part):
@@ -192,7 +251,7 @@ def score_toxicity(docs: DataFrame, field: Field, text: str = "text", name: str
                         if i in hits[d]:
                             start = len(data[:m.start()].decode("utf-8", "replace"))
                             spans.append({"start": start, "stop": start + len(m[0].decode("utf-8", "replace"))})
-                out.append({"score": float(1 - clean[d]), "spans": spans})
+                out.append({"score": float(scores[d]), "spans": spans})
         return pa.array(out, pa.struct([("score", pa.float64()), ("spans", pa.list_(pa.struct(
             [("start", pa.int32()), ("stop", pa.int32())])))]))
 

@@ -184,3 +184,26 @@ def test_main_text_in_a_wrapper_with_a_noise_word(wrapper, inner):
 def test_main_text_without_long_comments():
     comments = "<p>Well, I for one do not agree with this, as I said before.</p>" * 20
     assert html_text.main_text(f"<body><div>{BODY}</div><div id='comments'>{comments}</div></body>") == TEXT
+
+
+def test_all_toxic_marginals_count():
+    """Documents of 50 words with 0, 1, 3 and 6 words of probability 0.7 are ranked by them."""
+    odds, lengths = np.full(200, 1e-3), np.full(4, 50)
+    for d, n in enumerate([0, 1, 3, 6]):
+        odds[50 * d:50 * d + n] = 0.7 / 0.3
+    seen = toxicity.evidence(odds, lengths)
+    assert np.allclose(np.exp(4 * seen[:, 1]), [n * math.log(0.3) ** 4 + (50 - n) * math.log1p(1e-3) ** 4 for n in (0, 1, 3, 6)])
+    labels = np.array([0.0, 0.0, 1.0, 1.0])
+    scores = seen @ toxicity.fit_mapping(seen, labels, np.ones(4))
+    assert (np.diff(scores) > 0).all() and scores[0] < 0 < scores[2]
+
+
+def test_documents_with_doubtful_words_are_ranked_and_marked(spark):
+    """Words made up for the test, with weights that give them probabilities of 0.6 and 0.8."""
+    weights = np.zeros(toxicity.FEATURES)
+    for word, p in (("grumf", 0.6), ("zzgrob", 0.8), ("bal", 0.001)):
+        weights[toxicity.features(word.encode())[0]] = math.log(p / (1 - p))
+    docs = spark.createDataFrame([(0, "bal bal bal"), (1, "bal grumf bal"), (2, "bal zzgrob bal"), (3, "grumf zzgrob bal")], "id long, text string")
+    got = [r["toxicity"] for r in toxicity.score_toxicity(docs, toxicity.Field(weights, np.zeros((2, 2)))).orderBy("id").collect()]
+    assert 0 < got[0]["score"] < got[1]["score"] < got[2]["score"] < got[3]["score"]
+    assert [len(r["spans"]) for r in got] == [0, 1, 1, 2]
