@@ -115,16 +115,19 @@ def gradients(net: Network, letters: np.ndarray, mask: np.ndarray, truth: np.nda
 
 def train(texts: list[str], languages: list[str], hidden: int = 16, steps: int = 400, batch: int = 512,
           seed: int = 0) -> Network:
-    """Fit a network with Adam on words drawn evenly from all languages."""
-    names = sorted(set(languages)) or ["und"]
+    """Fit a network with Adam on words drawn evenly from all languages that have any."""
+    found: dict[str, list[bytes]] = {}
+    for t, name in zip(texts, languages):
+        found.setdefault(name, []).extend(words_of(t))
+    names = sorted(name for name, words in found.items() if words) or ["und"]
     rng = np.random.default_rng(seed)
     size = lambda *shape: (rng.standard_normal(shape) / np.sqrt(hidden)).astype(np.float32)
     net = Network(names, [x for _ in (0, 1) for x in (size(256, 3 * hidden), size(hidden, 3 * hidden),
                                                       np.zeros(3 * hidden, np.float32))]
                   + [size(2 * hidden, len(names)), np.zeros(len(names), np.float32)])
-    pools = [[w for t, x in zip(texts, languages) if x == name for w in words_of(t)] for name in names]
-    if len(names) < 2 or not all(pools):
+    if len(names) < 2:
         return net
+    pools = [found[name] for name in names]
     first, second = [np.zeros_like(w) for w in net.weights], [np.zeros_like(w) for w in net.weights]
     for step in range(1, steps + 1):
         truth = rng.integers(0, len(names), batch)
@@ -139,8 +142,8 @@ def train(texts: list[str], languages: list[str], hidden: int = 16, steps: int =
 
 def fit_languages(docs: DataFrame, per_language: int = 400, most_chars: int = 8000, key: str = "doc_id", text: str = "text",
                   lang: str = "lang") -> Network:
-    """A network learned from about ``per_language`` documents of each language, of at most ``most_chars`` characters."""
-    rows = sorted(tuple(r) for r in labelled_sample(docs, docs, lang, per_language, most_chars, key, text).collect())
+    """A network learned from about ``per_language`` documents of each language, from up to ``most_chars`` characters of each."""
+    rows = sorted(tuple(r) for r in labelled_sample(docs, docs, lang, per_language, most_chars, key, text, runs=True).collect())
     return train([r[1] for r in rows], [r[2] for r in rows])
 
 

@@ -59,6 +59,16 @@ def test_languages_of_held_out_documents(spark, docs, corpus):
     assert [odd[i] for i in (900, 901, 902, 903, 904)] == ["und"] * 4 + ["aa"]
 
 
+def test_languages_without_words_or_with_long_texts_only(spark, docs, corpus):
+    """Language cc has only a line break, dd only a long text; both are made up for the test."""
+    more = spark.createDataFrame([(901, "\n", "cc", 0), (902, "hij klim nop " * 2000, "dd", 0)], docs.schema)
+    net = language_id.fit_languages(docs.where("doc_id >= 100").unionByName(more))
+    assert net.languages == ["aa", "bb", "dd"]
+    held = docs.where("doc_id < 100").unionByName(spark.createDataFrame([(903, "nop klim hij", "dd", 0)], docs.schema))
+    got = language_id.identify_languages(held, net).select("doc_id", "lang", "language.lang").collect()
+    assert np.mean([r[1] == r[2] for r in got]) >= 0.95 and all(r[2] == "dd" for r in got if r[0] == 903)
+
+
 def test_gradient_matches_differences():
     rng = np.random.default_rng(0)
     net = language_id.train(["ab"], ["x"], hidden=3)
