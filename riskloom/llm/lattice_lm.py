@@ -189,14 +189,14 @@ def fit_pieces(words: DataFrame, pieces: list[bytes], passes: int = 3) -> Lattic
 
 
 def score_texts(docs: DataFrame, training: Column, vocabulary: bytes, key: str = "doc_id", text: str = "text",
-                lang: str = "lang", most_classes: int = 8, corpus_weight: float = 1000.0) -> DataFrame:
+                lang: str = "lang", corpus_weight: float = 1000.0) -> DataFrame:
     """(key, n_tokens, n_known, train_tokens, base_score, score) for every row of ``docs``.
 
     Tokens are the words and one end for each text; null and white texts have
     the end alone.  ``training`` says which rows the model learns from.
     ``base_score`` is the add-one unigram log10 probability over words,
-    ``score`` that of the lattice model.  ``most_classes`` bounds the number of
-    languages with frequencies of their own; the rest share the common ones.
+    ``score`` that of the lattice model.  Every language of the training rows has
+    frequencies of its own, so the tables of words get a column for each.
     ``corpus_weight`` is the weight of the corpus, in tokens, against the words
     that a text has shown so far.
 
@@ -204,8 +204,7 @@ def score_texts(docs: DataFrame, training: Column, vocabulary: bytes, key: str =
     as rows, so no table of words has to fit into memory.
     """
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"), F.col(lang).cast("string").alias("lang"), F.coalesce(training, F.lit(False)).alias("training"))
-    sizes = rows.where("training AND lang IS NOT NULL").groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_classes)
-    classes = [r["lang"] for r in sizes.collect()]
+    classes = sorted(r["lang"] for r in rows.where("training AND lang IS NOT NULL").select("lang").distinct().collect())
     words = staged(count_words(rows, classes), "word_counts")
     lattice = fit_pieces(words, vocabulary_pieces(vocabulary))
 

@@ -128,6 +128,18 @@ def test_likelihood_of_a_long_unseen_word(spark, docs, monkeypatch):
     assert math.isclose(got["score"], want / math.log(10), rel_tol=1e-9)
 
 
+def test_likelihood_knows_all_languages(spark, docs):
+    """Ten made-up languages with the same texts but for the first letter of each word."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        vocabulary = f.read()
+    rng = random.Random(3)
+    texts = [rng.choices(range(10, 40), k=30) for _ in range(12)]
+    rows = [(100 * n + i, " ".join(f"{x}{w}" for w in text), x, 0) for n, x in enumerate("abcdefghij") for i, text in enumerate(texts)]
+    got = lattice_lm.score_texts(spark.createDataFrame(rows, docs.schema), F.col("doc_id") % 100 > 0, vocabulary).collect()
+    held = [r["score"] for r in got if r["doc_id"] % 100 == 0]
+    assert len(held) == 10 and max(held) - min(held) < 1
+
+
 def test_earlier_occurrences():
     assert lattice_lm.earlier_occurrences(np.array([5, 3, 5, 5, 3, 9])).tolist() == [0, 0, 1, 2, 1, 0]
     assert lattice_lm.earlier_occurrences(np.array([], np.int64)).tolist() == []
