@@ -30,7 +30,6 @@ from riskloom.llm.shared import slices, staged, words_of
 FREQUENT_ONE_IN = 1 << 20
 #: Distinct words that a task counts before it passes them on.
 COUNTED_WORDS = 300_000
-LONGEST_PIECE = 16
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 #: Marks the end of a text; no word is empty.
 END = ""
@@ -45,7 +44,7 @@ def vocabulary_pieces(model: bytes) -> list[bytes]:
     scored = [(-vocabulary.get_score(i), vocabulary.id_to_piece(i)) for i in range(vocabulary.get_piece_size())
               if not (vocabulary.is_control(i) or vocabulary.is_unknown(i) or vocabulary.is_byte(i))]
     pieces = [p.replace("▁", " ").encode().lower() for _, p in sorted(scored)]
-    return list(dict.fromkeys([*(p for p in pieces if len(p) <= LONGEST_PIECE and b" " not in p[1:]),
+    return list(dict.fromkeys([*(p for p in pieces if p and b" " not in p[1:]),
                                *(bytes([b]) for b in range(256))]))
 
 
@@ -56,10 +55,12 @@ class Lattice:
     log_p: np.ndarray
     keys: np.ndarray = field(init=False)
     order: np.ndarray = field(init=False)
+    longest: int = field(init=False)
 
     def __post_init__(self) -> None:
         keys = np.zeros(len(self.pieces), np.uint64)
-        for at in range(LONGEST_PIECE):
+        self.longest = max(map(len, self.pieces))
+        for at in range(self.longest):
             own = np.array([len(p) > at for p in self.pieces])
             keys[own] = (keys[own] + np.array([p[at] + 1 for p in self.pieces if len(p) > at], np.uint64)) * MULTIPLIER
         self.order = np.argsort(keys)
@@ -72,7 +73,7 @@ class Lattice:
         size, found = letters.shape[1], []
         for start in range(size):
             keys = np.zeros(len(letters), np.uint64)
-            for stop in range(start + 1, min(size, start + LONGEST_PIECE) + 1):
+            for stop in range(start + 1, min(size, start + self.longest) + 1):
                 keys = (keys + letters[:, stop - 1] + np.uint64(1)) * MULTIPLIER
                 own = np.flatnonzero(self.seen[keys >> np.uint64(44)])
                 at = np.minimum(np.searchsorted(self.keys, keys[own]), len(self.keys) - 1)

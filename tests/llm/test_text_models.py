@@ -153,6 +153,14 @@ def test_lattice_adds_up_all_segmentations():
     assert math.isclose(lattice.expected([b"ab"]) @ [len(p) for p in pieces], 3)
 
 
+def test_lattice_has_pieces_of_any_length():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        pieces = lattice_lm.vocabulary_pieces(f.read())
+    longest = max(pieces, key=len)
+    lattice = lattice_lm.Lattice(pieces, np.full(len(pieces), -10.0))
+    assert len(longest) > 16 and lattice.log_words([longest[1:]])[0] >= -10
+
+
 def test_quality_rules_and_ratio(spark):
     good = [(i, sentence(random.Random(i), "aa"), 1) for i in range(60)]
     junk = [(100 + i, " ".join(f"{w}%%$" for w in sentence(random.Random(i), "aa").split()), 0) for i in range(15)]
