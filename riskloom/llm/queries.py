@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from riskloom.llm import (byte_pairs, embedding_links, html_text, language_id, lattice_lm, packing, quality_rules, simhash,
-                          token_files, toxicity)
+                          source_divergence, source_mix, token_files, toxicity)
 from riskloom.llm.shared import fold, read_table, tokenizer_file
 from riskloom.sources.sinks import run_folder
 
@@ -101,3 +101,17 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and group of every document: 3-word shingles, up to 3 different bits."""
     return simhash.group_documents(read_table(spark, tables_dir, "documents"), shingle=3, distance=3).withColumn(
         "fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+#: Weights that sources take in turn, in code point order.
+SOURCE_WEIGHTS = (5, 2, 1)
+
+
+def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document a mix of the sources takes, by weights and at most three times."""
+    return source_mix.mix_sources(read_table(spark, tables_dir, "documents"), SOURCE_WEIGHTS, most=3).drop("times")
+
+
+def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every source and language: its distance from each other source, and the ten words that set it apart."""
+    return source_divergence.audit_sources(read_table(spark, tables_dir, "documents"), least_documents=10, top=10)
