@@ -1,48 +1,41 @@
-"""Tree ensembles for binary log loss, trained as Spark jobs.
-
-Three learners share one interface (``fit`` returns a ``TreeEnsemble``):
-
-* ``gbdt``: gradient boosting.  Each round fits one regression tree (an
-  MLlib forest of one tree on a fifth of the features, drawn anew) to the
-  Newton step -g/h with weight h, where p = sigmoid(margin), g = p - y and
-  h = p(1 - p).  Leaf values are then re-estimated with the L2 penalty,
-  -sum(g) / (sum(h) + lambda), by one aggregation over the tree's leaves.
-* ``dart``: the same with dropout (Rashmi and Gilad-Bachrach, 2015): before
-  each round a seeded random set of k earlier trees is left out of the
-  margin; afterwards the new tree is scaled by 1 / (k + 1) and the dropped
-  trees by k / (k + 1).
-* ``rf``: MLlib's random forest, each tree on half of the rows drawn
-  without replacement and a fifth of the features per node.
-
-Row bagging draws half of the training rows from a seeded hash, redrawn
-every ``bagging_freq`` rounds.  Missing values are allowed: each numeric
-feature's nulls are replaced by a value below its training minimum (so they
-fall on one side of every split) and infinities are clamped; categorical
-codes are nominal features, with one extra slot for the reserved code of
-unseen values.  Only trees, leaf values and per-column fill values reach the
-Spark driver.
+"""Boosted trees and forests for binary log loss, all folds trained together.
+
+* ``gbdt``: each round adds a tree fitted to the gradients of the current margin.
+* ``dart``: the same with dropout (Rashmi and Gilad-Bachrach, 2015): before each
+  round a seeded random set of k earlier trees is left out of the margin;
+  afterwards the new tree is scaled by 1 / (k + 1) and the dropped trees by
+  k / (k + 1).
+* ``rf``: trees grown independently from the base margin; their mean counts.
+
+Every tree sees its own fifth of the features and half of the training rows,
+drawn by a seeded hash of the row.  The rows stay on the executors as blocks of
+binned features.  A round is one Spark job for small data, and a few more where
+nodes are too large for one task; a model for each fold grows in the same jobs.
 """
 
 from __future__ import annotations
 
-import json
 import math
-import os
 import random
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, field
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler, VectorSlicer
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, functions as F
 
-from riskloom.session import ensure_checkpoint_dir, materialize
+from riskloom.functions.scalar import quote
+from riskloom.operators.binning import Binning
+from riskloom.operators.ensemble import NODES, Ensemble, tree_nodes
+from riskloom.operators.trees import ROWS, Limits, Router, Tree, grow_trees
+from riskloom.session import materialize
 
 BOOSTING_TYPES = ("gbdt", "dart", "rf")
-CLAMP = 3.0e38
-SCORE_CHUNK = 50   # trees per scoring stage between checkpoints
+#: Trees of a forest that grow in the same jobs.
+FOREST_BATCH = 10
+#: Trees whose part of the margin is computed anew in each round, before margins are written.
+UNWRITTEN_TREES = 64
 
 
 @dataclass
@@ -52,7 +45,7 @@ class BoostParams:
     boosting_type: str = "dart"
     rounds: int = 10500
     learning_rate: float = 0.01
-    max_depth: int = 6            # at most 64 leaves, within the 100-leaf budget
+    max_leaves: int = 100
     feature_fraction: float = 0.2
     bagging_fraction: float = 0.5
     bagging_freq: int = 10
@@ -61,9 +54,7 @@ class BoostParams:
     drop_rate: float = 0.1
     skip_drop: float = 0.5
     max_drop: int = 50
-    max_bins: int = 64            # more if a category column needs them
     seed: int = 42
-    checkpoint_every: int = 10
 
     def __post_init__(self):
         bt = (self.boosting_type or "").strip().lower()
@@ -74,311 +65,217 @@ class BoostParams:
             raise ValueError("rounds must be at least 1")
 
 
+def in_bag(rows: np.ndarray, seed: int, fraction: float) -> np.ndarray:
+    """Whether each row, given by a 64-bit hash, is drawn; other seeds draw independently."""
+    with np.errstate(over="ignore"):
+        x = rows + np.uint64(seed % (1 << 64)) * np.uint64(0x9E3779B97F4A7C15)
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+            x = (x ^ (x >> np.uint64(shift))) * np.uint64(factor)
+    return (x ^ (x >> np.uint64(31))) < np.uint64(min(fraction * 2.0 ** 64, 2.0 ** 64 - 2048))
+
+
 @dataclass
-class TreeEnsemble:
-    """A fitted ensemble: MLlib trees plus the values needed to score with them."""
-
-    params: BoostParams
-    features: list[str]
-    categorical: dict[str, int]
-    fill: dict[str, float]
-    base_margin: float = 0.0
-    trees: list = field(default_factory=list)          # RandomForestRegressionModel per round
-    leaf_values: list = field(default_factory=list)    # dict leaf index -> value per round
-    weights: list = field(default_factory=list)        # tree weight per round
-    subsets: list = field(default_factory=list)        # places of the features that each round's tree may use
-    forest: RandomForestClassificationModel | None = None
-    best_round: int | None = None
-    fitted: bool = True
-
-    @property
-    def n_rounds(self) -> int:
-        return len(self.trees) if self.params.boosting_type != "rf" else self.params.rounds
-
-    def bins(self) -> int:
-        """Split candidates per feature; every category code, the reserved one included, needs its own."""
-        return max([self.params.max_bins, *(n + 1 for n in self.categorical.values())])
-
-    def truncated(self, rounds: int) -> "TreeEnsemble":
-        """The first ``rounds`` trees (gradient boosting only)."""
-        if self.params.boosting_type == "dart":
-            raise ValueError("dropout rescales earlier trees; a prefix is not an earlier model")
-        return TreeEnsemble(self.params, self.features, self.categorical, self.fill, self.base_margin,
-                            self.trees[:rounds], self.leaf_values[:rounds], self.weights[:rounds],
-                            self.subsets[:rounds], self.forest, rounds, self.fitted)
-
-    # --- scoring -------------------------------------------------------------------
-
-    def vectors(self, df: DataFrame) -> DataFrame:
-        return assemble(df, self.features, self.categorical, self.fill)
-
-    def tree_output(self, df: DataFrame, i: int, out: str) -> DataFrame:
-        """Add column ``out`` with tree i's leaf value (unweighted)."""
-        m = self.trees[i].copy()
-        m.setLeafCol(f"_leaf_{i}").setPredictionCol(f"_tp_{i}")
-        scored = m.transform(sliced(df, self.subsets[i])).drop("_slice")
-        values = self.leaf_values[i]
-        lut = F.create_map(*[x for k, v in sorted(values.items()) for x in (F.lit(float(k)), F.lit(float(v)))])
-        leaf = vector_to_array(F.col(f"_leaf_{i}"))[0]
-        return scored.withColumn(out, F.coalesce(F.element_at(lut, leaf), F.lit(0.0))).drop(f"_leaf_{i}", f"_tp_{i}")
-
-    def margin(self, vec: DataFrame, rounds: int | None = None, chunk: int = SCORE_CHUNK) -> DataFrame:
-        """Add ``_margin``, the weighted sum of the first ``rounds`` trees.
-
-        Every ``chunk`` trees the partial margins are written to the
-        checkpoint folder, so the plan (one tree transform per round) stays
-        bounded however many rounds the model has.
-        """
-        n = len(self.trees) if rounds is None else rounds
-        out = vec.withColumn("_margin", F.lit(float(self.base_margin)))
-        for i in range(n):
-            out = self.tree_output(out, i, "_t")
-            out = out.withColumn("_margin", F.col("_margin") + F.lit(float(self.weights[i])) * F.col("_t")).drop("_t")
-            if (i + 1) % max(1, chunk) == 0 and i + 1 < n:
-                out = materialize(out)
-        return out
-
-    def predict(self, df: DataFrame, keep: list[str], chunk: int = SCORE_CHUNK) -> DataFrame:
-        """``keep`` columns plus ``prediction``, the probability of target 1."""
-        if not self.fitted:
-            raise RuntimeError("the model is not fitted")
-        vec = self.vectors(df)
-        if self.params.boosting_type == "rf":
-            m = self.forest.copy()
-            m.setProbabilityCol("_prob").setPredictionCol("_pred").setRawPredictionCol("_raw")
-            out = m.transform(vec)
-            p = vector_to_array(F.col("_prob"))[1]
-            return out.select(*keep, p.cast("double").alias("prediction"))
-        out = self.margin(vec, chunk=chunk)
-        return out.select(*keep, _sigmoid(F.col("_margin")).alias("prediction"))
-
-    # --- persistence -------------------------------------------------------------------
-
-    def save(self, spark: SparkSession, path: str) -> str:
-        """One folder per model: MLlib trees plus a JSON description, replacing earlier ones."""
-        meta = {
-            "params": asdict(self.params), "features": self.features, "categorical": self.categorical,
-            "fill": self.fill, "base_margin": self.base_margin, "weights": self.weights,
-            "subsets": self.subsets,
-            "leaf_values": [{str(k): v for k, v in lv.items()} for lv in self.leaf_values],
-            "best_round": self.best_round, "fitted": self.fitted, "n_trees": len(self.trees),
-        }
-        spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1) \
-            .write.mode("overwrite").text(os.path.join(path, "meta"))
-        if self.forest is not None:
-            self.forest.write().overwrite().save(os.path.join(path, "forest"))
-        for i, t in enumerate(self.trees):
-            t.write().overwrite().save(os.path.join(path, "trees", f"{i:05d}"))
-        return path
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "TreeEnsemble":
-        meta = json.loads(spark.read.text(os.path.join(path, "meta")).first()[0])
-        params = BoostParams(**meta["params"])
-        trees = [RandomForestRegressionModel.load(os.path.join(path, "trees", f"{i:05d}"))
-                 for i in range(meta["n_trees"])]
-        forest = (RandomForestClassificationModel.load(os.path.join(path, "forest"))
-                  if params.boosting_type == "rf" else None)
-        return cls(params, meta["features"], {k: int(v) for k, v in meta["categorical"].items()},
-                   {k: float(v) for k, v in meta["fill"].items()}, float(meta["base_margin"]), trees,
-                   [{float(k): float(v) for k, v in lv.items()} for lv in meta["leaf_values"]],
-                   [float(w) for w in meta["weights"]], meta["subsets"], forest, meta["best_round"], meta["fitted"])
-
-
-# --- feature matrix -----------------------------------------------------------------------
-
-def _quote(c: str) -> str:
-    return "`" + c.replace("`", "``") + "`"
-
-
-def _num(x: float) -> str:
-    return f"double({float(x)!r})"
-
-
-def fill_values(train: DataFrame, numeric: list[str]) -> dict[str, float]:
-    """Per numeric feature, a finite value below its training minimum (for nulls)."""
-    if not numeric:
-        return {}
-    # One SQL projection instead of hundreds of Column objects keeps planning fast for wide tables.
-    lo, hi = _num(-CLAMP), _num(CLAMP)
-    exprs = [f"min(CASE WHEN NOT isnan(cast({_quote(c)} AS double)) "
-             f"THEN least(greatest(cast({_quote(c)} AS double), {lo}), {hi}) END) AS {_quote(c)}" for c in numeric]
-    row = train.selectExpr(*exprs).first()
-    out = {}
-    for c in numeric:
-        lo_c = row[c]
-        out[c] = -1.0 if lo_c is None else float(lo_c) - max(1.0, abs(float(lo_c)))
-    return out
-
-
-def assemble(df: DataFrame, features: list[str], categorical: dict[str, int], fill: dict[str, float],
-             out: str = "features") -> DataFrame:
-    """A feature vector with nominal metadata on the category codes.
-
-    Numeric nulls and NaNs take their fill value and infinities are clamped;
-    category codes outside [0, n) become the reserved code n.
-    """
-    lo, hi = _num(-CLAMP), _num(CLAMP)
-    exprs = []
-    for c in features:
-        q = _quote(c)
-        if c in categorical:
-            n = int(categorical[c])
-            code = f"cast({q} AS int)"
-            exprs.append(f"cast(CASE WHEN {code} IS NULL OR {code} < 0 OR {code} >= {n} THEN {n} "
-                         f"ELSE {code} END AS double) AS {q}")
-        else:
-            f = _num(fill.get(c, -1.0))
-            exprs.append(f"least(greatest(coalesce(nanvl(cast({q} AS double), {f}), {f}), {lo}), {hi}) AS {q}")
-    feature_set = set(features)
-    rest = [_quote(c) for c in df.columns if c not in feature_set]
-    wide = df.selectExpr(*rest, *exprs)
-    for c in features:
-        if c in categorical:
-            n = int(categorical[c])
-            wide = wide.withMetadata(c, {"ml_attr": {"type": "nominal", "num_vals": n + 1, "name": c}})
-    return VectorAssembler(inputCols=features, outputCol=out, handleInvalid="error").transform(wide) \
-        .drop(*features)
-
-
-def sliced(df: DataFrame, places: list[int]) -> DataFrame:
-    """Add ``_slice``, the given places of the feature vector."""
-    return VectorSlicer(inputCol="features", outputCol="_slice", indices=places).transform(df)
-
-
-def _sigmoid(x: Column) -> Column:
-    return F.lit(1.0) / (F.lit(1.0) + F.exp(-x))
-
-
-def _in_bag(key: str, seed: int, draw: int, fraction: float) -> Column:
-    h = F.pmod(F.xxhash64(F.col(key), F.lit(seed), F.lit(draw)), F.lit(1_000_000))
-    return h < F.lit(int(fraction * 1_000_000))
-
-
-# --- training -------------------------------------------------------------------------------
-
-class BoostingRun:
-    """Boosting over one training set, optionally tracking held-out rows.
-
-    ``frame`` holds every row once with ``_valid`` marking held-out rows; the
-    running margin (and, for dropout, every tree's output) are columns of it,
-    and the frame is checkpointed every few rounds to cut the lineage.
-    ``stage_every`` > 0 keeps each row's margin after every round in an array,
-    for learning curves and early stopping.
-    """
-
-    def __init__(self, spark: SparkSession, frame: DataFrame, params: BoostParams, model: TreeEnsemble,
-                 key: str, label: str, stage: bool):
-        self.spark, self.params, self.model, self.key, self.label = spark, params, model, key, label
-        self.stage = stage
-        ensure_checkpoint_dir(spark)
-        pos = frame.where(~F.col("_valid")).agg(F.avg(F.col(label).cast("double")).alias("p")).first()["p"]
-        p0 = min(max(float(pos if pos is not None else 0.5), 1e-6), 1 - 1e-6)
-        model.base_margin = math.log(p0 / (1 - p0))
-        init = frame.withColumn("_margin", F.lit(model.base_margin))
-        if params.boosting_type == "dart":
-            init = init.withColumn("_contrib", F.array().cast("array<double>"))
-        if stage:
-            init = init.withColumn("_staged", F.array().cast("array<double>"))
-        self.frame = materialize(init)
-        self.rng = random.Random(params.seed)
-        self._cached: DataFrame | None = None
-
-    def _dropped(self) -> list[int]:
-        p, n = self.params, len(self.model.trees)
-        if p.boosting_type != "dart" or n == 0 or self.rng.random() < p.skip_drop:
+class FoldModel:
+    """One fold's trees while they are trained; ``written`` are the weights that the stored margins have."""
+
+    base: float
+    trees: list[Tree] = field(default_factory=list)
+    places: list[list[int]] = field(default_factory=list)
+    weights: list[float] = field(default_factory=list)
+    written: list[float] = field(default_factory=list)
+
+    def difference(self, weights: list[float], l2: float) -> list[tuple[Router, list[int], np.ndarray]]:
+        """What brings stored margins to ``weights``: (tree, features, node values) for each tree that changed."""
+        old = self.written + [0.0] * (len(weights) - len(self.written))
+        return [(Router(t.feature, t.left_bins, t.left, t.right), places, (new - before) * t.values(l2))
+                for t, places, new, before in zip(self.trees, self.places, weights, old) if new != before]
+
+
+def _added(bins: np.ndarray, changes: list[tuple[Router, list[int], np.ndarray]]) -> np.ndarray:
+    total = np.zeros(len(bins))
+    for router, places, values in changes:
+        total += values[router(bins[:, places])]
+    return total
+
+
+def _sigmoid(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-x))
+
+
+BLOCKS = "keys array<string>, target binary, fold binary, hash binary, bins binary, margin binary"
+
+
+class Training:
+    """Rows of a folded table (key, label, fold, features), and a model for every fold that learns from the others."""
+
+    def __init__(self, table: DataFrame, binning: Binning, params: BoostParams, k: int, key: str, label: str):
+        self.binning, self.params, self.k, self.key, self.label = binning, params, k, key, label
+        self.rng = [random.Random(params.seed + i) for i in range(k)]
+        counts = {(r["fold"], r[label]): r["count"] for r in table.groupBy("fold", label).count().collect()}
+        self.models, self.rows = [], 0
+        for i in range(k):
+            learned = {y: sum(n for (fold, of), n in counts.items() if fold != i and of == y) for y in (0, 1)}
+            self.rows = max(self.rows, sum(learned.values()))
+            share = min(max(learned[1] / max(sum(learned.values()), 1), 1e-6), 1 - 1e-6)
+            self.models.append(FoldModel(math.log(share / (1 - share))))
+
+        def block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                if batch.num_rows:
+                    keys, target, fold, hashed, *columns = batch.columns
+                    parts = [target.to_numpy().astype(np.uint8), fold.to_numpy().astype(np.int32), hashed.to_numpy(),
+                             binning.matrix(batch.num_rows, columns), np.repeat([[m.base] for m in self.models], batch.num_rows, 1)]
+                    yield pa.RecordBatch.from_arrays([pa.array([keys.to_pylist()], pa.list_(pa.string())),
+                                                      *[pa.array([x.tobytes()], pa.binary()) for x in parts]],
+                                                     ["keys", "target", "fold", "hash", "bins", "margin"])
+
+        columns = [F.col(key).cast("string"), label, "fold", F.xxhash64(key, label), *[F.col(quote(c)) for c in binning.features]]
+        self.blocks = materialize(table.select(*columns).toDF(*[f"c{i}" for i in range(len(columns))]).mapInArrow(block, BLOCKS)) \
+            .persist(StorageLevel.MEMORY_AND_DISK)
+
+    def close(self) -> None:
+        self.blocks.unpersist()
+
+    def _each_block(self, work: Callable[..., Iterator[dict]], kind: str) -> DataFrame:
+        """Rows that ``work`` makes of each block (keys, target, fold, hash, bins, margin)."""
+        k, features = self.k, len(self.binning.features)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for row in range(batch.num_rows):
+                    raw = [np.frombuffer(batch[c][row].as_buffer(), number) for c, number in (
+                        ("target", np.uint8), ("fold", np.int32), ("hash", np.uint64), ("bins", np.uint8), ("margin", np.float64))]
+                    yield from work(batch["keys"][row], *raw[:3], raw[3].reshape(-1, features), raw[4].reshape(k, -1))
+
+        return self.blocks.mapInArrow(run, kind)
+
+    # --- growing -----------------------------------------------------------------------------
+
+    def grow(self, wanted: list[tuple[int, int, list[float]]]) -> None:
+        """Add a tree for each (fold, number, weights of earlier trees) of ``wanted``; weights are set by the caller."""
+        p, n_features = self.params, len(self.binning.features)
+        size = max(1, round(p.feature_fraction * n_features))
+        plan = []
+        for fold, number, weights in wanted:
+            places = sorted(random.Random(f"{p.seed} {fold} {number}").sample(range(n_features), size))
+            draw = number if p.boosting_type == "rf" else number // max(1, p.bagging_freq)
+            bag = random.Random(f"{p.seed} {fold} bag {draw}").getrandbits(63)
+            plan.append((fold, places, bag, self.models[fold].difference(weights, p.lambda_l2)))
+
+        def rows(keys, target, fold, hashed, bins, margin) -> Iterator[pa.RecordBatch]:
+            for number, (own, places, bag, changes) in enumerate(plan):
+                at = np.flatnonzero((fold != own) & in_bag(hashed, bag, p.bagging_fraction))
+                if len(at):
+                    some = bins[at]
+                    chance = _sigmoid(margin[own, at] + _added(some, changes))
+                    parts = (np.ascontiguousarray(some[:, places].T), chance - target[at], np.maximum(chance * (1 - chance), 1e-16))
+                    yield pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), *[pa.array([x.tobytes()], pa.binary()) for x in parts]],
+                                                     ["tree", "bins", "g", "h"])
+
+        codes = np.array([f in self.binning.categorical for f in self.binning.features])
+        grown = grow_trees(self._each_block(rows, ROWS), [codes[places] for _, places, _, _ in plan],
+                           Limits(p.max_leaves, p.min_data_in_leaf, p.lambda_l2), self.rows)
+        for (fold, places, _, _), tree in zip(plan, grown):
+            self.models[fold].trees.append(tree)
+            self.models[fold].places.append(places)
+
+    def dropped(self, fold: int) -> list[int]:
+        """Earlier trees that the next round leaves out; in long runs about ``max_drop`` trees of all ages."""
+        p, n, rng = self.params, len(self.models[fold].trees), self.rng[fold]
+        if p.boosting_type != "dart" or n == 0 or rng.random() < p.skip_drop:
             return []
-        # in long runs the rate falls so that about max_drop trees of all ages are left out
         rate = min(p.drop_rate, p.max_drop / n)
-        return [i for i in range(n) if self.rng.random() < rate]
-
-    def _weighted_sum(self, idx: list[int], weights: list[float]) -> Column:
-        if not idx:
-            return F.lit(0.0)
-        terms = [F.col("_contrib")[i] * F.lit(float(weights[i])) for i in idx]
-        out = terms[0]
-        for t in terms[1:]:
-            out = out + t
-        return out
-
-    def step(self, t: int) -> None:
-        p, m, y = self.params, self.model, F.col(self.label).cast("double")
-        dropped = self._dropped()
-        f = self.frame
-        margin = F.col("_margin") - self._weighted_sum(dropped, m.weights)
-        prob = _sigmoid(margin)
-        g = prob - y
-        h = F.greatest(prob * (F.lit(1.0) - prob), F.lit(1e-16))
-        # The tree fit reads its input several times; caching this round's rows
-        # (and releasing the previous round's once they exist) keeps every
-        # read from re-running the trees added since the last checkpoint.
-        work = f.withColumn("_g", g).withColumn("_h", h).withColumn("_z", -F.col("_g") / F.col("_h")) \
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        bag = work.where(~F.col("_valid") & _in_bag(self.key, p.seed, t // max(1, p.bagging_freq), p.bagging_fraction))
-        size = max(1, round(p.feature_fraction * len(m.features)))
-        m.subsets.append(sorted(random.Random(f"{p.seed} {t}").sample(range(len(m.features)), size)))
-        bag = sliced(bag, m.subsets[-1])
-        reg = RandomForestRegressor(
-            numTrees=1, featureSubsetStrategy="all", subsamplingRate=1.0, bootstrap=False,
-            maxDepth=p.max_depth, minInstancesPerNode=p.min_data_in_leaf, maxBins=m.bins(),
-            weightCol="_h", labelCol="_z", featuresCol="_slice", leafCol="_leaf", predictionCol="_tp",
-            seed=p.seed + t)
-        tree = reg.fit(bag)
-        self._release()
-        self._cached = work
-        stats = (tree.transform(bag).select(vector_to_array(F.col("_leaf"))[0].alias("leaf"), "_g", "_h")
-                 .groupBy("leaf").agg(F.sum("_g").alias("g"), F.sum("_h").alias("h")).collect())
-        values = {float(r["leaf"]): float(-r["g"] / (r["h"] + p.lambda_l2)) for r in stats}
-        tree.setLeafCol("").setPredictionCol("_tp")
-        m.trees.append(tree)
-        m.leaf_values.append(values)
-        i = len(m.trees) - 1
-        k = len(dropped)
-        if p.boosting_type == "dart":
-            for d in dropped:
-                m.weights[d] *= k / (k + 1.0)
-            m.weights.append(p.learning_rate / (k + 1.0))
-        else:
-            m.weights.append(p.learning_rate)
-        out = m.tree_output(work.drop("_g", "_h", "_z"), i, "_t")
-        if p.boosting_type == "dart":
-            out = out.withColumn("_contrib", F.concat(F.col("_contrib"), F.array(F.col("_t"))))
-            wsum = F.aggregate(F.zip_with(F.col("_contrib"), F.array(*[F.lit(float(w)) for w in m.weights]),
-                                          lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x)
-            out = out.withColumn("_margin", F.lit(float(m.base_margin)) + wsum)
-        else:
-            out = out.withColumn("_margin", F.col("_margin") + F.lit(float(m.weights[i])) * F.col("_t"))
-        if self.stage:
-            out = out.withColumn("_staged", F.concat(F.col("_staged"), F.array(F.col("_margin"))))
-        out = out.drop("_t")
-        if (t + 1) % max(1, p.checkpoint_every) == 0:
-            out = materialize(out)
-            self._release()
-        self.frame = out
-
-    def _release(self) -> None:
-        if self._cached is not None:
-            self._cached.unpersist()
-            self._cached = None
-
-    def finish(self) -> None:
-        """Release the cached rows of the last round."""
-        self._release()
-
-    def reset_stages(self) -> None:
-        if self.stage:
-            self.frame = materialize(self.frame.withColumn("_staged", F.array().cast("array<double>")))
-
-
-def new_model(params: BoostParams, features: list[str], categorical: dict[str, int],
-              fill: dict[str, float]) -> TreeEnsemble:
-    return TreeEnsemble(params=params, features=list(features), categorical=dict(categorical), fill=dict(fill))
-
-
-def fit_forest(train_vec: DataFrame, params: BoostParams, model: TreeEnsemble, label: str) -> TreeEnsemble:
-    rf = RandomForestClassifier(
-        numTrees=params.rounds, maxDepth=params.max_depth, minInstancesPerNode=params.min_data_in_leaf,
-        featureSubsetStrategy=str(params.feature_fraction), subsamplingRate=params.bagging_fraction,
-        bootstrap=False, maxBins=model.bins(), seed=params.seed, labelCol=label, featuresCol="features")
-    model.forest = rf.fit(train_vec.withColumn(label, F.col(label).cast("double")))
-    return model
+        return [i for i in range(n) if rng.random() < rate]
+
+    def boost(self, number: int, folds: list[int]) -> None:
+        """One more round for the given folds."""
+        left_out = {fold: self.dropped(fold) for fold in folds}
+        self.grow([(fold, number, [0.0 if i in set(left_out[fold]) else w for i, w in enumerate(self.models[fold].weights)])
+                   for fold in folds])
+        for fold, dropped in left_out.items():
+            weights, k = self.models[fold].weights, len(dropped)
+            for i in dropped:
+                weights[i] *= k / (k + 1)
+            weights.append(self.params.learning_rate / (k + 1))
+
+    def forest(self) -> None:
+        """All trees of a forest for every fold, some at a time."""
+        rounds = self.params.rounds
+        for start in range(0, rounds, FOREST_BATCH):
+            self.grow([(fold, number, []) for number in range(start, min(start + FOREST_BATCH, rounds)) for fold in range(self.k)])
+        for m in self.models:
+            m.weights = [1 / rounds] * rounds
+
+    def write_margins(self) -> None:
+        """Store the margins of all trees so far with the blocks, if many trees have changed since the last time."""
+        if max(len(m.difference(m.weights, self.params.lambda_l2)) for m in self.models) <= UNWRITTEN_TREES:
+            return
+        changes = [m.difference(m.weights, self.params.lambda_l2) for m in self.models]
+
+        def update(keys, target, fold, hashed, bins, margin) -> Iterator[pa.RecordBatch]:
+            new = np.stack([old + _added(bins, change) for old, change in zip(margin, changes)])
+            yield pa.RecordBatch.from_arrays([pa.array([keys.as_py()], pa.list_(pa.string())), *[
+                pa.array([np.ascontiguousarray(x).tobytes()], pa.binary()) for x in (target, fold, hashed, bins, new)]],
+                ["keys", "target", "fold", "hash", "bins", "margin"])
+
+        blocks = materialize(self._each_block(update, BLOCKS)).persist(StorageLevel.MEMORY_AND_DISK)
+        self.blocks.unpersist()
+        self.blocks = blocks
+        for m in self.models:
+            m.written = list(m.weights)
+
+    # --- results -----------------------------------------------------------------------------
+
+    def _steps(self, rounds: list[int]) -> dict[int, list]:
+        """For each fold, what each of ``rounds`` rounds adds to the margin of the one before, without dropout."""
+        if any(len(m.written) > min(rounds) for m in self.models):
+            raise ValueError("the margins of these rounds have been written over")
+        found = {}
+        for i, m in enumerate(self.models):
+            each = [m.difference(m.weights[:r], self.params.lambda_l2) for r in rounds]
+            found[i] = [change[len(before):] for before, change in zip([[], *each], each)]
+        return found
+
+    def staged(self, rounds: list[int], splits: list[str]) -> DataFrame:
+        """(fold, split, round, key, label, prediction) after each of ``rounds`` rounds."""
+        steps, names = self._steps(rounds), ["fold", "split", "round", self.key, self.label, "prediction"]
+
+        def rows(keys, target, fold, hashed, bins, margin) -> Iterator[pa.RecordBatch]:
+            for i, split in ((i, split) for i in steps for split in splits):
+                own = np.flatnonzero((fold == i) == (split == "valid"))
+                total, of, n = margin[i, own], keys.values.take(pa.array(own)), len(own)
+                for number, change in zip(rounds, steps[i]):
+                    total = total + _added(bins[own], change)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([i] * n, pa.int32()), pa.array([split] * n, pa.string()), pa.array([number] * n, pa.int32()),
+                         of, pa.array(target[own].astype(np.int32)), pa.array(_sigmoid(total))], names)
+
+        return self._each_block(rows, f"fold int, split string, round int, {self.key} string, {self.label} int, prediction double")
+
+    def losses(self, rounds: list[int]) -> dict[tuple[int, int], float]:
+        """Mean log loss of the held-out rows by (fold, round), added up within the blocks."""
+        steps = self._steps(rounds)
+
+        def rows(keys, target, fold, hashed, bins, margin) -> Iterator[pa.RecordBatch]:
+            for i, changes in steps.items():
+                own, sums = np.flatnonzero(fold == i), []
+                total = margin[i, own]
+                for change in changes:
+                    total = total + _added(bins[own], change)
+                    sums.append(np.logaddexp(0, np.where(target[own] == 1, -total, total)).sum())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([i] * len(rounds), pa.int32()), pa.array(rounds, pa.int32()), pa.array(sums, pa.float64()),
+                     pa.array([len(own)] * len(rounds), pa.int64())], ["fold", "round", "loss", "n"])
+
+        summed = self._each_block(rows, "fold int, round int, loss double, n long").groupBy("fold", "round")
+        return {(r["fold"], r["round"]): r["loss"] / r["n"]
+                for r in summed.agg(F.sum("loss").alias("loss"), F.sum("n").alias("n")).where("n > 0").collect()}
+
+    def ensemble(self, fold: int, rounds: int | None = None) -> Ensemble:
+        """The fold's model, or its first ``rounds`` trees."""
+        m, rows = self.models[fold], []
+        for number, (tree, places, weight) in enumerate(list(zip(m.trees, m.places, m.weights))[:rounds]):
+            values = weight * tree.values(self.params.lambda_l2) + (m.base if number == 0 else 0.0)
+            rows += tree_nodes(number, tree, places, self.binning, values)
+        columns = [pa.array(column, kind.type) for column, kind in zip(zip(*rows), NODES)]
+        return Ensemble(pa.Table.from_arrays(columns, schema=NODES), self.binning.features, self.params.boosting_type)

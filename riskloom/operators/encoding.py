@@ -2,18 +2,21 @@
 
 ``fit_dictionary`` numbers the distinct values of each column, 0 to n-1 in
 ascending order of the stored value (integers by number, strings by code
-point), with null after every non-null value.  The dictionary is as large
-as the categories, not the data, and the model needs it whole to read its
-codes, so applying it collects it once and encodes with literal maps: no
-join, no shuffle.
+point), with null after every non-null value.  A dictionary is an ordinary
+table of any size; encoding joins its columns, by broadcast only where they
+have few entries.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
+from pyspark.sql import DataFrame, functions as F, types as T
+
+from riskloom.functions.scalar import quote
+from riskloom.operators.ranking import ranked_running_totals
 
 RESERVED_CODE = -1
-MAX_DICTIONARY_ROWS = 1_000_000
+#: Entries of one column up to which its codes are broadcast, a few megabytes.
+BROADCAST_ENTRIES = 100_000
 
 
 def fit_dictionary(table: DataFrame, columns: list[str]) -> DataFrame:
@@ -21,67 +24,38 @@ def fit_dictionary(table: DataFrame, columns: list[str]) -> DataFrame:
     schema = table.schema
     entries = []
     for c in columns:
-        dt = schema[c].dataType
-        is_num = isinstance(dt, (T.IntegerType, T.LongType, T.ShortType, T.ByteType))
+        is_num = isinstance(schema[c].dataType, (T.IntegerType, T.LongType, T.ShortType, T.ByteType))
         entries.append(F.struct(
             F.lit(c).alias("column"),
             (F.col(c).cast("long") if is_num else F.lit(None).cast("long")).alias("_num"),
             (F.lit(None).cast("string") if is_num else F.col(c).cast("string")).alias("_str"),
         ))
     values = table.select(F.inline(F.array(*entries))).distinct()
-    order = Window.partitionBy("column").orderBy(F.col("_num").asc_nulls_last(), F.col("_str").asc_nulls_last())
-    return values.select(
-        "column",
-        F.coalesce(F.col("_num").cast("string"), F.col("_str")).alias("value"),
-        (F.row_number().over(order) - 1).cast("int").alias("code"),
-    )
-
-
-def collect_dictionary(dictionary: DataFrame) -> dict[str, dict[str | None, int]]:
-    """Bring a dictionary to the Spark driver after checking its size."""
-    n = dictionary.count()
-    if n > MAX_DICTIONARY_ROWS:
-        raise ValueError(f"category dictionary has {n} entries, more than {MAX_DICTIONARY_ROWS}")
-    out: dict[str, dict[str | None, int]] = {}
-    for r in dictionary.collect():
-        out.setdefault(r["column"], {})[r["value"]] = int(r["code"])
-    return out
-
+    ordered = ranked_running_totals(values, ["column"], [F.col("_num").asc_nulls_last(), F.col("_str").asc_nulls_last()], {})
+    return ordered.select("column", F.coalesce(F.col("_num").cast("string"), F.col("_str")).alias("value"),
+                          (F.col("rank") - 1).cast("int").alias("code"))
 
-def _code(value: Column, mapping: dict[str | None, int], column: str, strict: bool) -> Column:
-    text = value.cast("string")
-    known = {k: v for k, v in mapping.items() if k is not None}
-    if known:
-        m = F.create_map(*[x for k, v in sorted(known.items()) for x in (F.lit(k), F.lit(v))])
-        hit = F.element_at(m, text)
-    else:
-        hit = F.lit(None).cast("int")
-    null_code = mapping.get(None)
-    on_null = F.lit(null_code) if null_code is not None else None
-    if strict:
-        miss = F.raise_error(F.concat(F.lit(f"unseen category value in {column}: "),
-                                      F.coalesce(text, F.lit("null"))))
-    else:
-        miss = F.lit(RESERVED_CODE)
-    null_branch = on_null if on_null is not None else miss
-    return (F.when(value.isNull(), null_branch)
-            .when(hit.isNotNull(), hit)
-            .otherwise(miss)).cast("int")
 
-
-def encode(table: DataFrame, mapping: dict[str, dict[str | None, int]], columns: list[str],
-           strict: bool = True) -> DataFrame:
+def encode(table: DataFrame, dictionary: DataFrame, columns: list[str], strict: bool = True) -> DataFrame:
     """Replace each column by its code; unseen values fail (strict) or get -1."""
-    return table.withColumns({c: _code(F.col(c), mapping.get(c, {}), c, strict) for c in columns})
-
-
-def unseen_values(table: DataFrame, mapping: dict[str, dict[str | None, int]], columns: list[str],
-                  key: str = "customer_ID") -> DataFrame:
+    entries = {r["column"]: r["count"] for r in dictionary.groupBy("column").count().collect()}
+    out, codes = table, {}
+    for i, c in enumerate(columns):
+        own = dictionary.where(F.col("column") == c).select(F.col("value").alias(f"_value_{i}"), F.col("code").alias(f"_code_{i}"))
+        if entries.get(c, 0) <= BROADCAST_ENTRIES:
+            own = F.broadcast(own)
+        value = F.col(quote(c)).cast("string")
+        out = out.join(own, value.eqNullSafe(F.col(f"_value_{i}")), "left")
+        unseen = (F.raise_error(F.concat(F.lit(f"unseen category value in {c}: "), F.coalesce(value, F.lit("null")))).cast("int")
+                  if strict else F.lit(RESERVED_CODE))
+        codes[c] = F.coalesce(F.col(f"_code_{i}"), unseen)
+    return out.select(*[codes[c].alias(c) if c in codes else F.col(quote(c)) for c in table.columns])
+
+
+def unseen_values(table: DataFrame, dictionary: DataFrame, columns: list[str], key: str = "customer_ID") -> DataFrame:
     """(column, value, customers) for every value the dictionary lacks."""
-    rows = []
-    for c in columns:
-        code = _code(F.col(c), mapping.get(c, {}), c, strict=False)
-        rows.append(F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value"),
-                             (code == RESERVED_CODE).alias("_unseen")))
-    long = table.select(F.col(key), F.inline(F.array(*rows))).where(F.col("_unseen"))
-    return long.groupBy("column", "value").agg(F.countDistinct(key).cast("long").alias("customers"))
+    rows = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in columns])
+    counted = (table.select(F.col(key), F.inline(rows)).groupBy("column", "value")
+               .agg(F.countDistinct(key).cast("long").alias("customers")))
+    known = dictionary.select(F.col("column").alias("_column"), F.col("value").alias("_value"))
+    return counted.join(known, (F.col("column") == F.col("_column")) & F.col("value").eqNullSafe(F.col("_value")), "left_anti")

@@ -13,10 +13,13 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from riskloom.functions.scalar import half_precision_sql, quote, round_half_even_2_sql
+from riskloom.functions.scalar import quote, round_half_even_2_sql
 from riskloom.operators import encoding as E
 from riskloom.operators.folds import assign_folds
 from riskloom.plans.statements import customer_features
@@ -45,24 +48,32 @@ def with_extra_features(table: DataFrame) -> DataFrame:
 
 
 def quantised(table: DataFrame) -> DataFrame:
-    """Half-precision values for every float column (one projection, column order kept)."""
-    exprs = [f"{half_precision_sql(quote(f.name))} AS {quote(f.name)}"
-             if isinstance(f.dataType, (T.FloatType, T.DoubleType)) else quote(f.name)
-             for f in table.schema.fields]
-    return table.selectExpr(*exprs)
+    """Half-precision values for every float column, column order and types kept."""
+    floats = [isinstance(f.dataType, (T.FloatType, T.DoubleType)) for f in table.schema.fields]
+
+    def halved(values: pa.Array) -> pa.Array:
+        with np.errstate(over="ignore"):  # too large values become infinite
+            half = values.to_numpy(zero_copy_only=False).astype(np.float16)
+        return pa.array(half.astype(values.type.to_pandas_dtype()), values.type, mask=values.is_null().to_numpy(zero_copy_only=False))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([halved(c) if is_float else c for c, is_float in zip(batch.columns, floats)], batch.schema.names)
+
+    return table.mapInArrow(run, table.schema)
 
 
 def feature_columns(table: DataFrame) -> list[str]:
     return [c for c in table.columns if c not in (KEY, LABEL)]
 
 
-def model_input(training: DataFrame, mapping, half: bool = True) -> DataFrame:
-    t = with_extra_features(E.encode(training, mapping, CATEGORY_COLUMNS, strict=True))
+def model_input(training: DataFrame, dictionary: DataFrame, half: bool = True) -> DataFrame:
+    t = with_extra_features(E.encode(training, dictionary, CATEGORY_COLUMNS, strict=True))
     return quantised(t) if half else t
 
 
-def scoring_input(features: DataFrame, mapping) -> DataFrame:
-    return with_extra_features(E.encode(features, mapping, CATEGORY_COLUMNS, strict=False))
+def scoring_input(features: DataFrame, dictionary: DataFrame) -> DataFrame:
+    return with_extra_features(E.encode(features, dictionary, CATEGORY_COLUMNS, strict=False))
 
 
 class FeatureSet:
@@ -75,30 +86,23 @@ class FeatureSet:
         self.labels = read_labels(spark, tables_dir)
         self.training = join_labels(self.customer, self.labels)
         self._dictionary = None
-        self._mapping = None
         self._tables: dict = {}
 
     @property
     def dictionary(self) -> DataFrame:
         if self._dictionary is None:
-            self._dictionary = E.fit_dictionary(self.training, CATEGORY_COLUMNS).cache()
+            self._dictionary = materialize(E.fit_dictionary(self.training, CATEGORY_COLUMNS))
         return self._dictionary
 
-    @property
-    def mapping(self):
-        if self._mapping is None:
-            self._mapping = E.collect_dictionary(self.dictionary)
-        return self._mapping
-
     def model_input(self, half: bool = True) -> DataFrame:
         """The training matrix, materialised once in the checkpoint folder."""
         key = ("model_input", half)
         if key not in self._tables:
-            self._tables[key] = materialize(model_input(self.training, self.mapping, half=half))
+            self._tables[key] = materialize(model_input(self.training, self.dictionary, half=half))
         return self._tables[key]
 
     def scoring_input(self) -> DataFrame:
-        return scoring_input(self.customer, self.mapping)
+        return scoring_input(self.customer, self.dictionary)
 
     def write(self, folder: str) -> dict[str, str]:
         """Write the labelled and unlabelled feature tables."""
@@ -124,14 +128,14 @@ def category_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encode_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     fs = FeatureSet(spark, tables_dir)
-    return E.encode(fs.customer, fs.mapping, CATEGORY_COLUMNS, strict=True).select(KEY, *CATEGORY_COLUMNS)
+    return E.encode(fs.customer, fs.dictionary, CATEGORY_COLUMNS, strict=True).select(KEY, *CATEGORY_COLUMNS)
 
 
 def encode_categories_reserved(spark: SparkSession, tables_dir: str) -> DataFrame:
     fs = FeatureSet(spark, tables_dir)
-    report = E.unseen_values(fs.customer, fs.mapping, CATEGORY_COLUMNS)
+    report = E.unseen_values(fs.customer, fs.dictionary, CATEGORY_COLUMNS)
     write_parquet(report, os.path.join(run_folder(spark, "unseen_categories"), "report"))
-    return E.encode(fs.customer, fs.mapping, CATEGORY_COLUMNS, strict=False).select(KEY, *CATEGORY_COLUMNS)
+    return E.encode(fs.customer, fs.dictionary, CATEGORY_COLUMNS, strict=False).select(KEY, *CATEGORY_COLUMNS)
 
 
 def stratified_folds(spark: SparkSession, tables_dir: str, k: int = 2, seed: int = 42) -> DataFrame:

@@ -1,288 +1,219 @@
-"""Cross-validated training, learning curves, early stopping and scoring.
-
-``cross_validate`` assigns stratified folds, fits one ensemble per fold on
-the other folds' rows, scores the held-out rows (the out-of-fold
-predictions), saves every fold's model with its category dictionary and
-feature list, writes the out-of-fold CSV and records the model as fitted
-with its pooled score.  The Spark driver only loops over folds and rounds;
-executors hold the rows.
+"""Cross-validated training, the model store and scoring.
+
+``cross_validate`` assigns stratified folds and trains a model for every fold on
+the other folds' rows, all in the same jobs; the held-out rows' predictions are
+the out-of-fold predictions.  A stored model is a few Parquet tables: the nodes
+of every fold's trees, the feature list, the category dictionary and the scores.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-import json
 import math
 import os
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.errors import AnalysisException
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from riskloom.operators import boosting as B
+from riskloom.operators import encoding as E
 from riskloom.operators import metrics as M
+from riskloom.operators.binning import fit_binning
+from riskloom.operators.ensemble import NODE_SCHEMA, Ensemble
 from riskloom.operators.folds import assign_folds
-from riskloom.plans.features import CATEGORY_COLUMNS, KEY, LABEL, FeatureSet, feature_columns
+from riskloom.plans.features import CATEGORY_COLUMNS, KEY, LABEL, FeatureSet, feature_columns, scoring_input
 from riskloom.session import materialize
 from riskloom.sources.sinks import output_root, write_csv, write_parquet
+from riskloom.sources.tables import read_stored
 
 DEFAULT_PATIENCE = 1500
 DEFAULT_LOG_EVERY = 500
-SCORE_SCHEMA = "model_name string, fold int, metric double"
-
-
-@dataclass
-class FoldResult:
-    fold: int
-    model: B.TreeEnsemble
-    predictions: DataFrame
-    rounds_run: int
-    best_round: int | None = None
-    curve: list = field(default_factory=list)
+#: Rounds between looks at the held-out rows.
+CHECK_EVERY = 10
+SCORE_SCHEMA = "model_name string, fold int, metric double, in_catalog_sweep boolean"
+RECORD_SCHEMA = ("model_name string, model_type string, boosting_type string, n_cv_fold int, num_boost_round int, "
+                 "is_fitted boolean, oof_score double, trained_at timestamp")
 
 
 @dataclass
 class TrainingResult:
-    name: str
-    params: B.BoostParams
-    k: int
-    folds: list[FoldResult]
+    """Lists have an item for each fold; ``curve`` has (fold, split, round, log_loss, metric) rows."""
+
+    models: list[Ensemble]
     oof: DataFrame
-    fold_scores: dict
+    fold_scores: dict[int, float | None]
     pooled_score: float | None
-    model_dir: str | None
-    oof_csv: str | None
-
-    @property
-    def last_model(self) -> B.TreeEnsemble:
-        return self.folds[-1].model
-
-
-def category_slots(mapping) -> dict[str, int]:
-    return {c: max(1, len(mapping.get(c, {}))) for c in CATEGORY_COLUMNS}
-
-
-def _curve_rows(frame: DataFrame, first_round: int, splits: list[str], rounds: set[int] | None,
-                with_metric: bool = True) -> list[dict]:
-    """Log loss and (optionally) rank metric of the staged margins, per split and round."""
-    staged = frame.select(KEY, LABEL, F.when(F.col("_valid"), F.lit("valid")).otherwise(F.lit("train")).alias("split"),
-                          F.posexplode("_staged").alias("_pos", "_m"))
-    staged = staged.withColumn("round", (F.col("_pos") + first_round + 1).cast("int")) \
-        .withColumn("prediction", F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("_m"))))
-    staged = staged.where(F.col("split").isin(*splits))
-    if rounds is not None:
-        if not rounds:
-            return []
-        staged = staged.where(F.col("round").isin(*sorted(rounds)))
-    g = ["split", "round"]
-    ll = M.log_loss(staged, g)
-    if not with_metric:
-        return [dict(r.asDict(), metric=None) for r in ll.collect()]
-    mt = M.group_metrics(M.ranked(staged, g), g).select(*g, "metric")
-    return [r.asDict() for r in ll.join(mt, g, "left").collect()]
-
-
-def train_fold(spark: SparkSession, vec: DataFrame, params: B.BoostParams, model: B.TreeEnsemble,
-               patience: int | None = None, log_every: int | None = None, chunk: int = 10):
-    """Boost ``params.rounds`` rounds (or until early stopping) on one fold.
-
-    Returns (model, rounds_run, best_round, curve rows).  With ``patience``
-    the validation log loss and rank metric are checked after every round;
-    training stops when either has not improved for ``patience`` rounds and
-    the model is cut back to that metric's best round.
-    """
-    R = params.rounds
-    track = patience is not None or log_every is not None
-    run = B.BoostingRun(spark, vec, params, model, KEY, LABEL, stage=track)
-    best = {"log_loss": (math.inf, 0), "metric": (-math.inf, 0)}
-    curve, stop, t = [], None, 0
-    while t < R and stop is None:
-        steps = min(chunk, R - t)
-        start = t
-        for _ in range(steps):
-            run.step(t)
-            t += 1
-        if not track:
-            continue
-        wanted = None
-        splits = ["valid"]
-        if log_every is not None:
-            wanted = {r for r in range(start + 1, t + 1) if r % log_every == 0 or r == R}
-            splits = ["train", "valid"]
-            if patience is not None:
-                wanted = None
-        # The metric can only stop training if its patience fits in the round limit.
-        need_metric = log_every is not None or (patience is not None and patience < R)
-        rows = _curve_rows(run.frame, start, splits, wanted, with_metric=need_metric)
-        if log_every is not None:
-            curve += [r for r in rows if r["round"] % log_every == 0 or r["round"] == R]
-        if patience is not None:
-            valid = sorted((r for r in rows if r["split"] == "valid"), key=lambda r: r["round"])
-            for r in valid:
-                rd = r["round"]
-                if r["log_loss"] is not None and r["log_loss"] < best["log_loss"][0]:
-                    best["log_loss"] = (r["log_loss"], rd)
-                if r["metric"] is not None and r["metric"] > best["metric"][0]:
-                    best["metric"] = (r["metric"], rd)
-                if rd - best["log_loss"][1] >= patience:
-                    stop = ("log_loss", rd)
-                    break
-                if need_metric and rd - best["metric"][1] >= patience:
-                    stop = ("metric", rd)
-                    break
-        run.reset_stages()
-    run.finish()
-    if patience is not None:
-        if stop is None:
-            rounds_run, best_round = t, max(1, best["log_loss"][1])
-        else:
-            rounds_run, best_round = stop[1], max(1, best[stop[0]][1])
-        kept = model.truncated(best_round)
-        return kept, rounds_run, best_round, curve
-    return model, t, None, curve
-
-
-def cross_validate(spark: SparkSession, table: DataFrame, mapping, params: B.BoostParams, k: int = 2,
-                   seed: int = 42, name: str = "model", model_dir: str | None = None, oof_csv: str | None = None,
-                   patience: int | None = None, log_every: int | None = None,
-                   early_stopping: bool = True) -> TrainingResult:
+    rounds_run: list[int]
+    best_round: list[int | None]
+    curve: list[dict]
+
+
+class Patience:
+    """Tells when a held-out metric has not improved for ``patience`` rounds."""
+
+    def __init__(self, patience: int):
+        self.patience, self.best = patience, {"log_loss": (math.inf, 0), "metric": (math.inf, 0)}
+        self.rounds_run = self.best_round = None
+
+    def see(self, number: int, log_loss: float | None, metric: float | None) -> None:
+        """The values after round ``number``; rounds come in order."""
+        if self.rounds_run is not None:
+            return
+        for name, value in (("log_loss", log_loss), ("metric", None if metric is None else -metric)):
+            if value is None:
+                continue
+            if value < self.best[name][0]:
+                self.best[name] = (value, number)
+            if number - self.best[name][1] >= self.patience:
+                self.rounds_run, self.best_round = number, max(1, self.best[name][1])
+                return
+
+    def finish(self, rounds: int) -> None:
+        if self.rounds_run is None:
+            self.rounds_run, self.best_round = rounds, max(1, self.best["log_loss"][1])
+
+
+def _boost(training: B.Training, rounds: int, patience: int | None, log_every: int | None) -> tuple[list[Patience] | None, list[dict]]:
+    """Run all rounds, or until every fold has stopped early."""
+    stops = [Patience(patience) for _ in range(training.k)] if patience else None
+    curve, done, groups = [], 0, ["fold", "split", "round"]
+    while done < rounds and (folds := [i for i in range(training.k) if not stops or stops[i].rounds_run is None]):
+        chunk = list(range(done + 1, min(done + CHECK_EVERY, rounds) + 1))
+        for number in chunk:
+            training.boost(number - 1, folds)
+        done = chunk[-1]
+        if stops:
+            losses, metric = training.losses(chunk), {}
+            if patience < rounds:  # else no metric can end the training
+                seen = training.staged(chunk, ["valid"])
+                metric = {(r["fold"], r["round"]): r["metric"] for r in M.group_metrics(M.ranked(seen, groups), groups).collect()}
+            for fold in folds:
+                for number in chunk:
+                    stops[fold].see(number, losses.get((fold, number)), metric.get((fold, number)))
+        if log_every and (logged := [r for r in chunk if r % log_every == 0 or r == rounds]):
+            seen = materialize(training.staged(logged, ["train", "valid"]))
+            found = M.log_loss(seen, groups).join(M.group_metrics(M.ranked(seen, groups), groups), groups, "left")
+            curve += [r.asDict() for r in found.select(*groups, "log_loss", "metric").collect()]
+        training.write_margins()
+    for stop in stops or []:
+        stop.finish(done)
+    return stops, curve
+
+
+def cross_validate(table: DataFrame, params: B.BoostParams, k: int = 2, seed: int = 42, patience: int | None = None,
+                   log_every: int | None = None, early_stopping: bool = True) -> TrainingResult:
     """Stratified k-fold training with out-of-fold predictions.
 
-    Gradient boosting stops early (patience ``DEFAULT_PATIENCE`` unless
-    given) when ``early_stopping`` is on; dropout boosting and forests never do.
+    Gradient boosting stops early (patience ``DEFAULT_PATIENCE`` unless given) when ``early_stopping`` is on; dropout
+    boosting and forests never do.
     """
-    if k < 2:
-        raise ValueError("at least two folds are needed")
     if params.boosting_type != "gbdt" or not early_stopping:
         patience = None
     elif patience is None:
         patience = DEFAULT_PATIENCE
     features = feature_columns(table)
-    slots = category_slots(mapping)
     folded = materialize(assign_folds(table, k=k, seed=seed))
-    numeric = [c for c in features if c not in slots]
-    results = []
-    for i in range(k):
-        train = folded.where(F.col("fold") != i)
-        fill = B.fill_values(train, numeric)
-        vec = B.assemble(folded.select(KEY, LABEL, "fold", *features).withColumn("_valid", F.col("fold") == i),
-                         features, slots, fill)
-        fold_params = replace(params, seed=params.seed + i)
-        model = B.new_model(fold_params, features, slots, fill)
+    training = B.Training(folded, fit_binning(folded, features, set(CATEGORY_COLUMNS) & set(features)), params, k, KEY, LABEL)
+    try:
         if params.boosting_type == "rf":
-            model = B.fit_forest(vec.where(~F.col("_valid")), fold_params, model, LABEL)
-            rounds_run, best_round, curve = params.rounds, None, []
+            training.forest()
+            stops, curve = None, []
         else:
-            model, rounds_run, best_round, curve = train_fold(spark, vec, fold_params, model, patience, log_every)
-        held_out = folded.where(F.col("fold") == i)
-        preds = model.predict(held_out, [KEY, LABEL, "fold"])
-        if model_dir:
-            save_fold(spark, model, mapping, os.path.join(model_dir, f"fold_{i}"))
-        results.append(FoldResult(i, model, preds, rounds_run, best_round, curve))
-
-    oof = results[0].predictions
-    for r in results[1:]:
-        oof = oof.unionByName(r.predictions)
-    oof = materialize(oof)
-    fold_m = M.group_metrics(M.ranked(oof, ["fold"]), ["fold"]).collect()
-    scores = {int(r["fold"]): r["metric"] for r in fold_m}
-    pooled = M.group_metrics(M.ranked(oof.withColumn("_all", F.lit(0)), ["_all"]), ["_all"]).first()["metric"]
-    if oof_csv:
-        write_csv(oof.select(KEY, LABEL, "prediction"), oof_csv)
-    return TrainingResult(name, params, k, results, oof, scores, pooled, model_dir, oof_csv)
-
-
-# --- persistence and registry ------------------------------------------------------------
-
-def save_fold(spark: SparkSession, model: B.TreeEnsemble, mapping, path: str) -> str:
-    """Save a fold's ensemble with its category dictionary and feature list."""
-    model.save(spark, os.path.join(path, "model"))
-    rows = [(c, v, int(code)) for c, m in mapping.items() for v, code in m.items()]
-    spark.createDataFrame(rows, "column string, value string, code int").write.mode("overwrite") \
-        .parquet(os.path.join(path, "dictionary"))
-    spark.createDataFrame([(json.dumps(model.features),)], "features string").coalesce(1) \
-        .write.mode("overwrite").text(os.path.join(path, "features"))
-    return path
-
+            stops, curve = _boost(training, params.rounds, patience, log_every)
+    finally:
+        training.close()
+    best = [s.best_round for s in stops] if stops else [None] * k
+    models = [training.ensemble(i, best[i]) for i in range(k)]
+    held_out = [m.predict(folded.where(F.col("fold") == i), [KEY, LABEL, "fold"]) for i, m in enumerate(models)]
+    oof = materialize(reduce(DataFrame.unionByName, held_out))
+    scored = M.group_metrics(M.ranked(oof, ["fold"]), ["fold"]).collect()
+    pooled = M.group_metrics(M.ranked(oof.withColumn("all", F.lit(0)), ["all"]), ["all"]).first()
+    return TrainingResult(models, oof, {r["fold"]: r["metric"] for r in scored}, pooled["metric"] if pooled else None,
+                          [s.rounds_run for s in stops] if stops else [params.rounds] * k, best, curve)
 
-def load_fold(spark: SparkSession, path: str):
-    """(model, category mapping) saved by ``save_fold``; no retraining."""
-    model = B.TreeEnsemble.load(spark, os.path.join(path, "model"))
-    mapping: dict = {}
-    for r in spark.read.parquet(os.path.join(path, "dictionary")).collect():
-        mapping.setdefault(r["column"], {})[r["value"]] = int(r["code"])
-    features = json.loads(spark.read.text(os.path.join(path, "features")).first()[0])
-    model.features = features
-    return model, mapping
 
+# --- model store ------------------------------------------------------------------------------
 
 def models_root(spark: SparkSession) -> str:
     return os.path.join(output_root(spark), "models")
 
 
-def load_named_model(spark: SparkSession, name: str, fold: int | None = None):
-    """(model, category mapping) of a model trained earlier: its last fold, or the given one."""
-    try:
-        record = spark.read.parquet(os.path.join(models_root(spark), "registry", name)).first()
-    except AnalysisException as missing:
-        raise ValueError(f"no model named {name!r} has been trained") from missing
-    if not record or not record["is_fitted"]:
+def model_folder(spark: SparkSession, name: str) -> str:
+    return os.path.join(models_root(spark), "models", name)
+
+
+def save_models(spark: SparkSession, models: list[Ensemble], dictionary: DataFrame, path: str) -> str:
+    """Write every fold's nodes, the feature list and the category dictionary, replacing earlier ones."""
+    nodes = pa.concat_tables([m.nodes.append_column("fold", pa.array([i] * len(m.nodes), pa.int32())) for i, m in enumerate(models)])
+    (spark.createDataFrame(nodes).repartition("fold").write.mode("overwrite").partitionBy("fold").parquet(os.path.join(path, "nodes")))
+    features = [(i, f, models[0].boosting_type) for i, f in enumerate(models[0].features)]
+    write_parquet(spark.createDataFrame(features, "place int, feature string, boosting_type string"), os.path.join(path, "features"))
+    write_parquet(dictionary, os.path.join(path, "dictionary"))
+    return path
+
+
+def stored_nodes(spark: SparkSession, path: str) -> DataFrame:
+    """The nodes of all folds of a stored model: ``fold`` and ``NODE_SCHEMA``."""
+    return spark.read.schema(f"{NODE_SCHEMA}, fold int").parquet(os.path.join(path, "nodes"))
+
+
+def load_model(spark: SparkSession, path: str, fold: int) -> tuple[Ensemble, DataFrame]:
+    """(model, category dictionary) of one fold.  A model's size depends on its trees, not on any data."""
+    nodes = stored_nodes(spark, path).where(F.col("fold") == fold).drop("fold").toArrow().sort_by([("tree", "ascending"), ("node", "ascending")])
+    features = spark.read.parquet(os.path.join(path, "features")).orderBy("place").collect()
+    return (Ensemble(nodes, [r["feature"] for r in features], features[0]["boosting_type"]),
+            spark.read.schema("column string, value string, code int").parquet(os.path.join(path, "dictionary")))
+
+
+def model_record(spark: SparkSession, name: str):
+    """The record of a fitted model; an unknown or unfitted name is an error."""
+    record = read_stored(spark, os.path.join(models_root(spark), "registry", name), RECORD_SCHEMA).first()
+    if not record:
+        raise ValueError(f"no model named {name!r} has been trained")
+    if not record["is_fitted"]:
         raise RuntimeError(f"the model {name!r} is not fitted")
-    fold = record["n_cv_fold"] - 1 if fold is None else fold
-    if not 0 <= fold < record["n_cv_fold"]:
+    return record
+
+
+def load_named_model(spark: SparkSession, name: str, fold: int | None = None) -> tuple[Ensemble, DataFrame]:
+    """(model, category dictionary) of a model trained earlier: its last fold, or the given one."""
+    folds = model_record(spark, name)["n_cv_fold"]
+    fold = folds - 1 if fold is None else fold
+    if not 0 <= fold < folds:
         raise ValueError(f"the model {name!r} has no fold {fold}")
-    return load_fold(spark, os.path.join(models_root(spark), name, "folds", f"fold_{fold}"))
-
-
-def record_model(spark: SparkSession, result: TrainingResult, num_boost_round: int) -> str:
-    """Mark a model as fitted with its pooled out-of-fold score (replacing earlier records)."""
-    path = os.path.join(models_root(spark), "registry", result.name)
-    row = [(result.name, "mllib", result.params.boosting_type, int(result.k), int(num_boost_round), True,
-            float(result.pooled_score) if result.pooled_score is not None else None,
-            _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))]
-    schema = ("model_name string, model_type string, boosting_type string, n_cv_fold int, num_boost_round int, "
-              "is_fitted boolean, oof_score double, trained_at timestamp")
-    write_parquet(spark.createDataFrame(row, schema), path)
-    return path
+    return load_model(spark, model_folder(spark, name), fold)
+
+
+def recorded_scores(spark: SparkSession) -> DataFrame:
+    """The scores of all models trained so far, by fold and, with fold null, pooled."""
+    return read_stored(spark, os.path.join(models_root(spark), "scores", "*"), SCORE_SCHEMA)
 
 
 def train_named_model(spark: SparkSession, fs: FeatureSet, name: str, boosting_type: str = "dart", k: int = 2,
-                      rounds: int = 10500, seed: int = 42, patience: int | None = None,
-                      log_every: int | None = None, **overrides) -> TrainingResult:
-    """The training entry point: folds, per-fold models saved under the model's
-    name (replacing earlier artifacts), the out-of-fold CSV and the registry record."""
+                      rounds: int = 10500, seed: int = 42, patience: int | None = None, in_catalog_sweep: bool = False,
+                      **overrides) -> TrainingResult:
+    """The training entry point: fold models, out-of-fold CSV, scores and record are stored under the model's name."""
     params = B.BoostParams(boosting_type=boosting_type, rounds=rounds, seed=seed, **overrides)
-    base = os.path.join(models_root(spark), name)
-    result = cross_validate(spark, fs.model_input(), fs.mapping, params, k=k, seed=seed, name=name,
-                            model_dir=os.path.join(base, "folds"), oof_csv=os.path.join(base, "oof_csv"),
-                            patience=patience, log_every=log_every)
-    report = [(name, int(f), float(s) if s is not None else None) for f, s in sorted(result.fold_scores.items())]
-    report.append((name, None, float(result.pooled_score) if result.pooled_score is not None else None))
-    write_parquet(spark.createDataFrame(report, SCORE_SCHEMA),
-                  os.path.join(base, "scores"))
-    record_model(spark, result, rounds)
+    result = cross_validate(fs.model_input(), params, k=k, seed=seed, patience=patience)
+    path = save_models(spark, result.models, fs.dictionary, model_folder(spark, name))
+    write_csv(result.oof.select(KEY, LABEL, "prediction"), os.path.join(path, "oof_csv"))
+    scores = [(name, fold, result.fold_scores.get(fold), in_catalog_sweep) for fold in range(k)]
+    write_parquet(spark.createDataFrame([*scores, (name, None, result.pooled_score, in_catalog_sweep)], SCORE_SCHEMA),
+                  os.path.join(models_root(spark), "scores", name))
+    now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    write_parquet(spark.createDataFrame([(name, "trees", params.boosting_type, k, rounds, True, result.pooled_score, now)], RECORD_SCHEMA),
+                  os.path.join(models_root(spark), "registry", name))
     return result
 
 
 # --- scoring ----------------------------------------------------------------------------
 
-def score_features(model: B.TreeEnsemble, scoring_input: DataFrame) -> DataFrame:
-    """customer_ID and probability of target 1 for every row of a scoring table."""
-    return model.predict(scoring_input, [KEY])
-
-
-def batch_score_to(spark: SparkSession, model: B.TreeEnsemble, mapping, features: DataFrame,
-                   csv_path: str, report_path: str | None = None) -> str:
+def batch_score_to(model: Ensemble, dictionary: DataFrame, features: DataFrame, csv_path: str, report_path: str) -> str:
     """Score a customer feature table and write the prediction CSV; returns its path."""
-    from riskloom.operators import encoding as E
-    from riskloom.plans.features import scoring_input
-    if not model.fitted:
-        raise RuntimeError("the model is not fitted")
-    if report_path:
-        write_parquet(E.unseen_values(features, mapping, CATEGORY_COLUMNS), report_path)
-    preds = score_features(model, scoring_input(features, mapping))
-    write_csv(preds.select(KEY, "prediction"), csv_path)
-    return csv_path
+    write_parquet(E.unseen_values(features, dictionary, CATEGORY_COLUMNS), report_path)
+    return write_csv(model.predict(scoring_input(features, dictionary), [KEY]), csv_path)
 
 
 def read_predictions(spark: SparkSession, path: str) -> DataFrame:

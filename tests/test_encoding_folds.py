@@ -16,21 +16,28 @@ def test_integer_codes_follow_numbers_and_null_comes_last(spark):
 
 def test_strict_encoding_names_the_unseen_value(spark):
     train = spark.createDataFrame([("a",), ("b",)], "s string")
-    mapping = E.collect_dictionary(E.fit_dictionary(train, ["s"]))
+    dictionary = E.fit_dictionary(train, ["s"])
     new = spark.createDataFrame([("a",), ("zz",)], "s string")
     with pytest.raises(Exception) as err:
-        E.encode(new, mapping, ["s"], strict=True).collect()
+        E.encode(new, dictionary, ["s"], strict=True).collect()
     assert "zz" in str(err.value) and "s" in str(err.value)
-    got = [r[0] for r in E.encode(new, mapping, ["s"], strict=False).collect()]
+    got = [r[0] for r in E.encode(new, dictionary, ["s"], strict=False).collect()]
     assert got == [0, E.RESERVED_CODE]
 
 
 def test_null_without_dictionary_entry_gets_reserved_code(spark):
-    mapping = E.collect_dictionary(E.fit_dictionary(spark.createDataFrame([("a",)], "s string"), ["s"]))
-    got = E.encode(spark.createDataFrame([(None,)], "s string"), mapping, ["s"], strict=False).first()[0]
+    dictionary = E.fit_dictionary(spark.createDataFrame([("a",)], "s string"), ["s"])
+    got = E.encode(spark.createDataFrame([(None,)], "s string"), dictionary, ["s"], strict=False).first()[0]
     assert got == E.RESERVED_CODE
 
 
+def test_dictionary_of_two_million_values(spark):
+    n = 2_000_000
+    table = spark.range(n).selectExpr("concat('v', lpad(id, 7, '0')) AS s", "id")
+    coded = E.encode(table.repartition(8), E.fit_dictionary(table, ["s"]), ["s"])
+    assert coded.where("s != id").isEmpty() and coded.count() == n
+
+
 @pytest.mark.parametrize("name", ["category_dictionary", "encode_categories", "encode_categories_reserved"])
 def test_matches_duckdb(spark, sf001, name):
     assert_same(getattr(FT, name)(spark, sf001), duck(sf001, getattr(FT, name.upper() + "_SQL")))

@@ -3,7 +3,6 @@
 import pytest
 
 from oracle import assert_same, duck
-from riskloom.operators.boosting import BoostParams, BoostingRun, new_model
 from riskloom.plans import ingest, modelling, statements
 from riskloom.sources.sinks import write_csv, run_folder
 from riskloom.plans.training import read_predictions
@@ -30,17 +29,3 @@ def test_keys_keep_their_white_space_in_csv(spark):
 
 def test_label_csv_matches_duckdb(spark, sf001):
     assert_same(ingest.label_csv_scan(spark, sf001), duck(sf001, ingest.LABEL_CSV_SCAN_SQL))
-
-
-def test_dropped_trees_span_all_ages():
-    import random
-    run = object.__new__(BoostingRun)
-    run.params, run.rng = BoostParams(skip_drop=0.0), random.Random(1)
-    run.model = new_model(run.params, ["x"], {}, {})
-    run.model.trees = [None] * 5000
-    dropped = [i for _ in range(20) for i in run._dropped()]
-    assert max(dropped) > 4500 and min(dropped) < 500
-
-
-def test_many_categories_get_their_own_bins():
-    assert new_model(BoostParams(), ["c"], {"c": 70}, {}).bins() == 71
