@@ -6,7 +6,9 @@ code generation; none is a Python UDF.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, functions as F, types as T
+import math
+
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 # Class weight of the rank metric: a non-default (target 0) counts 20 times.
 NEGATIVE_WEIGHT = 20
@@ -36,27 +38,45 @@ def with_nan_as_null(df, columns=None):
     return df.select(*out)
 
 
-def order_key(order_by: tuple[str, ...], schema: T.StructType) -> Column:
-    """A null-free struct that orders rows ascending with nulls first.
-
-    Dates and timestamps become integers (days, microseconds) and nulls the
-    smallest value of that integer type, so struct comparison gives exactly
-    the documented order without relying on null placement inside structs.
-    """
+def _order_parts(order_by: tuple[str, ...], schema: T.StructType) -> list[Column]:
+    """The ordering columns as integers (dates as days, timestamps as microseconds), nulls kept."""
     parts = []
     for name in order_by:
-        dt = schema[name].dataType
-        c = F.col(name)
+        dt, c = schema[name].dataType, F.col(name)
         if isinstance(dt, T.DateType):
-            v, lo = F.unix_date(c), F.lit(-(2 ** 31)).cast("int")
+            c = F.unix_date(c)
         elif isinstance(dt, (T.TimestampType, T.TimestampNTZType)):
-            v, lo = F.unix_micros(c.cast("timestamp")), F.lit(-(2 ** 63)).cast("long")
-        elif isinstance(dt, (T.IntegerType, T.ShortType, T.ByteType)):
-            v, lo = c.cast("int"), F.lit(-(2 ** 31)).cast("int")
-        else:
-            v, lo = c.cast("long"), F.lit(-(2 ** 63)).cast("long")
-        parts.append(F.coalesce(v, lo).alias(name))
-    return F.struct(*parts)
+            c = F.unix_micros(c.cast("timestamp"))
+        parts.append(c.cast("long"))
+    return parts
+
+
+def order_key(order_by: tuple[str, ...], schema: T.StructType) -> Column:
+    """A null-free struct that orders rows ascending with nulls first.
+
+    Nulls become the smallest integer, so struct comparison gives exactly the
+    documented order without relying on null placement inside structs.
+    """
+    lowest = F.lit(-(2 ** 63)).cast("long")
+    return F.struct(*[F.coalesce(c, lowest).alias(name) for name, c in zip(order_by, _order_parts(order_by, schema))])
+
+
+def packed_order_key(rows: DataFrame, order_by: tuple[str, ...]) -> Column:
+    """``order_key`` packed into one decimal, which hash aggregation can hold, or the struct if the values' ranges don't fit.
+
+    The ranges come from one aggregation over the ordering columns.
+    """
+    parts = _order_parts(order_by, rows.schema)
+    ranges = rows.agg(*[f(c) for c in parts for f in (F.min, F.max)]).first()
+    low = [0 if x is None else x for x in ranges[::2]]
+    sizes = [0 if x is None else x - a + 2 for a, x in zip(low, ranges[1::2])]  # place 0 is for nulls
+    if math.prod(max(n, 1) for n in sizes) >= 10 ** 37 or max(sizes) >= 2 ** 63:
+        return order_key(order_by, rows.schema)
+    key = F.lit(0).cast("decimal(38,0)")
+    for c, a, n in zip(parts, low, sizes):
+        place = F.coalesce(c - F.lit(a) + F.lit(1), F.lit(0).cast("long")).cast("decimal(38,0)")
+        key = (key * F.lit(max(n, 1)).cast("decimal(20,0)")).cast("decimal(38,0)") + place
+    return key.cast("decimal(38,0)")
 
 
 def utc_date(ts: Column) -> Column:

@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F, types as T
 
-from riskloom.functions.scalar import order_key, quote, with_nan_as_null
+from riskloom.functions.scalar import order_key, packed_order_key, quote, with_nan_as_null
 from riskloom.spec import PanelSpec
 
 NUMERIC_STATS = ("mean", "std", "min", "max", "last")
@@ -70,7 +70,7 @@ def statistics(rows: DataFrame, spec: PanelSpec) -> DataFrame:
     """
     panel = prepare_panel(rows, spec)
     # The ordering key is built once per row and shared by every max_by.
-    panel = panel.withColumn("_ord", order_key(spec.order_by, panel.schema))
+    panel = panel.withColumn("_ord", packed_order_key(panel, spec.order_by))
     ordk = F.col("_ord")
 
     aggs = []

@@ -56,11 +56,16 @@ def create_statement_store(current: DataFrame, path: str, n_buckets: int = STORE
     return store.write_store(current.withColumn("_deleted", F.lit(False)), path, "statement_id", n_buckets)
 
 
+def read_store(spark: SparkSession, path: str) -> DataFrame:
+    """All stored records with their schema, tombstones and bucket included; a store may hold no files yet."""
+    schema = card_statement_schema().add("_deleted", "boolean").add(store.BUCKET_COL, "integer")
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_statement_store(spark: SparkSession, path: str) -> DataFrame:
     """The live statements of a store: every stored record that is not a tombstone."""
     schema = card_statement_schema()
-    return (spark.read.parquet(path).where(~F.col("_deleted"))
-            .select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]))
+    return read_store(spark, path).where(~F.col("_deleted")).select(*schema.fieldNames())
 
 
 def merge_feed_into(spark: SparkSession, store_path: str, changes: DataFrame,
@@ -75,11 +80,9 @@ def merge_feed_into(spark: SparkSession, store_path: str, changes: DataFrame,
     bucket = store.bucket_of("statement_id", n_buckets)
     touched = sorted(r[0] for r in changes.select(bucket.alias("b")).distinct().collect())
     if touched:
-        schema = card_statement_schema()
-        stored = (spark.read.parquet(store_path).where(F.col(store.BUCKET_COL).isin(touched))
-                  .select(*[F.col(f.name).cast(f.dataType) for f in schema.fields], F.col("_deleted")))
+        stored = read_store(spark, store_path).where(F.col(store.BUCKET_COL).isin(touched)).drop(store.BUCKET_COL)
         merged = Q.merge_changes(stored, changes, keep_tombstones=True)
-        store.overwrite_buckets(spark, merged, store_path, "statement_id", n_buckets, touched)
+        store.overwrite_buckets(spark, merged, store_path, "statement_id", n_buckets)
     return read_statement_store(spark, store_path)
 
 
@@ -107,17 +110,28 @@ def label_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
                             os.path.join(out, "labels"), os.path.join(out, "conflicts"))
 
 
+def parse_label_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(labels, malformed) of CSV lines (file_name, line); header lines are neither."""
+    lines = lines.where(F.col("line") != LABEL_CSV_HEADER)
+    part = lambda i: F.regexp_extract("line", LABEL_CSV_PATTERN, i)
+    is_label = F.col("line").rlike(LABEL_CSV_PATTERN)
+    return (lines.where(is_label).select(F.concat(part(1), part(2)).alias("customer_ID"), part(3).cast("int").alias("target")),
+            lines.where(~is_label))
+
+
+def read_label_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """(labels, malformed) of label CSV files on storage: one file, a folder or a pattern."""
+    return parse_label_lines(spark.read.schema("line string").text(path).select(F.col("_metadata.file_path").alias("file_name"), "line"))
+
+
 def label_csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compare labels delivered as CSV lines with the stored labels, per customer and target.
 
     Malformed lines go to a quarantine table with the name of their file.
     """
-    lines = read_named(spark, tables_dir, "label_csv_lines").where(f"line != '{LABEL_CSV_HEADER}'")
-    part = lambda i: F.regexp_extract("line", LABEL_CSV_PATTERN, i)
-    is_label = F.col("line").rlike(LABEL_CSV_PATTERN)
-    write_parquet(lines.where(~is_label), os.path.join(run_folder(spark, "label_csv_scan"), "quarantine"))
-    delivered = lines.where(is_label).select(F.concat(part(1), part(2)).alias("customer_ID"), part(3).cast("int").alias("target"),
-                                             F.lit(1).alias("csv"), F.lit(0).alias("table"))
+    labels, malformed = parse_label_lines(read_named(spark, tables_dir, "label_csv_lines"))
+    write_parquet(malformed, os.path.join(run_folder(spark, "label_csv_scan"), "quarantine"))
+    delivered = labels.select("*", F.lit(1).alias("csv"), F.lit(0).alias("table"))
     stored = read_labels(spark, tables_dir).select("customer_ID", "target", F.lit(0).alias("csv"), F.lit(1).alias("table"))
     return (delivered.unionByName(stored).groupBy("customer_ID", "target")
             .agg(F.sum("csv").alias("csv_rows"), F.sum("table").alias("table_rows")))
