@@ -113,13 +113,15 @@ def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int, knapsack: int
 
 
 def _fit_source(table: pa.Table) -> pa.Table:
+    table = table.sort_by("size")
     sizes, counts = table["size"].to_numpy(), table["documents"].to_numpy()
     whole, target = table["source_size"][0].as_py(), table["target"][0].as_py()
     passes = int(target // whole) if whole else 0
     extra, some = np.zeros(len(sizes), np.int64), sizes > 0
     extra[some] = fit_budget(sizes[some], counts[some], round(target - passes * whole))
     return pa.table({"source": table["source"], "size": table["size"], "source_size": table["source_size"],
-                     "target": table["target"], "passes": pa.array([passes] * len(sizes), pa.int64()), "extra": extra})
+                     "target": table["target"], "passes": pa.array([passes] * len(sizes), pa.int64()), "extra": extra,
+                     "shorter": np.cumsum(counts) - counts})
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[int], most: int = 3, seed: int = 42, key: str = "doc_id",
@@ -138,10 +140,11 @@ def mix_sources(docs: DataFrame, weights: Sequence[int], most: int = 3, seed: in
     targets = source_targets(sizes, weights, most).withColumnRenamed("source", "of")
     # One row for each length: a source's group grows with its longest document, not with its number of documents.
     fitted = (lengths.join(targets, F.col("source").eqNullSafe(F.col("of"))).drop("of").groupBy("source")
-              .applyInArrow(_fit_source, "source string, size long, source_size long, target double, passes long, extra long"))
+              .applyInArrow(_fit_source, "source string, size long, source_size long, target double, passes long, extra long, "
+                              "shorter long"))
     fitted = staged(fitted, "source_mix_lengths").withColumnsRenamed({"source": "of", "size": "length"})
-    ranked = ranked_running_totals(sized, ["source", "size"], [F.xxhash64(F.lit(seed), "id"), F.col("id")], {})
+    ranked = ranked_running_totals(sized, ["source"], [F.col("size"), F.xxhash64(F.lit(seed), "id"), F.col("id")], {})
     chosen = ranked.join(fitted, F.col("source").eqNullSafe(F.col("of")) & (F.col("size") == F.col("length")))
-    times = F.col("passes") + (F.col("rank") <= F.col("extra")).cast("long")
+    times = F.col("passes") + (F.col("rank") - F.col("shorter") <= F.col("extra")).cast("long")
     return chosen.select(F.col("id").alias(key), "size", "source_size", "target", times.alias("times"),
                          (times * F.col("size")).alias("taken"))
