@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from html import unescape
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -75,20 +76,46 @@ def is_hidden(tag: str, attributes: str) -> bool:
             and any(name.lower() == "hidden" for name, _ in ATTRIBUTE.findall(attributes)))
 
 
-def text_blocks(html: str) -> list[tuple[str, list[tuple[int, str]], str]]:
-    """(path of tags, enclosing elements as (number, tag), text) for each block outside noise, in page order."""
+class TagPath:
+    """A path of tags from the root, made once for each parent and tag, so that depth costs nothing."""
+
+    __slots__ = ("tag", "in_article", "below")
+
+    def __init__(self, tag: str, in_article: bool = False):
+        self.tag, self.in_article, self.below = tag, in_article or tag in ARTICLE, {}
+
+    def child(self, tag: str) -> TagPath:
+        if tag not in self.below:
+            self.below[tag] = TagPath(tag, self.in_article)
+        return self.below[tag]
+
+
+class Element(NamedTuple):
+    """An open element: its state, its path without inline tags and the number of the innermost container."""
+
+    number: int
+    tag: str
+    state: int
+    in_article: bool
+    path: TagPath
+    container: int
+
+
+def text_blocks(html: str) -> list[tuple[TagPath, int, str]]:
+    """(path of tags, number of the innermost container, text) for each block outside noise, in page order."""
     blocks, wrappers = read_blocks(html, set())
     return read_blocks(html, wrappers)[0] if wrappers else blocks
 
 
-def read_blocks(html: str, wrappers: set[int]) -> tuple[list[tuple[str, list[tuple[int, str]], str]], set[int]]:
+def read_blocks(html: str, wrappers: set[int]) -> tuple[list[tuple[TagPath, int, str]], set[int]]:
     """The blocks, and the numbers of elements that are marked as noise but wrap the page's text.
 
     Those hold most of the text, or most of that in articles.  Where the mark
     speaks of readers' comments, they hold the page's title or main element too.
     Marks on the given ``wrappers`` are ignored.
     """
-    stack = [(0, "#page", CONTENT)]
+    stack = [Element(0, "#page", CONTENT, False, TagPath("#page"), 0)]
+    depths: dict[str, list[int]] = defaultdict(list)  # where each tag is open
     blocks, parts, made, at = [], [], 0, 0
     # characters of all text, of that outside noise tags, of that in articles; titles and main elements
     seen = [0, 0, 0, 0]
@@ -99,25 +126,21 @@ def read_blocks(html: str, wrappers: set[int]) -> tuple[list[tuple[str, list[tup
         text = " ".join("".join(parts).split())
         parts.clear()
         if text:
-            blocks.append(("/".join(tag for _, tag, _ in stack if tag not in INLINE),
-                           [(n, tag) for n, tag, _ in stack if tag in CONTAINERS], text))
+            blocks.append((stack[-1].path, stack[-1].container, text))
 
     def close(depth: int) -> None:
-        if any(tag not in INLINE for _, tag, _ in stack[depth:]):
+        if any(element.tag not in INLINE for element in stack[depth:]):
             end_block()
-        for number, _, _ in stack[depth:]:
-            if number in marked:
-                readers, before = marked.pop(number)
-                held.append((number, readers, [x - y for x, y in zip(seen, before)]))
+        for element in stack[depth:]:
+            depths[element.tag].pop()
+            if element.number in marked:
+                readers, before = marked.pop(element.number)
+                held.append((element.number, readers, [x - y for x, y in zip(seen, before)]))
         del stack[depth:]
 
     def innermost(tags: set[str], within: set[str]) -> int | None:
-        for depth in range(len(stack) - 1, 0, -1):
-            if stack[depth][1] in tags:
-                return depth
-            if stack[depth][1] in within:
-                return None
-        return None
+        found, border = (max((depths[tag][-1] for tag in of if depths.get(tag)), default=0) for of in (tags, within))
+        return found if found and found >= border else None
 
     while at < len(html):
         found = TOKEN.search(html, at)
@@ -125,16 +148,16 @@ def read_blocks(html: str, wrappers: set[int]) -> tuple[list[tuple[str, list[tup
         if stop > at:
             size = len(html[at:stop].strip())
             seen[0] += size
-            if stack[-1][2] != NOISE_TAG:
+            if stack[-1].state != NOISE_TAG:
                 seen[1] += size
-                seen[2] += size if any(t in ARTICLE for _, t, _ in stack) else 0
-            if stack[-1][2] == CONTENT:
+                seen[2] += size if stack[-1].in_article else 0
+            if stack[-1].state == CONTENT:
                 parts.append(unescape(html[at:stop]))
         if not found:
             break
         at = found.end()
         if not found[2]:
-            if found[0].startswith("<![CDATA[") and stack[-1][2] == CONTENT:
+            if found[0].startswith("<![CDATA[") and stack[-1].state == CONTENT:
                 parts.append(found[0][9:].removesuffix("]]>"))
             continue
         tag = found[2].lower()
@@ -156,14 +179,17 @@ def read_blocks(html: str, wrappers: set[int]) -> tuple[list[tuple[str, list[tup
             end_block()
         if tag not in VOID and not found[0].endswith("/>"):
             made += 1
-            inside_article = any(t in ARTICLE for _, t, _ in stack)
+            above = stack[-1]
+            inside_article = above.in_article
             words = noise_words(tag, found[3], inside_article)
             if words:
                 marked[made] = (not READER_WORDS.isdisjoint(words), list(seen))
             seen[3] += tag in ("h1", "main")
             own = (NOISE_TAG if tag in NOISE or tag == "header" and not inside_article or is_hidden(tag, found[3])
                    else MARKED if words and made not in wrappers else CONTENT)
-            stack.append((made, tag, max(own, stack[-1][2])))
+            depths[tag].append(len(stack))
+            stack.append(Element(made, tag, max(own, above.state), inside_article or tag in ARTICLE,
+                                 above.path if tag in INLINE else above.path.child(tag), made if tag in CONTAINERS else above.container))
     close(1)
     end_block()
     return blocks, {number for number, readers, (text, _, article, titles) in held
@@ -182,11 +208,11 @@ def main_text(html: str | None) -> str:
         marks[path] += len(PUNCTUATION.findall(text))
     fused = np.array([length[p] / nodes[p] * (1 + marks[p] / nodes[p]) for p, _, _ in blocks])
     around = np.convolve(np.pad(fused, 1, mode="edge"), [0.25, 0.5, 0.25], mode="valid")
-    smooth: dict[str, float] = defaultdict(float)
+    smooth: dict[TagPath, float] = defaultdict(float)
     for (path, _, _), value in zip(blocks, around.tolist()):
         smooth[path] += value / nodes[path]
     for path in smooth:
-        if ARTICLE.intersection(path.split("/")):
+        if path.in_article:
             smooth[path] *= ARTICLE_WEIGHT
     size = np.array([len(text) for _, _, text in blocks])
     least = THRESHOLD * float(np.average([smooth[p] for p, _, _ in blocks], weights=size))
@@ -194,19 +220,19 @@ def main_text(html: str | None) -> str:
     return " ".join(text for (_, _, text), own in zip(blocks, kept) if own)
 
 
-def with_neighbours(blocks: list[tuple[str, list[tuple[int, str]], str]], content: list[bool]) -> list[bool]:
+def with_neighbours(blocks: list[tuple[TagPath, int, str]], content: list[bool]) -> list[bool]:
     """Which blocks belong to the article, given those that are content by their paths.
 
     Everything between two content blocks of one container belongs to it.  From
     each content block on, in both directions, so do blocks of its container
     and sentences in others, and headings in front of any of these.
     """
-    kept, home = list(content), [elements[-1][0] for _, elements, _ in blocks]
+    kept, home = list(content), [container for _, container, _ in blocks]
     chosen = [i for i, own in enumerate(content) if own]
     for i, j in zip(chosen, chosen[1:]):
         if home[i] == home[j]:
             kept[i:j] = [True] * (j - i)
-    headings = [bool(HEADING.fullmatch(path.rsplit("/", 1)[-1])) for path, _, _ in blocks]
+    headings = [bool(HEADING.fullmatch(path.tag)) for path, _, _ in blocks]
     for order in (range(len(blocks)), range(len(blocks) - 1, -1, -1)):
         near, reached = None, False
         for i in order:

@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -237,3 +238,10 @@ def test_documents_with_doubtful_words_are_ranked_and_marked(spark):
     got = [r["toxicity"] for r in toxicity.score_toxicity(docs, toxicity.Field(weights, np.zeros((2, 2)))).orderBy("id").collect()]
     assert 0 < got[0]["score"] < got[1]["score"] < got[2]["score"] < got[3]["score"]
     assert [len(r["spans"]) for r in got] == [0, 1, 1, 2]
+
+
+def test_deeply_nested_pages_take_linear_time():
+    began = time.process_time()
+    found = html_text.main_text("<div>word " * 100_000 + "</b></div>" * 100_000)
+    assert set(found.split()) <= {"word"}
+    assert time.process_time() - began < 20  # about 2 s; searching all open elements at each tag would take hours
