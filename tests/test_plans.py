@@ -31,3 +31,8 @@ def test_scan_prunes_columns(spark, sf0001):
     plan = _plan(I.label_coverage(spark, sf0001))
     scans = [line for line in plan.splitlines() if "card_statements" in line and "FileScan" in line]
     assert scans and all("ReadSchema: struct<customer_ID:string>" in line for line in scans)
+
+
+def test_numeric_profile_hashes_its_aggregates(spark, sf0001):
+    plan = _plan(S.numeric_profile(spark, sf0001))
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
