@@ -11,7 +11,6 @@ rows of one array, and each step merges one pair in every row.
 from __future__ import annotations
 
 import base64
-from array import array
 from collections.abc import Callable
 
 import numpy as np
