@@ -30,24 +30,15 @@ from riskloom.llm.shared import slices, staged, words_of
 FREQUENT_ONE_IN = 1 << 20
 #: Distinct words that a task counts before it passes them on.
 COUNTED_WORDS = 300_000
+#: Bytes of words that are read together.
+BYTES_AT_ONCE = 1 << 20
+#: Flattens the likelihoods of the first pieces of a vocabulary.
+RANK_SHIFT = 10.0
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 #: Marks the end of a text; no word is empty.
 END = ""
 
 
-def vocabulary_pieces(model: bytes) -> list[bytes]:
-    """The pieces of a sentencepiece model in the order of their scores, in lower case, then all single bytes.
-
-    A piece that starts a word begins with a space.
-    """
-    vocabulary = sentencepiece.SentencePieceProcessor(model_proto=model)
-    scored = [(-vocabulary.get_score(i), vocabulary.id_to_piece(i)) for i in range(vocabulary.get_piece_size())
-              if not (vocabulary.is_control(i) or vocabulary.is_unknown(i) or vocabulary.is_byte(i))]
-    pieces = [p.replace("▁", " ").encode().lower() for _, p in sorted(scored)]
-    return list(dict.fromkeys([*(p for p in pieces if p and b" " not in p[1:]),
-                               *(bytes([b]) for b in range(256))]))
-
-
 @dataclass
 class Lattice:
     """Pieces with their log probabilities."""
@@ -68,59 +59,93 @@ class Lattice:
         self.seen = np.zeros(1 << 20, bool)  # by the upper bits of a key; most strings are no piece and end here
         self.seen[keys >> np.uint64(44)] = True
 
-    def arcs(self, letters: np.ndarray) -> list[tuple[int, int, np.ndarray, np.ndarray]]:
-        """(start, stop, words, pieces) for words of one length, given as bytes (words, length), by start and stop."""
-        size, found = letters.shape[1], []
-        for start in range(size):
-            keys = np.zeros(len(letters), np.uint64)
-            for stop in range(start + 1, min(size, start + self.longest) + 1):
-                keys = (keys + letters[:, stop - 1] + np.uint64(1)) * MULTIPLIER
-                own = np.flatnonzero(self.seen[keys >> np.uint64(44)])
-                at = np.minimum(np.searchsorted(self.keys, keys[own]), len(self.keys) - 1)
-                real = self.keys[at] == keys[own]
-                if real.any():
-                    found.append((start, stop, own[real], self.order[at[real]]))
-        return found
-
-    def forward(self, size: int, arcs: list, rows: int) -> np.ndarray:
-        """Log probability (size + 1, rows) of reaching each place by any segmentation."""
-        ahead = np.full((size + 1, rows), -np.inf)
-        ahead[0] = 0
-        for start, stop, own, piece in arcs:  # all arcs into a place come before those out of it
-            ahead[stop, own] = np.logaddexp(ahead[stop, own], ahead[start, own] + self.log_p[piece])
-        return ahead
-
-    def by_length(self, words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Places in ``words``, and bytes with a space in front, of up to 20,000 words of one length at a time."""
-        lengths = np.array([len(w) for w in words])
-        for size in np.unique(lengths):
-            own = np.flatnonzero(lengths == size)
-            for at in range(0, len(own), 20_000):
-                part = own[at:at + 20_000]
-                data = np.frombuffer(b"".join(b" " + words[i] for i in part), np.uint8)
-                yield part, data.reshape(len(part), size + 1).astype(np.uint64)
+    def arcs(self, letters: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(start, stop, piece) of every piece found in ``letters``; ``left`` counts the bytes to the end of the word."""
+        found, start, keys = [], np.flatnonzero(left), np.zeros(np.count_nonzero(left), np.uint64)
+        for size in range(1, self.longest + 1):
+            inside = left[start] >= size
+            start, keys = start[inside], keys[inside]
+            keys = (keys + letters[start + size - 1] + np.uint64(1)) * MULTIPLIER
+            own = np.flatnonzero(self.seen[keys >> np.uint64(44)])
+            at = np.minimum(np.searchsorted(self.keys, keys[own]), len(self.keys) - 1)
+            own, at = own[self.keys[at] == keys[own]], at[self.keys[at] == keys[own]]
+            found.append((start[own], start[own] + size, self.order[at]))
+        return tuple(np.concatenate(parts) for parts in zip(*found))
+
+    def batches(self, words: list[bytes]) -> Iterator[np.ndarray]:
+        """Places in ``words``, short words first, of about ``BYTES_AT_ONCE`` bytes at a time."""
+        sizes = np.array([len(w) + 1 for w in words], np.int64)
+        order = np.argsort(sizes, kind="stable")
+        if words:
+            yield from np.split(order, np.flatnonzero(np.diff(np.cumsum(sizes[order]) // BYTES_AT_ONCE)) + 1)
+
+    def read(self, words: list[bytes], backward: bool = False) -> tuple[np.ndarray, np.ndarray]:
+        """Log probability of each word, summed over all segmentations, and how often they use each piece on average.
+
+        Words of any lengths are laid end to end and read one place of all words at a time, so the time grows with
+        the bytes and not with the number of different lengths.  The use of pieces needs ``backward``.
+        """
+        sizes = np.array([len(w) + 1 for w in words], np.int64)
+        letters = np.frombuffer(b"".join(b" " + w + b" " for w in words), np.uint8).astype(np.uint64)
+        ends = np.cumsum(sizes + 1) - 1  # the place behind each word's last byte
+        left = np.repeat(ends, sizes + 1) - np.arange(len(letters))
+        done = np.repeat(sizes, sizes + 1) - left
+        start, stop, piece = self.arcs(letters, left)
+        gain = self.log_p[piece]
+        ahead = sum_paths(ends - sizes, start, stop, gain, done)
+        used = np.zeros(len(self.pieces))
+        if backward:
+            back = sum_paths(ends, stop, start, gain, left)
+            used = np.bincount(piece, np.exp(ahead[start] + gain + back[stop] - ahead[start + left[start]]), len(used))
+        return ahead[ends], used
 
     def log_words(self, words: list[bytes]) -> np.ndarray:
         """The marginal log probability of each word over all its segmentations."""
         out = np.zeros(len(words))
-        for own, letters in self.by_length(words):
-            out[own] = self.forward(letters.shape[1], self.arcs(letters), len(own))[-1]
+        for part in self.batches(words):
+            out[part] = self.read([words[i] for i in part])[0]
         return out
 
     def expected(self, words: list[bytes]) -> np.ndarray:
         """How often each piece is used in ``words``, over all segmentations by their probability."""
-        used = np.zeros(len(self.pieces))
-        for own, letters in self.by_length(words):
-            size, arcs = letters.shape[1], self.arcs(letters)
-            ahead = self.forward(size, arcs, len(own))
-            back = np.full((size + 1, len(own)), -np.inf)
-            back[size] = 0
-            for start, stop, has, piece in reversed(arcs):
-                back[start, has] = np.logaddexp(back[start, has], self.log_p[piece] + back[stop, has])
-            for start, stop, has, piece in arcs:
-                share = np.exp(ahead[start, has] + self.log_p[piece] + back[stop, has] - ahead[size, has])
-                used += np.bincount(piece, share, len(used))
-        return used
+        return sum((self.read([words[i] for i in part], backward=True)[1] for part in self.batches(words)),
+                   np.zeros(len(self.pieces)))
+
+
+def vocabulary_lattice(model: bytes) -> Lattice:
+    """The lattice of a sentencepiece model, in lower case; a piece that starts a word begins with a space.
+
+    Scores of such a model fall by one from piece to piece, so by Zipf's law a piece is as likely as its score
+    is close to zero.  Pieces that differ by case alone add up.  All single bytes are pieces as well.
+    """
+    vocabulary = sentencepiece.SentencePieceProcessor(model_proto=model)
+    size = vocabulary.get_piece_size()
+    weights = {bytes([b]): 1 / (size + RANK_SHIFT) for b in range(256)}
+    for i in range(size):
+        piece = vocabulary.id_to_piece(i).replace("▁", " ").encode().lower()
+        if not (vocabulary.is_control(i) or vocabulary.is_unknown(i) or vocabulary.is_byte(i)) and b" " not in piece[1:]:
+            weights[piece] = weights.get(piece, 0) + 1 / (RANK_SHIFT - vocabulary.get_score(i))
+    values = np.array(list(weights.values()))
+    return Lattice(list(weights), np.log(values / values.sum()))
+
+
+def sum_paths(origins: np.ndarray, source: np.ndarray, into: np.ndarray, gain: np.ndarray, depth: np.ndarray) -> np.ndarray:
+    """Log of the summed probability of all paths from the origins to each place.
+
+    Arcs lead from ``source`` to a place ``into`` of greater ``depth``; places of one depth are done together.
+    """
+    order = np.lexsort((into, depth[into]))
+    source, into, gain = source[order], into[order], gain[order]
+    first = np.flatnonzero(np.r_[True, into[1:] != into[:-1]])  # the first arc into each place
+    place = into[first]
+    levels = np.flatnonzero(np.r_[True, np.diff(depth[place]) > 0, True]).tolist()
+    first = np.r_[first, len(into)]
+    total = np.full(len(depth), -np.inf)
+    total[origins] = 0
+    for low, high in zip(levels[:-1], levels[1:]):
+        a, b = first[low], first[high]
+        total[place[low:high]] = np.logaddexp.reduceat(total[source[a:b]] + gain[a:b], first[low:high] - a)
+    return total
 
 
 def earlier_occurrences(keys: np.ndarray) -> np.ndarray:
@@ -165,16 +190,14 @@ def count_words(docs: DataFrame, classes: list[str]) -> DataFrame:
                  .cast("array<long>").alias("by_class")))
 
 
-def fit_pieces(words: DataFrame, pieces: list[bytes], passes: int = 3) -> Lattice:
-    """Probabilities of the pieces from all distinct training words by expectation maximisation.
+def adapt_pieces(words: DataFrame, vocabulary: Lattice, passes: int = 3, prior: float = 1000.0) -> Lattice:
+    """Fit the pieces' probabilities to the distinct training words by expectation maximisation.
 
-    The order of the vocabulary's scores gives the first guess.  Each pass
-    returns one number for each piece and task.
+    The vocabulary's own probabilities are the first guess and weigh as much as ``prior`` uses of pieces
+    throughout.  Each pass returns one number for each piece and task.
     """
-    weights = 1.0 / (np.arange(len(pieces)) + 10.0)
+    known, lattice = prior * np.exp(vocabulary.log_p), vocabulary
     for _ in range(passes):
-        lattice = Lattice(pieces, np.log(weights / weights.sum()))
-
         def expect(batches: Iterator[pa.RecordBatch], lattice: Lattice = lattice) -> Iterator[pa.RecordBatch]:
             used = np.zeros(len(lattice.pieces))
             for batch in batches:
@@ -184,9 +207,10 @@ def fit_pieces(words: DataFrame, pieces: list[bytes], passes: int = 3) -> Lattic
 
         found = (words.where("total > 0 AND word != ''").select("word").mapInArrow(expect, "piece long, used double")
                  .groupBy("piece").agg(F.sum("used").alias("used")).toPandas())
-        weights = np.full(len(pieces), 1e-3)
+        weights = known.copy()
         weights[found["piece"]] += found["used"]
-    return Lattice(pieces, np.log(weights / weights.sum()))
+        lattice = Lattice(vocabulary.pieces, np.log(weights / weights.sum()))
+    return lattice
 
 
 def score_texts(docs: DataFrame, training: Column, vocabulary: bytes, key: str = "doc_id", text: str = "text",
@@ -207,7 +231,7 @@ def score_texts(docs: DataFrame, training: Column, vocabulary: bytes, key: str =
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"), F.col(lang).cast("string").alias("lang"), F.coalesce(training, F.lit(False)).alias("training"))
     classes = sorted(r["lang"] for r in rows.where("training AND lang IS NOT NULL").select("lang").distinct().collect())
     words = staged(count_words(rows, classes), "word_counts")
-    lattice = fit_pieces(words, vocabulary_pieces(vocabulary))
+    lattice = adapt_pieces(words, vocabulary_lattice(vocabulary))
 
     # tokens, distinct tokens, and how many of those came once and twice: for all, then for each language
     per = lambda c: [F.sum(c), F.count_if(c > 0), F.count_if(c == 1), F.count_if(c == 2)]

@@ -108,8 +108,8 @@ def test_likelihood(spark, docs, corpus):
 
 
 def test_likelihood_of_a_long_unseen_word(spark, docs, monkeypatch):
-    fitted, fit = [], lattice_lm.fit_pieces
-    monkeypatch.setattr(lattice_lm, "fit_pieces", lambda *a: fitted.append(fit(*a)) or fitted[0])
+    fitted, fit = [], lattice_lm.adapt_pieces
+    monkeypatch.setattr(lattice_lm, "adapt_pieces", lambda *a: fitted.append(fit(*a)) or fitted[0])
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
         vocabulary = f.read()
     word = "".join(random.Random(1).choices("abcdefgh", k=10_000))
@@ -154,12 +154,38 @@ def test_lattice_adds_up_all_segmentations():
     assert math.isclose(lattice.expected([b"ab"]) @ [len(p) for p in pieces], 3)
 
 
-def test_lattice_has_pieces_of_any_length():
+@pytest.fixture(scope="module")
+def vocabulary_lattice():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
-        pieces = lattice_lm.vocabulary_pieces(f.read())
-    longest = max(pieces, key=len)
-    lattice = lattice_lm.Lattice(pieces, np.full(len(pieces), -10.0))
-    assert len(longest) > 16 and lattice.log_words([longest[1:]])[0] >= -10
+        return lattice_lm.vocabulary_lattice(f.read())
+
+
+def test_lattice_has_pieces_of_any_length(vocabulary_lattice):
+    longest = max((p for p in vocabulary_lattice.pieces if p.startswith(b" ")), key=len)
+    own = vocabulary_lattice.log_p[vocabulary_lattice.pieces.index(longest)]
+    assert len(longest) > 16 and vocabulary_lattice.log_words([longest[1:]])[0] >= own
+
+
+def test_words_of_mixed_lengths_match_a_plain_recursion(vocabulary_lattice, monkeypatch):
+    monkeypatch.setattr(lattice_lm, "BYTES_AT_ONCE", 700)
+    log_p = dict(zip(vocabulary_lattice.pieces, vocabulary_lattice.log_p.tolist()))
+    rng = random.Random(2)
+    words = [b"", *("".join(rng.choices("thereéäмир监梦", k=rng.randint(1, 60))).encode() for _ in range(100))]
+    for word, got in zip(words, vocabulary_lattice.log_words(words)):
+        data, ahead = b" " + word, [1.0]
+        for stop in range(1, len(data) + 1):  # scaled at each place so that long words don't vanish
+            ahead.append(sum(ahead[at] * math.exp(log_p[data[at:stop]] + 9 * (stop - at))
+                             for at in range(max(0, stop - 60), stop) if data[at:stop] in log_p))
+        assert math.isclose(got, math.log(ahead[-1]) - 9 * len(data), rel_tol=1e-9)
+
+
+def test_text_without_spaces_is_read_at_once(vocabulary_lattice):
+    """A thousand made-up sentences without spaces take about half a second; one by one they would take minutes."""
+    rng = random.Random(5)
+    sentences = ["".join(chr(rng.randint(0x4E00, 0x9FA5)) for _ in range(rng.randint(100, 160))).encode() for _ in range(1000)]
+    began = time.perf_counter()
+    assert (vocabulary_lattice.log_words(sentences) < -100).all()
+    assert time.perf_counter() - began < 5
 
 
 def test_quality_rules_and_ratio(spark):
