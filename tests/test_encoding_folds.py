@@ -69,3 +69,19 @@ def test_stratified_folds_on_training_rows(spark, sf001):
     out = FT.stratified_folds(spark, sf001)
     assert out.count() == FT.training_features(spark, sf001).count()
     assert set(r[0] for r in out.select("fold").distinct().collect()) == {0, 1}
+
+
+def test_joins_of_codes_stay_narrow(spark):
+    """Joins copy every column of their rows, so a wide table must not go through them column by column."""
+    table = spark.range(3).selectExpr("cast(id AS string) AS c", "cast(id % 2 AS string) AS d", *[f"id + {i} AS x{i}" for i in range(150)])
+    dictionary = E.fit_dictionary(table, ["c", "d"])
+    coded = E.encode(table, dictionary, ["c", "d"])
+    assert coded.columns == table.columns
+    assert sorted((r["c"], r["d"], r["x149"]) for r in coded.collect()) == [(0, 0, 149), (1, 1, 150), (2, 0, 151)]
+    plans, widths = [coded._jdf.queryExecution().optimizedPlan()], []
+    while plans:
+        plan = plans.pop()
+        if plan.nodeName() == "Join":
+            widths.append(plan.output().size())
+        plans += [plan.children().apply(i) for i in range(plan.children().size())]
+    assert widths and max(widths) < 10
