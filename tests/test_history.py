@@ -95,3 +95,32 @@ def test_odd_tables_run(spark, odd):
     df = S.numeric_profile(spark, odd)
     assert df.count() > 0
     assert df.where(F.col("customer_ID").isNull()).count() == 0
+
+
+def test_parts_of_large_entities_merge(spark):
+    rows = [("a", i % 7, None if i % 5 == 0 else float(i * i % 11), None if i % 4 == 0 else "xyz"[i % 3]) for i in range(60)]
+    rows += [("b", 1, 2.5, "x"), ("c", 1, None, None), ("c", 2, 0.1, None), *[("d", i, 0.1, "y") for i in range(9)]]
+    panel = spark.createDataFrame([(k, i, v, c) for i, (k, _, v, c) in enumerate(rows)], "k string, o int, v double, c string")
+    whole = {r["k"]: r.asDict() for r in H.entity_history(panel, SMALL).collect()}
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        for large in (0, 5, 10):
+            parts = {r["k"]: r.asDict() for r in H.entity_history(panel, SMALL, large=large).collect()}
+            assert parts.keys() == whole.keys()
+            for k, want in whole.items():
+                assert parts[k] == {c: pytest.approx(v) if isinstance(v, float) else v for c, v in want.items()}
+            assert parts["d"]["v_std"] == 0
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_history_up_to_each_date(spark):
+    rows = [("a", 3, 1.0, "x", "2024-03-01"), ("a", 1, 2.0, "y", "2024-01-01"), ("a", 2, 4.0, "y", "2024-03-01"),
+            ("a", 4, None, None, "2024-02-01"), ("b", 1, 5.0, "x", "2024-02-01")]
+    panel = spark.createDataFrame(rows, "k string, o int, v double, c string, day string").withColumn("day", F.col("day").cast("date"))
+    for large in (100, 1):
+        got = {(r["k"], str(r["day"])): r.asDict() for r in H.entity_history(panel, SMALL, at="day", large=large).collect()}
+        for (k, day), found in got.items():
+            want = H.entity_history(panel.where((F.col("k") == k) & (F.col("day") <= day)), SMALL).first().asDict()
+            assert {c: found[c] for c in want} == {c: pytest.approx(v) if isinstance(v, float) else v for c, v in want.items()}
+        assert {("a", "2024-01-01"), ("a", "2024-02-01"), ("a", "2024-03-01"), ("b", "2024-02-01")} == set(got)
