@@ -48,7 +48,7 @@ def statement_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def current_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The newest valid version of every statement record."""
-    return Q.latest_versions(Q.valid_statements(read_statements(spark, tables_dir)))
+    return Q.latest_versions(Q.valid_rows(read_statements(spark, tables_dir)))
 
 
 def create_statement_store(current: DataFrame, path: str, n_buckets: int = STORE_BUCKETS) -> str:
@@ -81,7 +81,7 @@ def merge_feed_into(spark: SparkSession, store_path: str, changes: DataFrame,
     touched = sorted(r[0] for r in changes.select(bucket.alias("b")).distinct().collect())
     if touched:
         stored = read_store(spark, store_path).where(F.col(store.BUCKET_COL).isin(touched)).drop(store.BUCKET_COL)
-        merged = Q.merge_changes(stored, changes, keep_tombstones=True)
+        merged = Q.merge_changes(stored, changes, keep_tombstones=True, deal=lambda rows: store.deal(rows, "statement_id", n_buckets))
         store.overwrite_buckets(spark, merged, store_path, "statement_id", n_buckets)
     return read_statement_store(spark, store_path)
 

@@ -1,11 +1,15 @@
 """Jobs that store a model and use it later, with few rounds."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from oracle import assert_same, duck
+from riskloom.operators import quality
 from riskloom.plans import ingest, modelling, statements
+from riskloom.sources import store
 from riskloom.sources.sinks import write_csv, run_folder
 from riskloom.plans.training import read_predictions
+from riskloom.sources.tables import read_updates
 
 
 def test_stored_model_scores_every_customer(spark, sf0001):
@@ -29,3 +33,13 @@ def test_keys_keep_their_white_space_in_csv(spark):
 
 def test_label_csv_matches_duckdb(spark, sf001):
     assert_same(ingest.label_csv_scan(spark, sf001), duck(sf001, ingest.LABEL_CSV_SCAN_SQL))
+
+
+def test_statements_shuffle_once_for_their_versions_and_once_for_a_merge(spark, sf0001):
+    current = ingest.current_statements(spark, sf0001)
+    merged = quality.merge_changes(current.withColumn("_deleted", F.lit(False)).localCheckpoint(), read_updates(spark, sf0001),
+                                   keep_tombstones=True, deal=lambda rows: store.deal(rows, "statement_id", 4))
+    shuffles = lambda df: df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+    assert shuffles(current) == 1
+    written = store._bucketed(merged, "statement_id", 4)
+    assert shuffles(written) == 2  # the stored rows, and the changes alone
