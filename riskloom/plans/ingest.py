@@ -15,8 +15,8 @@ from riskloom.operators import quality as Q
 from riskloom.sources import store
 from riskloom.sources.sinks import run_folder, write_parquet
 from riskloom.sources.tables import (read_catalog, read_labels, read_named, read_scores, read_statements,
-                                     read_table, read_updates, table_path)
-from riskloom.spec import card_statement_schema
+                                     read_stored, read_table, read_updates, table_path)
+from riskloom.spec import card_statement_schema, statement_update_schema
 
 STORE_BUCKETS = 64
 LABEL_CSV_HEADER = "customer_ID,target"
@@ -62,10 +62,23 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def appended_changes(path: str) -> str:
+    """The folder of a store's appended changes; readers of the buckets pass over it because of its name."""
+    return os.path.join(path, "_changes")
+
+
+def append_changes(store_path: str, changes: DataFrame) -> None:
+    """Upsert a change feed by adding its rows to the store; the buckets stay as they are."""
+    changes.write.mode("append").parquet(appended_changes(store_path))
+
+
 def read_statement_store(spark: SparkSession, path: str) -> DataFrame:
-    """The live statements of a store: every stored record that is not a tombstone."""
-    schema = card_statement_schema()
-    return read_store(spark, path).where(~F.col("_deleted")).select(*schema.fieldNames())
+    """The live statements of a store: the newest version of every record, appended changes included, without tombstones."""
+    stored = read_store(spark, path).drop(store.BUCKET_COL)
+    changes = read_stored(spark, appended_changes(path), statement_update_schema())
+    if not changes.isEmpty():
+        return Q.merge_changes(stored, changes)
+    return stored.where(~F.col("_deleted")).drop("_deleted")
 
 
 def merge_feed_into(spark: SparkSession, store_path: str, changes: DataFrame,
