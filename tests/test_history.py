@@ -124,3 +124,15 @@ def test_history_up_to_each_date(spark):
             want = H.entity_history(panel.where((F.col("k") == k) & (F.col("day") <= day)), SMALL).first().asDict()
             assert {c: found[c] for c in want} == {c: pytest.approx(v) if isinstance(v, float) else v for c, v in want.items()}
         assert {("a", "2024-01-01"), ("a", "2024-02-01"), ("a", "2024-03-01"), ("b", "2024-02-01")} == set(got)
+
+
+def test_nan_is_missing_without_a_projection_of_all_numbers(spark):
+    """Java doesn't compile a projection that tests each of many columns, so the summaries read NaN as missing themselves."""
+    spec = PanelSpec("k", ("t",), ("x",), ("c",))
+    nan = float("nan")
+    table = spark.createDataFrame([("a", 1, 2.0, 1), ("a", 2, 4.0, 1), ("a", 3, nan, None), ("b", 1, nan, 2)], "k string, t int, x double, c int")
+    for large in (100, 2):
+        found = H.entity_history(table, spec, large=large)
+        got = {r["k"]: (r["x_mean"], r["x_min"], r["x_max"], r["x_last"], r["x_n"], r["x_diff1"]) for r in found.collect()}
+        assert got == {"a": (3.0, 2.0, 4.0, 4.0, 2, None), "b": (None, None, None, None, 0, None)}
+        assert "isnan" not in found._jdf.queryExecution().optimizedPlan().toString().lower()
