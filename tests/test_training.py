@@ -112,3 +112,12 @@ def test_dropped_trees_span_all_ages():
     run.params, run.rng, run.models = B.BoostParams(skip_drop=0.0), [random.Random(1)], [B.FoldModel(0.0, trees=[None] * 5000)]
     dropped = [i for _ in range(20) for i in run.dropped(0)]
     assert max(dropped) > 4500 and min(dropped) < 500
+
+
+def test_folds_are_dealt_without_the_features(planted, monkeypatch):
+    """Ranking sorts and shuffles its rows, so a wide table of features must stay out of it."""
+    seen, deal = [], TR.assign_folds
+    monkeypatch.setattr(TR, "assign_folds", lambda rows, **options: seen.append(set(rows.columns)) or deal(rows, **options))
+    oof = TR.cross_validate(planted, params("gbdt", 2)).oof
+    assert seen and not seen[0] & {"x_mean", "noise", "constant", "B_30_last"}
+    assert sorted(r[0] for r in oof.select("customer_ID").collect()) == sorted(r[0] for r in planted.select("customer_ID").collect())
