@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from riskloom.llm.shared import slices, staged
-from riskloom.llm.text_encoder import shared_encoder
+from riskloom.llm.text_encoder import ENCODED_DOCUMENTS, shared_encoder
 
 #: Pieces that one task packs together; what it leaves open is packed again with the rest of other tasks.
 GROUP_ROWS = 4096
@@ -56,9 +56,9 @@ def token_pieces(docs: DataFrame, definition: str, end_id: int, capacity: int, k
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = shared_encoder(definition), np.array([end_id], np.uint32).tobytes()
-        for batch in slices(batches):
+        for batch in slices(batches, ENCODED_DOCUMENTS):
             rows = [(key, at, coded[4 * at:4 * (at + capacity)])
-                    for key, ids in zip(batch["id"].to_pylist(), encoder(batch["text"].to_pylist()))
+                    for key, ids in zip(batch["id"].to_pylist(), encoder(batch["text"]))
                     for coded in [ids + end] for at in range(0, len(coded) // 4, capacity)]
             keys, starts, ids = zip(*rows) if rows else ((), (), ())
             yield pa.RecordBatch.from_pydict({

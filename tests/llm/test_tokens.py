@@ -1,6 +1,7 @@
 """Token ids, files and packing: exact round trips and comparison with the tokenizer libraries."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings, strategies as st
@@ -24,6 +25,26 @@ def test_pieces_give_the_ids_of_whole_texts(name):
     assert text_encoder.TextEncoder(whole, limit=5)(ODD * 2) == whole(ODD * 2)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_words_are_encoded_together(name, monkeypatch):
+    whole, asked = text_encoder.library_encoder(tokenizer_file(name)), []
+    monkeypatch.setattr(text_encoder, "library_encoder", lambda _: lambda texts: (asked.append(len(texts)), whole(texts))[1])
+    words = ["Straße", "ΟΔΟΣ", "日本語", "a", "internationalisation", "é"]
+    encode = text_encoder.word_encoder(tokenizer_file(name))
+    assert encode(words) == whole([" " + w for w in words])
+    assert asked == [1]
+    words.append("İx")  # in lower case its dot is a character of its own, which is no letter
+    assert encode(words) == whole([" " + w for w in words])
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_texts_are_read_from_arrow(name):
+    whole = text_encoder.library_encoder(tokenizer_file(name))
+    texts = pa.array([*ODD, None, "no end. Straße\nno|end,"] * 2)
+    encoder = text_encoder.shared_encoder(tokenizer_file(name))
+    assert encoder(texts[3:]) == encoder(texts[3:]) == whole([t or "" for t in texts[3:].to_pylist()])
+
+
 def test_byte_pairs_equal_tiktoken():
     ranks = byte_pairs.read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     peer = tiktoken.Encoding("peer", pat_str=byte_pairs.SPLIT, mergeable_ranks=ranks, special_tokens={})
