@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from riskloom.llm.shared import slices
-from riskloom.llm.text_encoder import shared_encoder
+from riskloom.llm.text_encoder import ENCODED_DOCUMENTS, shared_encoder
 
 #: Ids in a word and bits of each, by selector.
 LAYOUTS = [(4, 15), (5, 12), (6, 10), (7, 8), (8, 7), (10, 6), (12, 5), (15, 4), (20, 3), (30, 2), (60, 1)]
@@ -82,15 +82,17 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int,
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end, start = shared_encoder(definition), np.array([end_id], np.uint32).tobytes(), 0
-        for batch in slices(batches, BLOCK_DOCUMENTS):
-            coded = [x + end for x in encoder(batch["text"].to_pylist())]
-            ids = np.frombuffer(b"".join(coded), np.uint32)
-            words, escapes = pack_ids(ids)
-            yield pa.RecordBatch.from_pylist([{
-                "shard": TaskContext.get().partitionId(), "start": start, "doc_ids": batch["id"].to_pylist(),
-                "lengths": [len(x) // 4 for x in coded], "n_ids": len(ids),
-                "words": words.astype("<u8").tobytes(), "escapes": escapes.astype("<u4").tobytes()}], schema=schema)
-            start += len(ids)
+        for batch in slices(batches, ENCODED_DOCUMENTS):
+            keys, texts = batch["id"].to_pylist(), [x + end for x in encoder(batch["text"])]
+            for at in range(0, len(texts), BLOCK_DOCUMENTS):
+                coded = texts[at:at + BLOCK_DOCUMENTS]
+                ids = np.frombuffer(b"".join(coded), np.uint32)
+                words, escapes = pack_ids(ids)
+                yield pa.RecordBatch.from_pylist([{
+                    "shard": TaskContext.get().partitionId(), "start": start, "doc_ids": keys[at:at + BLOCK_DOCUMENTS],
+                    "lengths": [len(x) // 4 for x in coded], "n_ids": len(ids),
+                    "words": words.astype("<u8").tobytes(), "escapes": escapes.astype("<u4").tobytes()}], schema=schema)
+                start += len(ids)
 
     schema = pa.schema([("shard", pa.int32()), ("start", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
                         ("lengths", pa.list_(pa.int32())), ("n_ids", pa.int64()), ("words", pa.binary()),
